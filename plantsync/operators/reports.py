@@ -53,12 +53,17 @@ def work_item_load_summary(dispositions: DataFrame) -> DataFrame:
 
 
 def seed_state_summary(next_state: DataFrame) -> DataFrame:
+    """Rows of the next work_state by action; with a ``changed`` column, also
+    the resets that really changed a row."""
     a = F.col("action")
-    return next_state.agg(
+    cols = [
         F.count_if(a == "inserted").alias("inserted"),
         F.count_if(a == "reset").alias("reset"),
         F.count_if(a == "untouched").alias("untouched"),
-    )
+    ]
+    if "changed" in next_state.columns:
+        cols.append(F.count_if((a == "reset") & F.col("changed")).alias("reset_changed"))
+    return next_state.agg(*cols)
 
 
 def recipe_change_summary(diff: DataFrame, dedup_flags: DataFrame) -> DataFrame:

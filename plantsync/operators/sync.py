@@ -139,13 +139,15 @@ def insert_if_absent(
     return nxt, inserted, disp
 
 
-def seed_work_state(work_items: DataFrame, work_state: DataFrame) -> DataFrame:
+def seed_work_state(work_items: DataFrame, work_state: DataFrame, with_change: bool = False) -> DataFrame:
     """The next work_state with an ``action`` column.
 
     A work item without a state row gets one (pending, produced 0, target =
     ordered quantity): ``inserted``. A state row of an existing item with a
     NULL produced or target quantity gets both reset the same way: ``reset``.
     Everything else is ``untouched``, state rows without an item included.
+    ``with_change`` adds ``changed``: whether the row differs from the stored
+    one (a reset to a NULL ordered quantity leaves the row as it was).
     """
     items = work_items.select(F.col("id").alias("_item_id"), F.col("ordered_qty").alias("_ordered"), F.lit(True).alias("_has_item"))
     state = work_state.select(*WORK_STATE_COLUMNS, F.lit(True).alias("_has_state"))
@@ -161,6 +163,12 @@ def seed_work_state(work_items: DataFrame, work_state: DataFrame) -> DataFrame:
     j = j.withColumn("action", action)
     ins = F.col("action") == "inserted"
     rst = F.col("action") == "reset"
+    extra = []
+    if with_change:
+        changed = ins | (
+            rst & ~(F.col("produced_qty").eqNullSafe(F.lit(0)) & F.col("target_qty").eqNullSafe(F.col("_ordered").cast("int")))
+        )
+        extra.append(changed.alias("changed"))
     return j.select(
         F.when(ins, F.col("_item_id")).otherwise(F.col("id")).alias("id"),
         F.when(ins, F.lit(PENDING_STATE)).otherwise(F.col("state")).alias("state"),
@@ -172,4 +180,5 @@ def seed_work_state(work_items: DataFrame, work_state: DataFrame) -> DataFrame:
         "notes",
         "user_name",
         "action",
+        *extra,
     )

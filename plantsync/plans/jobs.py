@@ -100,7 +100,7 @@ def sync_work_items(
     res.last_id = int(new_max) if new_max is not None else last_id
 
     if seed_state:
-        seeded = materialize(spark, seed_work_state(items_w, work_state), out_dir, "seed_work_state")
+        seeded = materialize(spark, seed_work_state(items_w, work_state, with_change=True), out_dir, "seed_work_state")
         res.tables["work_state"] = write_snapshot(seeded.select(*WORK_STATE_COLUMNS), out_dir, "work_state")
         s = seed_state_summary(seeded).first().asDict()
         res.counts.update({f"state_{k}": v for k, v in s.items()})
@@ -165,7 +165,9 @@ def sync_recipes(
 CYCLE_COUNTS = (
     ("items_inserted", "items_inserted"),
     ("state_inserted", "state_inserted"),
-    ("state_reset", "state_reset"),
+    # Resets that leave a row as it was (ordered quantity NULL) change nothing
+    # and are not counted here, so a cycle that changes no table reports zeros.
+    ("state_reset", "state_reset_changed"),
     ("items_removed", "work_items_removed"),
     ("state_removed", "work_state_removed"),
     ("recipes_inserted", "recipes_inserted"),
