@@ -60,35 +60,33 @@ def work_item_dispositions(
     """
     cand = load_candidates(backlog).withColumn("_skip", skipped_stage(skipped))
     stored = stored_work_keys(work_items).withColumn("_stored", F.lit(True))
-    live = cand.where(~F.col("_skip")).join(stored, list(WORK_KEY), "left").withColumn(
-        "_stored", F.coalesce(F.col("_stored"), F.lit(False))
-    )
+    live = cand.join(stored, list(WORK_KEY), "left").withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
     first_ok = (
-        live.where(F.col("storable") & ~F.col("_stored"))
+        live.where(~F.col("_skip") & F.col("storable") & ~F.col("_stored"))
         .groupBy(*WORK_KEY)
         .agg(F.min("_sort").alias("_w"))
     )
     marked = live.join(first_ok, list(WORK_KEY), "left")
     disposition = (
-        F.when(F.col("_stored"), F.lit("duplicate"))
+        F.when(F.col("_skip"), F.lit("skipped_stage"))
+        .when(F.col("_stored"), F.lit("duplicate"))
         .when(F.col("_w").isNull(), F.lit("rejected"))
         .when(F.col("_sort") < F.col("_w"), F.lit("rejected"))
         .when(F.col("_sort") > F.col("_w"), F.lit("duplicate"))
         .when(~F.col("storable"), F.lit("rejected"))
     )
     decided = marked.withColumn("disposition", disposition)
-    settled = decided.where(F.col("disposition").isNotNull())
-    # Rows equal to the key's first storable row are exact copies of it:
-    # one is inserted, the rest are duplicates.
+    cols = [*WORK_ITEM_COLUMNS[1:], "storable", "_sort", "disposition"]
+    settled = decided.where(F.col("disposition").isNotNull()).select(*cols)
+    # Rows equal to the key's first storable row are exact copies of it: one
+    # is inserted, the rest are duplicates. Only these few rows see a window.
     ties = decided.where(F.col("disposition").isNull()).withColumn(
         "disposition",
         F.when(F.row_number().over(Window.partitionBy(*WORK_KEY).orderBy("_sort")) == 1, F.lit("inserted")).otherwise(
             F.lit("duplicate")
         ),
     )
-    skipped_rows = cand.where(F.col("_skip")).withColumn("disposition", F.lit("skipped_stage"))
-    cols = [*WORK_ITEM_COLUMNS[1:], "storable", "_sort", "disposition"]
-    return settled.select(*cols).unionByName(ties.select(*cols)).unionByName(skipped_rows.select(*cols))
+    return settled.unionByName(ties.select(*cols))
 
 
 def skipped_stage(stages: Sequence[str] = SKIPPED_STAGES) -> Column:

@@ -19,7 +19,7 @@ from plantsync.operators import checks, conform, recipes, reports, retention, sy
 from plantsync.operators.classify import classify_processes as _classify
 from plantsync.plans import jobs
 from plantsync.session import configure
-from plantsync.sources.sinks import new_run_dir
+from plantsync.sources.sinks import materialize, new_run_dir
 from plantsync.sources.tables import Tables, table_path
 from plantsync.streaming.incremental import announce_extract, current_location, incremental_sync
 
@@ -133,7 +133,9 @@ def work_item_dispositions(spark, location):
 def assign_work_item_ids(spark, location):
     t = _tables(spark, location)
     items = t["work_items"]
-    d = sync.work_item_dispositions(_backlog(t), items)
+    # Numbering reads its input more than once (size, ranges, rows), so the
+    # dispositions are written once and read back.
+    d = materialize(spark, sync.work_item_dispositions(_backlog(t), items), new_run_dir(spark, "assign_work_item_ids"), "dispositions")
     return sync.inserted_work_items(d, sync.last_stored_id(items)).select("id", "order_id", "stage", "product_id")
 
 
