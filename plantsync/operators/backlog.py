@@ -85,10 +85,12 @@ def billed_totals(billing_docs: DataFrame, billing_lines: DataFrame, doc_types:
     per_doc = billing_lines.groupBy("doc_id", code_key("product_id").alias("product_id")).agg(
         F.sum("billed_qty").alias("billed_qty")
     )
+    # Summing the per-document sums widens the type; the total has the width
+    # of one sum over the lines, decimal(28,3).
     return (
         docs.join(per_doc, "doc_id", "left")
         .groupBy("order_id", "product_id")
-        .agg(F.sum("billed_qty").alias("billed_qty"))
+        .agg(F.sum("billed_qty").cast("decimal(28,3)").alias("billed_qty"))
     )
 
 
