@@ -8,7 +8,9 @@ from plantsync.functions.dates import iso_date, months_before, parse_iso_date, d
 from plantsync.functions.numbers import narrow, narrow_int, null_default, percent, to_number
 from plantsync.functions.text import (
     blank_to_null,
+    code_equals,
     code_key,
+    composite_key,
     contains_text,
     keyword_filter,
     trim_text,
@@ -17,7 +19,9 @@ from plantsync.functions.text import (
 
 __all__ = [
     "blank_to_null",
+    "code_equals",
     "code_key",
+    "composite_key",
     "contains_text",
     "due_date_problem",
     "iso_date",

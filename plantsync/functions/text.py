@@ -56,3 +56,13 @@ def keyword_filter(c: Column | str, include: Iterable[str], exclude: Iterable[st
     for k in exclude:
         cond = cond & ~u.contains(k.upper())
     return cond
+
+
+def code_equals(a: Column | str, b: Column | str) -> Column:
+    """Code equality as the ERP sees it: trailing spaces do not count."""
+    return code_key(a) == code_key(b)
+
+
+def composite_key(cols: Iterable[Column | str], sep: str = "-") -> Column:
+    """A readable label joining key parts, for reports; joins use the columns themselves."""
+    return F.concat_ws(sep, *[_col(c).cast("string") for c in cols])

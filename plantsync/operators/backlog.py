@@ -73,6 +73,21 @@ def filter_open_orders(sales_orders: DataFrame, params: BacklogParams = DEFAULT_
     return sales_orders.where(cond)
 
 
+def filter_doc_types(billing_docs: DataFrame, doc_types: Sequence[str] = ("F", "N")) -> DataFrame:
+    """Billing headers of the given document types (exact match)."""
+    return billing_docs.where(F.col("doc_type").isin(list(doc_types)))
+
+
+def pending_quantity(ordered: str = "qty", billed: str = "billed_qty"):
+    """Ordered minus billed quantity, no billing counting as 0."""
+    return F.col(ordered) - F.coalesce(F.col(billed), F.lit(0))
+
+
+def filter_pending(df: DataFrame, col: str = "pending_qty") -> DataFrame:
+    """Lines with quantity still to invoice; fully or over-billed and NULL quantities drop."""
+    return df.where(F.col(col) > 0)
+
+
 def billed_totals(billing_docs: DataFrame, billing_lines: DataFrame, doc_types: Sequence[str] = ("F", "N")) -> DataFrame:
     """Billed quantity per (order, product), credit notes with their stored sign.
 
@@ -81,7 +96,7 @@ def billed_totals(billing_docs: DataFrame, billing_lines: DataFrame, doc_types:
     lines yields a group with a NULL product. Products group ignoring
     trailing spaces.
     """
-    docs = billing_docs.where(F.col("doc_type").isin(list(doc_types))).select("doc_id", "order_id")
+    docs = filter_doc_types(billing_docs, doc_types).select("doc_id", "order_id")
     per_doc = billing_lines.groupBy("doc_id", code_key("product_id").alias("product_id")).agg(
         F.sum("billed_qty").alias("billed_qty")
     )
@@ -118,11 +133,8 @@ def pending_order_lines(
         (lines["order_id"] == b["_b_order_id"]) & (code_key(lines["product_id"]) == b["_b_product_id"]),
         "left",
     ).drop("_b_order_id", "_b_product_id")
-    pending = F.col("qty") - F.coalesce(F.col("billed_qty"), F.lit(0))
-    return (
-        joined.withColumn("ordered_qty", F.col("qty"))
-        .withColumn("pending_qty", pending)
-        .where(F.col("pending_qty") > 0)
+    return filter_pending(
+        joined.withColumn("ordered_qty", F.col("qty")).withColumn("pending_qty", pending_quantity("qty", "billed_qty"))
     )
 
 
