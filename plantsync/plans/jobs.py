@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsync import schemas
+from plantsync.schemas import ERP_KEYS
 from plantsync.operators.backlog import DEFAULT_PARAMS, BacklogParams, open_backlog
-from plantsync.operators.checks import enforce, target_constraint_violations
+from plantsync.operators.checks import enforce, quarantine_null_keys, target_constraint_violations
+from plantsync.operators.checks import validate_extracts as validate_extract_tables
 from plantsync.operators.conform import backlog_rejects
 from plantsync.operators.recipes import (
     BOARD_CODE_CORRECTIONS,
@@ -106,6 +108,11 @@ def sync_work_items(
         res.counts.update({f"state_{k}": v for k, v in s.items()})
     else:
         res.tables["work_state"] = write_snapshot(work_state, out_dir, "work_state")
+    # Orphan state rows and stored duplicates predate the run and the sync does
+    # not repair them, so the work tables' violations are reported, not fatal.
+    state_w = _read(spark, out_dir, "work_state")
+    empty_recipes = spark.createDataFrame([], schemas.BOARD_RECIPES)
+    write_snapshot(target_constraint_violations(items_w, state_w, empty_recipes), out_dir, "constraint_violations")
     return res
 
 
@@ -155,13 +162,35 @@ def sync_recipes(
     ), "board_recipes")
     res = JobResult(out_dir)
     res.tables["board_recipes"] = write_snapshot(nxt, out_dir, "board_recipes")
-    flags = dedup_board_recipes(stored)
+    flags = materialize(spark, dedup_board_recipes(stored), out_dir, "dedup_board_recipes")
+    write_snapshot(flags.where(~F.col("kept")).drop("kept"), out_dir, "removed_recipe_duplicates")
     summary = recipe_change_summary(diff, flags)
     write_snapshot(summary, out_dir, "recipe_change_summary")
     res.counts.update({f"recipes_{k}": v for k, v in summary.first().asDict().items()})
     return res
 
 
+def validate_extracts(spark: SparkSession, tables: Tables, out_dir: str, names=None) -> JobResult:
+    """Check each ERP extract on read and set aside rows missing a key part.
+
+    Writes ``validate_erp_extracts`` (one row per table) and one quarantine
+    table, ``null_key_rows``, holding every such row as JSON with its table
+    name, in a single write.
+    """
+    names = list(names or ERP_KEYS)
+    res = JobResult(out_dir)
+    quarantined = None
+    for name in names:
+        _, bad = quarantine_null_keys(name, tables[name])
+        rows = bad.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row"))
+        quarantined = rows if quarantined is None else quarantined.unionByName(rows)
+    res.tables["null_key_rows"] = write_snapshot(quarantined, out_dir, "null_key_rows")
+    res.tables["validate_erp_extracts"] = write_snapshot(
+        validate_extract_tables(tables, names), out_dir, "validate_erp_extracts"
+    )
+    return res
+
+
 CYCLE_COUNTS = (
     ("items_inserted", "items_inserted"),
     ("state_inserted", "state_inserted"),

@@ -8,7 +8,6 @@ wrote, read back.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +94,9 @@ def backlog_rejects(spark, location):
 
 
 def validate_erp_extracts(spark, location):
-    return checks.validate_extracts(_tables(spark, location))
+    t = _tables(spark, location)
+    res = jobs.validate_extracts(spark, t, new_run_dir(spark, "validate_erp_extracts"))
+    return spark.read.parquet(res.tables["validate_erp_extracts"])
 
 
 def orders_missing_customer(spark, location):
