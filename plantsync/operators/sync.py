@@ -107,16 +107,20 @@ def last_stored_id(work_items: DataFrame) -> int:
     return int(v) if v is not None else 0
 
 
-def inserted_work_items(dispositions: DataFrame, last_id: int) -> DataFrame:
-    """The rows a load inserts, with ids continuing the stored sequence in load order."""
-    rows = dispositions.where(F.col("disposition") == "inserted").withColumn("_s", F.col("_sort"))
+def inserted_work_items(dispositions: DataFrame, last_id: int, keep_sort: bool = False) -> DataFrame:
+    """The rows a load inserts, with ids continuing the stored sequence in load order.
+
+    ``keep_sort`` keeps the backlog values the rows were ordered by (``_sort``).
+    """
+    rows = dispositions.where(F.col("disposition") == "inserted")
     flat = rows.select(
-        *[F.col(f"_s.{c}").alias(f"_o{i}") for i, c in enumerate([*LOAD_ORDER, "stage"])],
+        *[F.col(f"_sort.{c}").alias(f"_o{i}") for i, c in enumerate([*LOAD_ORDER, "stage"])],
         *WORK_ITEM_COLUMNS[1:],
+        "_sort",
     )
     order = [f"_o{i}" for i in range(len(LOAD_ORDER) + 1)]
     numbered = assign_ids(flat, order, last_id)
-    return numbered.select(*WORK_ITEM_COLUMNS)
+    return numbered.select(*WORK_ITEM_COLUMNS, *(["_sort"] if keep_sort else []))
 
 
 def insert_if_absent(

@@ -159,3 +159,349 @@ ORACLE_SQL: dict[str, str] = {
     "purge_completed": rt.PURGE_COMPLETED_SQL,
     "stored_due_date_audit": STORED_DUE_DATE_AUDIT_SQL,
 }
+
+
+# -- work-item load, state seeding, recipes and audits ---------------------------------
+# These restate the aggregate-and-join-back operators with window functions.
+
+_OUTER_WS = r"'^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$'"
+
+
+def _trim(expr: str) -> str:
+    return f"regexp_replace({expr}, {_OUTER_WS}, '', 'g')"
+
+
+def _narrow_int(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN 0 ELSE TRY_CAST(trunc({expr}) AS INTEGER) END"
+
+
+def _overflow_int(expr: str) -> str:
+    return f"({expr} IS NOT NULL AND TRY_CAST(trunc({expr}) AS INTEGER) IS NULL)"
+
+
+_PRICE_OVERFLOW = "(unit_price IS NOT NULL AND TRY_CAST(unit_price AS DECIMAL(10,2)) IS NULL)"
+
+_CONFORMED_COLUMNS = f"""
+  order_id,
+  coalesce(status, '') AS status,
+  coalesce(strftime(order_date, '%Y-%m-%d'), '1970-01-01') AS order_date,
+  coalesce(strftime(due_date, '%Y-%m-%d'), '1970-01-01') AS due_date,
+  coalesce(memo, '') AS memo,
+  coalesce(product_id, '') AS product_id,
+  {_narrow_int('ordered_qty')} AS ordered_qty,
+  {_narrow_int('billed_qty')} AS billed_qty,
+  {_narrow_int('pending_qty')} AS pending_qty,
+  CASE WHEN unit_price IS NULL THEN 0 ELSE TRY_CAST(unit_price AS DECIMAL(10,2)) END AS unit_price,
+  coalesce(line_desc, '') AS line_desc,
+  coalesce(customer_name, '') AS customer_name,
+  coalesce({_trim('process_id')}, '') AS process_id,
+  stage,
+  nullif({_trim('process_desc')}, '') AS process_desc,
+  {_narrow_int('run_time')} AS run_time
+"""
+
+_BAD_ROW = (
+    f"({_overflow_int('ordered_qty')} OR {_overflow_int('billed_qty')} OR {_overflow_int('pending_qty')}"
+    f" OR {_PRICE_OVERFLOW} OR {_overflow_int('run_time')})"
+)
+
+CONFORM_BACKLOG_SQL = f"""
+SELECT {_CONFORMED_COLUMNS}, NOT {_BAD_ROW} AS storable FROM ({bl.OPEN_BACKLOG_SQL})
+"""
+
+BACKLOG_REJECTS_SQL = f"""
+SELECT order_id, coalesce(product_id, '') AS product_id, coalesce({_trim('process_id')}, '') AS process_id, stage,
+       unit_price,
+       CASE WHEN {_overflow_int('ordered_qty')} THEN 'ordered_qty'
+            WHEN {_overflow_int('billed_qty')} THEN 'billed_qty'
+            WHEN {_overflow_int('pending_qty')} THEN 'pending_qty'
+            WHEN {_PRICE_OVERFLOW} THEN 'unit_price'
+            ELSE 'run_time' END AS reason
+FROM ({bl.OPEN_BACKLOG_SQL}) WHERE {_BAD_ROW}
+"""
+
+_STAGE_OR_BLANK = "coalesce(stage, '')"
+_SKIPPED = f"upper({_trim(_STAGE_OR_BLANK)}) = 'EMBALADO'"
+_LOAD_ORDER_SQL = (
+    "product_id NULLS FIRST, process_id NULLS FIRST, ordered_qty NULLS FIRST, "
+    "unit_price NULLS FIRST, line_desc NULLS FIRST"
+)
+
+NEW_WORK_ITEM_KEYS_SQL = f"""
+SELECT DISTINCT order_id, stage FROM ({bl.OPEN_BACKLOG_SQL}) WHERE NOT {_SKIPPED}
+EXCEPT
+SELECT order_id, coalesce(stage, '') FROM work_items
+"""
+
+FIRST_ROW_PER_WORK_KEY_SQL = f"""
+SELECT * FROM ({bl.OPEN_BACKLOG_SQL})
+QUALIFY row_number() OVER (PARTITION BY order_id, stage ORDER BY {_LOAD_ORDER_SQL}) = 1
+"""
+
+def _positioned_sql(stored_items: str = "work_items") -> str:
+    return f"""
+WITH b AS ({bl.OPEN_BACKLOG_SQL}),
+stored AS (SELECT DISTINCT order_id, coalesce(stage, '') AS stage FROM {stored_items}),
+live AS (
+  SELECT b.*, {_BAD_ROW} AS bad, s.order_id IS NOT NULL AS is_stored,
+         row_number() OVER (PARTITION BY b.order_id, b.stage ORDER BY {_LOAD_ORDER_SQL}) AS pos
+  FROM b LEFT JOIN stored s ON s.order_id = b.order_id AND s.stage = b.stage
+  WHERE NOT upper({_trim("coalesce(b.stage, '')")}) = 'EMBALADO'
+),
+firsts AS (SELECT order_id, stage, min(pos) FILTER (WHERE NOT bad) AS w FROM live GROUP BY order_id, stage),
+decided AS (
+  SELECT l.*, CASE WHEN l.is_stored THEN 'duplicate'
+                   WHEN f.w IS NULL OR l.pos < f.w THEN 'rejected'
+                   WHEN l.pos = f.w THEN 'inserted'
+                   ELSE 'duplicate' END AS disposition
+  FROM live l JOIN firsts f ON f.order_id = l.order_id AND f.stage = l.stage
+)
+"""
+
+
+_POSITIONED_SQL = _positioned_sql()
+
+WORK_ITEM_DISPOSITIONS_SQL = f"""
+{_POSITIONED_SQL}
+SELECT order_id, product_id, process_id, stage, disposition FROM decided
+UNION ALL
+SELECT order_id, product_id, process_id, stage, 'skipped_stage' FROM b WHERE {_SKIPPED}
+"""
+
+ASSIGN_WORK_ITEM_IDS_SQL = f"""
+{_POSITIONED_SQL}
+SELECT (SELECT coalesce(max(id), 0) FROM work_items)
+       + row_number() OVER (ORDER BY order_id NULLS FIRST, {_LOAD_ORDER_SQL}, stage NULLS FIRST) AS id,
+       order_id, stage, product_id
+FROM decided WHERE disposition = 'inserted'
+"""
+
+_WORK_ITEM_COLUMNS_SQL = (
+    "id, order_id, status, order_date, due_date, memo, product_id, ordered_qty, billed_qty, pending_qty, "
+    "unit_price, line_desc, customer_name, process_id, stage, process_desc, run_time"
+)
+
+
+def _inserted_items_sql(stored_items: str) -> str:
+    return f"""
+{_positioned_sql(stored_items)}
+SELECT (SELECT coalesce(max(id), 0) FROM {stored_items})
+       + row_number() OVER (ORDER BY order_id NULLS FIRST, {_LOAD_ORDER_SQL}, stage NULLS FIRST) AS id,
+       {_CONFORMED_COLUMNS}
+FROM decided WHERE disposition = 'inserted'
+"""
+
+
+SYNC_WORK_ITEMS_SQL = f"""
+SELECT {_WORK_ITEM_COLUMNS_SQL} FROM work_items
+UNION ALL
+SELECT * FROM ({_inserted_items_sql("work_items")})
+"""
+
+# With no stored table: the same load against an empty key set, ids from 1.
+SYNC_WORK_ITEMS_FIRST_RUN_SQL = _inserted_items_sql("(SELECT * FROM work_items WHERE false)")
+
+WORK_ITEM_LOAD_SUMMARY_SQL = f"""
+WITH d AS ({WORK_ITEM_DISPOSITIONS_SQL})
+SELECT count(*) AS processed,
+       count(*) FILTER (WHERE disposition = 'inserted') AS inserted,
+       count(*) FILTER (WHERE disposition = 'skipped_stage') AS skipped_stage,
+       count(*) FILTER (WHERE disposition = 'duplicate') AS duplicate,
+       count(*) FILTER (WHERE disposition = 'rejected') AS rejected,
+       round(count(*) FILTER (WHERE disposition = 'inserted') * 100.0 / nullif(count(*), 0), 2) AS insert_percent
+FROM d
+"""
+
+BACKLOG_BATCH_TOTALS_SQL = f"""
+SELECT (SELECT count(*) FROM ({bl.OPEN_BACKLOG_SQL})) AS backlog_rows,
+       (SELECT count(DISTINCT order_id) FROM ({bl.OPEN_BACKLOG_SQL})) AS backlog_orders,
+       (SELECT count(*) FROM (SELECT DISTINCT order_id, coalesce(stage, '') FROM work_items)) AS stored_keys
+"""
+
+_RESET = "(i.id IS NOT NULL AND (s.produced_qty IS NULL OR s.target_qty IS NULL))"
+
+SEED_WORK_STATE_SQL = f"""
+SELECT coalesce(s.id, i.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'PENDIENTE' ELSE s.state END AS state,
+       CASE WHEN s.id IS NULL OR {_RESET} THEN 0 ELSE s.produced_qty END AS produced_qty,
+       CASE WHEN s.id IS NULL OR {_RESET} THEN i.ordered_qty ELSE s.target_qty END AS target_qty,
+       s.board, s.boards_used, s.total_time, s.notes, s.user_name,
+       CASE WHEN s.id IS NULL THEN 'inserted' WHEN {_RESET} THEN 'reset' ELSE 'untouched' END AS action
+FROM work_state s FULL JOIN work_items i ON i.id = s.id
+"""
+
+SEED_STATE_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE action = 'inserted') AS inserted,
+       count(*) FILTER (WHERE action = 'reset') AS reset,
+       count(*) FILTER (WHERE action = 'untouched') AS untouched
+FROM ({SEED_WORK_STATE_SQL})
+"""
+
+DEDUP_BOARD_RECIPES_SQL = """
+SELECT product_id, material_id, material_desc, material_qty,
+       row_number() OVER (PARTITION BY product_id, material_id
+                          ORDER BY material_desc NULLS FIRST, material_qty NULLS FIRST) = 1 AS kept
+FROM board_recipes
+"""
+
+_SAME_RECIPE = (
+    f"{_trim('s.material_desc')} IS NOT DISTINCT FROM {_trim('t.material_desc')}"
+    " AND s.qty IS NOT DISTINCT FROM t.material_qty"
+)
+
+
+def _recipe_diff_sql(select: str) -> str:
+    return f"""
+WITH src AS (
+  SELECT product_id, material_id, material_desc, TRY_CAST(round(material_qty, 3) AS DECIMAL(10,3)) AS qty
+  FROM ({rc.LAST_BOM_ROW_PER_KEY_SQL})
+),
+tgt AS (
+  SELECT * FROM board_recipes
+  QUALIFY row_number() OVER (PARTITION BY product_id, material_id
+                             ORDER BY material_desc NULLS FIRST, material_qty NULLS FIRST) = 1
+)
+SELECT coalesce(s.product_id, t.product_id) AS product_id, coalesce(s.material_id, t.material_id) AS material_id,
+       {select}
+FROM src s FULL JOIN tgt t ON s.product_id = t.product_id AND s.material_id = t.material_id
+"""
+
+
+_RECIPE_ACTIONS_SQL = _recipe_diff_sql(
+    "CASE WHEN t.product_id IS NULL THEN 'insert' WHEN s.product_id IS NULL THEN 'target_only' "
+    f"WHEN {_SAME_RECIPE} THEN 'unchanged' ELSE 'update' END AS action"
+)
+
+RECIPE_CHANGES_SQL = _RECIPE_ACTIONS_SQL
+
+_FROM_SOURCE = f"(t.product_id IS NULL OR (s.product_id IS NOT NULL AND NOT ({_SAME_RECIPE})))"
+
+SYNC_RECIPES_SQL = _recipe_diff_sql(
+    f"CASE WHEN {_FROM_SOURCE} THEN s.material_desc ELSE t.material_desc END AS material_desc, "
+    f"CASE WHEN {_FROM_SOURCE} THEN s.qty ELSE t.material_qty END AS material_qty"
+)
+
+RECIPE_CHANGE_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE action = 'insert') AS inserted,
+       count(*) FILTER (WHERE action = 'update') AS updated,
+       count(*) FILTER (WHERE action = 'unchanged') AS unchanged,
+       count(*) FILTER (WHERE action = 'target_only') AS target_only,
+       (SELECT count(*) FILTER (WHERE NOT kept) FROM ({DEDUP_BOARD_RECIPES_SQL})) AS duplicates_removed
+FROM ({_RECIPE_ACTIONS_SQL})
+"""
+
+CORRECTION_MERGES_SQL = f"""
+SELECT product_id, material_id, count(DISTINCT original_id) AS codes, count(*) AS rows
+FROM (
+  SELECT b.product_id, {rc._case_sql('b.material_id')} AS material_id, rtrim(b.material_id) AS original_id
+  FROM bom_lines b JOIN item_master i ON rtrim(i.item_id) = rtrim(b.material_id)
+  WHERE upper(i.item_desc) LIKE '%PLACA%' AND upper(i.item_desc) NOT LIKE '%ADHESIVO%'
+)
+GROUP BY product_id, material_id HAVING count(DISTINCT original_id) >= 2
+"""
+
+STALE_WORK_ITEMS_SQL = f"""
+SELECT w.id, w.order_id, w.stage FROM work_items w
+WHERE NOT EXISTS (
+  SELECT 1 FROM ({bl.OPEN_BACKLOG_SQL}) b WHERE b.order_id = w.order_id AND b.stage = coalesce(w.stage, '')
+)
+"""
+
+_PURGE_IDS_SQL = f"""
+SELECT e.id FROM ({rt.EXPIRED_WORK_ITEMS_SQL}) e LEFT JOIN work_state s ON s.id = e.id
+WHERE s.id IS NULL OR rtrim(s.state) = 'LISTO'
+"""
+
+PURGE_SUMMARY_SQL = f"""
+SELECT 'work_items' AS table_name,
+       (SELECT count(*) FROM work_items WHERE id IN ({_PURGE_IDS_SQL})) AS removed,
+       (SELECT count(*) FROM work_items WHERE id NOT IN ({_PURGE_IDS_SQL})) AS kept
+UNION ALL
+SELECT 'work_state',
+       (SELECT count(*) FROM work_state WHERE id IN ({_PURGE_IDS_SQL})),
+       (SELECT count(*) FROM work_state WHERE id NOT IN ({_PURGE_IDS_SQL}))
+"""
+
+REQUEUED_AFTER_PURGE_SQL = f"""
+WITH purged AS ({_PURGE_IDS_SQL}),
+keys AS (SELECT DISTINCT order_id, stage FROM ({bl.OPEN_BACKLOG_SQL}) WHERE NOT {_SKIPPED}),
+kept AS (SELECT order_id, coalesce(stage, '') AS stage FROM work_items WHERE id NOT IN (SELECT id FROM purged))
+SELECT w.id, w.order_id, w.stage FROM work_items w
+WHERE w.id IN (SELECT id FROM purged)
+  AND EXISTS (SELECT 1 FROM keys k WHERE k.order_id = w.order_id AND k.stage = coalesce(w.stage, ''))
+  AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.order_id = w.order_id AND k.stage = coalesce(w.stage, ''))
+"""
+
+TARGET_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'work_items' AS table_name, 'duplicate_key' AS rule, id, NULL::VARCHAR AS product_id,
+       NULL::VARCHAR AS material_id, count(*) AS rows
+FROM work_items WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'work_state', 'duplicate_key', id, NULL, NULL, count(*)
+FROM work_state WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'board_recipes', 'duplicate_key', NULL, product_id, material_id, count(*)
+FROM board_recipes WHERE product_id IS NOT NULL AND material_id IS NOT NULL
+GROUP BY product_id, material_id HAVING count(*) > 1
+UNION ALL
+SELECT 'work_items', 'null_key', id, NULL, NULL, 1 FROM work_items WHERE id IS NULL OR order_id IS NULL
+UNION ALL
+SELECT 'work_state', 'null_key', id, NULL, NULL, 1 FROM work_state WHERE id IS NULL
+UNION ALL
+SELECT 'board_recipes', 'null_key', NULL, product_id, material_id, 1
+FROM board_recipes WHERE product_id IS NULL OR material_id IS NULL
+UNION ALL
+SELECT 'board_recipes', 'too_long', NULL, product_id, material_id, 1
+FROM board_recipes WHERE length(product_id) > 255 OR length(material_id) > 255
+UNION ALL
+SELECT 'work_state', 'orphan', s.id, NULL, NULL, 1
+FROM work_state s WHERE s.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM work_items w WHERE w.id = s.id)
+"""
+
+
+def _validate_sql(table: str, keys: tuple[str, ...]) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows, "
+        f"(SELECT count(*) FROM {table} WHERE {null_key}) AS null_key_rows"
+    )
+
+
+def _validate_all() -> str:
+    from plantsync.schemas import ERP_KEYS
+
+    return "\nUNION ALL\n".join(_validate_sql(t, k) for t, k in ERP_KEYS.items())
+
+
+VALIDATE_ERP_EXTRACTS_SQL = _validate_all()
+
+ORACLE_SQL.update(
+    {
+        "conform_backlog": CONFORM_BACKLOG_SQL,
+        "backlog_rejects": BACKLOG_REJECTS_SQL,
+        "new_work_item_keys": NEW_WORK_ITEM_KEYS_SQL,
+        "first_row_per_work_key": FIRST_ROW_PER_WORK_KEY_SQL,
+        "work_item_dispositions": WORK_ITEM_DISPOSITIONS_SQL,
+        "assign_work_item_ids": ASSIGN_WORK_ITEM_IDS_SQL,
+        "work_item_load_summary": WORK_ITEM_LOAD_SUMMARY_SQL,
+        "backlog_batch_totals": BACKLOG_BATCH_TOTALS_SQL,
+        "seed_work_state": SEED_WORK_STATE_SQL,
+        "seed_state_summary": SEED_STATE_SUMMARY_SQL,
+        "dedup_board_recipes": DEDUP_BOARD_RECIPES_SQL,
+        "recipe_changes": RECIPE_CHANGES_SQL,
+        "recipe_change_summary": RECIPE_CHANGE_SUMMARY_SQL,
+        "correction_merges": CORRECTION_MERGES_SQL,
+        "stale_work_items": STALE_WORK_ITEMS_SQL,
+        "purge_summary": PURGE_SUMMARY_SQL,
+        "requeued_after_purge": REQUEUED_AFTER_PURGE_SQL,
+        "target_constraint_violations": TARGET_CONSTRAINT_VIOLATIONS_SQL,
+        "validate_erp_extracts": VALIDATE_ERP_EXTRACTS_SQL,
+        "sync_work_items": SYNC_WORK_ITEMS_SQL,
+        "replay_work_item_sync": SYNC_WORK_ITEMS_SQL,
+        "stream_work_item_sync": SYNC_WORK_ITEMS_SQL,
+        "sync_work_items_first_run": SYNC_WORK_ITEMS_FIRST_RUN_SQL,
+        "sync_recipes": SYNC_RECIPES_SQL,
+        "stream_recipe_sync": SYNC_RECIPES_SQL,
+    }
+)

@@ -128,7 +128,8 @@ def first_row_per_work_key(spark, location):
 def work_item_dispositions(spark, location):
     t = _tables(spark, location)
     d = sync.work_item_dispositions(_backlog(t), t["work_items"])
-    return d.select("order_id", "product_id", "process_id", "stage", "disposition")
+    # The backlog's own product and process values, not the conformed ones.
+    return d.select("order_id", "_sort.product_id", "_sort.process_id", "stage", "disposition")
 
 
 def assign_work_item_ids(spark, location):
@@ -137,7 +138,8 @@ def assign_work_item_ids(spark, location):
     # Numbering reads its input more than once (size, ranges, rows), so the
     # dispositions are written once and read back.
     d = materialize(spark, sync.work_item_dispositions(_backlog(t), items), new_run_dir(spark, "assign_work_item_ids"), "dispositions")
-    return sync.inserted_work_items(d, sync.last_stored_id(items)).select("id", "order_id", "stage", "product_id")
+    ins = sync.inserted_work_items(d, sync.last_stored_id(items), keep_sort=True)
+    return ins.select("id", "order_id", "stage", F.col("_sort.product_id").alias("product_id"))
 
 
 def backlog_order_profile(spark, location):
