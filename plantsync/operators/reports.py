@@ -6,6 +6,7 @@ map-side, so a hot key costs one partial row per task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -229,3 +230,42 @@ def requeued_after_purge(removed_items: DataFrame, kept_items: DataFrame, backlo
         .join(still_held, list(WORK_KEY), "left_anti")
         .select("id", "order_id", F.col("_raw_stage").alias("stage"))
     )
+
+
+# -- production tracking ------------------------------------------------------
+
+
+def work_item_progress(work_items: DataFrame, work_state: DataFrame) -> DataFrame:
+    """Progress per stage and state: items, produced and target quantities.
+
+    The stage reads '' when NULL and the state is right-trimmed; items without
+    a progress row have a NULL state. Grouped after the id join, partial
+    aggregation keeps a hot stage cheap.
+    """
+    st = work_state.select(F.col("id").alias("_sid"), "state", "produced_qty", "target_qty")
+    j = work_items.select("id", "stage").join(st, F.col("id") == F.col("_sid"), "left")
+    return j.groupBy(
+        F.coalesce(F.col("stage"), F.lit("")).alias("stage"), F.rtrim("state").alias("state")
+    ).agg(
+        _count().alias("items"),
+        F.sum("produced_qty").cast("long").alias("produced_qty"),
+        F.sum("target_qty").cast("long").alias("target_qty"),
+    )
+
+
+def overdue_work_items(work_items: DataFrame, work_state: DataFrame, as_of, done: str = "LISTO") -> DataFrame:
+    """Unfinished work items whose stored due date lies before ``as_of``.
+
+    Unfinished: no progress row, or a state other than done (NULL included).
+    Due dates that cannot be read are left to the due-date audit.
+    """
+    from plantsync.functions.dates import parse_iso_date
+
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    st = work_state.select(F.col("id").alias("_sid"), "state")
+    items = work_items.select("id", "order_id", "stage", parse_iso_date("due_date").alias("due"))
+    j = items.where(F.col("due") < F.lit(as_of)).join(st, F.col("id") == F.col("_sid"), "left")
+    unfinished = F.col("_sid").isNull() | ~F.coalesce(F.rtrim("state") == F.lit(done), F.lit(False))
+    return j.where(unfinished).select(
+        "id", "order_id", "stage", "due", F.datediff(F.lit(as_of), F.col("due")).alias("days_late"), "state"
+    )

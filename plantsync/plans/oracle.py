@@ -476,8 +476,25 @@ def _validate_all() -> str:
 
 VALIDATE_ERP_EXTRACTS_SQL = _validate_all()
 
+WORK_ITEM_PROGRESS_SQL = """
+SELECT coalesce(w.stage, '') AS stage, rtrim(s.state) AS state, count(*) AS items,
+       sum(s.produced_qty) AS produced_qty, sum(s.target_qty) AS target_qty
+FROM work_items w LEFT JOIN work_state s ON s.id = w.id
+GROUP BY coalesce(w.stage, ''), rtrim(s.state)
+"""
+
+OVERDUE_WORK_ITEMS_SQL = f"""
+SELECT e.id, e.order_id, e.stage, e.due, date_diff('day', e.due, DATE '2026-12-31') AS days_late, s.state
+FROM (SELECT w.*, TRY_CAST({_trim('w.due_date')} AS DATE) AS due FROM work_items w
+      WHERE regexp_matches({_trim('w.due_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')) e
+LEFT JOIN work_state s ON s.id = e.id
+WHERE e.due < DATE '2026-12-31' AND (s.id IS NULL OR rtrim(s.state) IS DISTINCT FROM 'LISTO')
+"""
+
 ORACLE_SQL.update(
     {
+        "work_item_progress": WORK_ITEM_PROGRESS_SQL,
+        "overdue_work_items": OVERDUE_WORK_ITEMS_SQL,
         "conform_backlog": CONFORM_BACKLOG_SQL,
         "backlog_rejects": BACKLOG_REJECTS_SQL,
         "new_work_item_keys": NEW_WORK_ITEM_KEYS_SQL,

@@ -416,3 +416,16 @@ def run_cycle(spark, location):
 def run_cycles_to_fixpoint(spark, location):
     t = _tables(spark, location)
     return jobs.run_cycles_to_fixpoint(spark, t, new_run_dir(spark, "run_cycles_to_fixpoint"), AS_OF)
+
+
+# -- production tracking ----------------------------------------------------------------
+
+
+def work_item_progress(spark, location):
+    t = _tables(spark, location)
+    return reports.work_item_progress(t["work_items"], t["work_state"])
+
+
+def overdue_work_items(spark, location):
+    t = _tables(spark, location)
+    return reports.overdue_work_items(t["work_items"], t["work_state"], AS_OF)
