@@ -82,6 +82,7 @@ def assign_ids(
     last_id: int,
     id_col: str = "id",
     rows_per_bucket: int = 2_000_000,
+    total: int | None = None,
 ) -> DataFrame:
     """Number rows ``last_id + 1, last_id + 2, ...`` in ``order_by`` order, without gaps.
 
@@ -89,13 +90,15 @@ def assign_ids(
     approximate quantiles; each range is numbered by its own window, and a
     running sum over the small per-range count table gives each range its
     offset. No step moves all rows to one partition. ``order_by`` must order
-    the rows totally for the ids to be deterministic.
+    the rows totally for the ids to be deterministic. ``total``, when the
+    caller already knows the row count, saves counting the input again.
     """
     from pyspark.ml.feature import Bucketizer
 
     lead = order_by[0]
     order = [F.asc_nulls_first(c) for c in order_by]
-    total = df.count()
+    if total is None:
+        total = df.count()
     if total == 0:
         return df.withColumn(id_col, F.lit(None).cast("long")).select(id_col, *df.columns)
     n_buckets = max(1, math.ceil(total / rows_per_bucket))

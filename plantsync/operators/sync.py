@@ -107,10 +107,13 @@ def last_stored_id(work_items: DataFrame) -> int:
     return int(v) if v is not None else 0
 
 
-def inserted_work_items(dispositions: DataFrame, last_id: int, keep_sort: bool = False) -> DataFrame:
+def inserted_work_items(
+    dispositions: DataFrame, last_id: int, keep_sort: bool = False, inserted: int | None = None
+) -> DataFrame:
     """The rows a load inserts, with ids continuing the stored sequence in load order.
 
-    ``keep_sort`` keeps the backlog values the rows were ordered by (``_sort``).
+    ``keep_sort`` keeps the backlog values the rows were ordered by (``_sort``);
+    ``inserted`` is the number of inserted rows when already known.
     """
     rows = dispositions.where(F.col("disposition") == "inserted")
     flat = rows.select(
@@ -119,7 +122,7 @@ def inserted_work_items(dispositions: DataFrame, last_id: int, keep_sort: bool =
         "_sort",
     )
     order = [f"_o{i}" for i in range(len(LOAD_ORDER) + 1)]
-    numbered = assign_ids(flat, order, last_id)
+    numbered = assign_ids(flat, order, last_id, total=inserted)
     return numbered.select(*WORK_ITEM_COLUMNS, *(["_sort"] if keep_sort else []))
 
 

@@ -88,18 +88,20 @@ def sync_work_items(
 
     backlog = materialize(spark, open_backlog(tables, params), out_dir, "open_backlog")
     disp = materialize(spark, work_item_dispositions(backlog, work_items), out_dir, "work_item_dispositions")
-    inserted = materialize(spark, inserted_work_items(disp, last_id), out_dir, "inserted_work_items")
+    res = JobResult(out_dir)
+    summary = work_item_load_summary(disp).first().asDict()
+    res.counts.update({f"items_{k}": v for k, v in summary.items()})
+    n_inserted = int(summary["inserted"])
+    inserted = materialize(
+        spark, inserted_work_items(disp, last_id, inserted=n_inserted), out_dir, "inserted_work_items"
+    )
     write_snapshot(backlog_rejects(backlog), out_dir, "backlog_rejects")
 
     next_items = work_items.unionByName(inserted)
-    res = JobResult(out_dir)
     res.tables["work_items"] = write_snapshot(next_items, out_dir, "work_items")
     items_w = _read(spark, out_dir, "work_items")
-
-    summary = work_item_load_summary(disp).first().asDict()
-    res.counts.update({f"items_{k}": v for k, v in summary.items()})
-    new_max = inserted.agg(F.max("id")).first()[0]
-    res.last_id = int(new_max) if new_max is not None else last_id
+    # Ids run on from last_id without gaps, so the new last id needs no scan.
+    res.last_id = last_id + n_inserted
 
     if seed_state:
         seeded = materialize(spark, seed_work_state(items_w, work_state, with_change=True), out_dir, "seed_work_state")
