@@ -1,6 +1,7 @@
 """Sources and sinks: declared-schema scans, JDBC reads and snapshot writes."""
 
 from plantsync.sources.sinks import (
+    append_jdbc,
     append_rows,
     ensure_table,
     materialize,
@@ -12,6 +13,7 @@ from plantsync.sources.tables import Tables, empty_table, read_jdbc, read_table,
 
 __all__ = [
     "Tables",
+    "append_jdbc",
     "append_rows",
     "empty_table",
     "ensure_table",

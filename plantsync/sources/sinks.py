@@ -63,3 +63,8 @@ def materialize(spark: SparkSession, df: DataFrame, location: str, name: str) ->
     """
     path = write_snapshot(df, location, name)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append typed rows to a table of a relational target over JDBC, in parallel per partition."""
+    df.write.jdbc(url, table, mode="append", properties=dict(properties or {}))

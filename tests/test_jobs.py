@@ -104,3 +104,9 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(queries.open_orders(spark, small_dir))
     assert "PushedFilters" in plan and "GreaterThanOrEqual(order_id,13215)" in plan
+
+
+def test_first_row_per_key_plans_use_no_window(spark, small_dir):
+    for name in ["first_row_per_work_key", "last_bom_row_per_key"]:
+        plan = _plan(getattr(queries, name)(spark, small_dir))
+        assert "Window" not in plan, name

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantsync import schemas
 from plantsync.plans import jobs
-from plantsync.sources import Tables, new_run_dir, read_jdbc, read_target, write_snapshot
+from plantsync.sources import Tables, append_jdbc, new_run_dir, read_jdbc, read_target, write_snapshot
 from plantsync.streaming.incremental import current_location, make_batch_handler
 from tests.helpers import multiset
 
@@ -39,7 +39,7 @@ def test_jdbc_round_trip_with_partitioned_read(spark, small_dir):
     url = f"jdbc:derby:memory:plantsync{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     orders = Tables(spark, small_dir)["sales_orders"].select("order_id", "status", "customer_id")
-    orders.write.jdbc(url, "SALES_ORDERS", mode="overwrite", properties=props)
+    append_jdbc(orders, url, "SALES_ORDERS", props)
     bounds = orders.agg(F.min("order_id"), F.max("order_id")).first()
     back = read_jdbc(spark, url, "SALES_ORDERS", props, "order_id", bounds[0], bounds[1], 4)
     back = back.select(*[F.col(c.upper()).alias(c) for c in orders.columns])
@@ -63,3 +63,11 @@ def test_unfinished_batch_is_redone_and_a_committed_one_skipped(spark, small_dir
     a = spark.read.schema(schemas.BOARD_RECIPES).parquet(f"{first}/board_recipes.parquet")
     b = spark.read.schema(schemas.BOARD_RECIPES).parquet(f"{second}/board_recipes.parquet")
     assert second != first and multiset(a.collect()) == multiset(b.collect())
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    from plantsync.__main__ import main
+
+    report = main(["recipes", "--tables", small_dir])
+    assert report["counts"]["recipes_inserted"] >= 0
+    assert spark.read.parquet(f"{report['location']}/board_recipes.parquet").count() > 0
