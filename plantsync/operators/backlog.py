@@ -224,7 +224,7 @@ def _stage_case_sql(column: str, rules: Sequence[tuple[str, str]] = STAGE_RULES,
     return f"CASE {arms} ELSE '{default}' END"
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Check SQL (DuckDB dialect) over the tables registered as views under
 # their own names; tests compare the DataFrame operators with it.
 BILLED_TOTALS_SQL = """
 SELECT d.order_id, rtrim(l.product_id) AS product_id, sum(l.billed_qty) AS billed_qty

@@ -195,7 +195,7 @@ def _case_sql(column: str, corrections=BOARD_CODE_CORRECTIONS) -> str:
     return f"CASE {arms} ELSE rtrim({column}) END"
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views.
+# Check SQL (DuckDB dialect) over the tables registered as views.
 BOARD_BOM_SQL = f"""
 SELECT b.product_id, b.line_no, {_case_sql('b.material_id')} AS material_id,
        i.item_desc AS material_desc, b.material_qty

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
+"""Check SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
 The tables are registered as views under their own names. Tests run each
 statement next to the DataFrame query and compare the row multisets.
