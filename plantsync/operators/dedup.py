@@ -6,10 +6,14 @@ shuffle, so a key holding a large share of the rows costs no more than any
 other. Struct ordering compares field by field with NULL before any value,
 i.e. ascending NULLs first.
 
-Flagging which row of a key survives needs the rows themselves. The
-surviving value is again found by aggregation and joined back; only rows
-equal to it (exact copies of one row) go through a window, to keep exactly
-one of them.
+Flagging which row of a key survives needs the rows themselves. Each row
+gets an id (``monotonically_increasing_id`` over the input), the surviving
+row is ``min(struct(order columns, rest, id))`` per key, found by
+aggregation and joined back. The id separates exact copies, so exactly one
+row per key is flagged without sorting a key's rows, and a group of copies
+holding a large share of the table costs no more than any other. The ids are
+stable under recomputation when the input is a stored table, which is how
+the jobs call these operators.
 """
 
 from __future__ import annotations
@@ -37,6 +41,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], l
     return out.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in [*order_by, *rest]]).select(*df.columns)
 
 
+ROW_ID = "_rid"
+
+
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """Add a unique row id; stable under recomputation when ``df`` reads a stored table."""
+    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
 def flag_first_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -50,21 +62,16 @@ def flag_first_per_key(
     form their own keys.
     """
     rest = _rest(df, [*keys, *order_by])
-    cols = [*order_by, *rest]
-    packed = F.struct(*[F.col(c) for c in cols])
-    # NULL-safe key columns for the join back.
+    src = with_row_ids(df)
+    packed = F.struct(*[F.col(c) for c in [*order_by, *rest, ROW_ID]])
     key_alias = [f"_k{i}" for i in range(len(keys))]
-    best = df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)]).agg(F.min(packed).alias("_best"))
+    best = src.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)]).agg(F.min(packed).alias("_best"))
     cond = None
     for k, a in zip(keys, key_alias):
-        c = df[k].eqNullSafe(best[a])
+        c = src[k].eqNullSafe(best[a])
         cond = c if cond is None else cond & c
-    joined = df.join(best, cond, "left").withColumn("_tie", packed == F.col("_best")).drop(*key_alias, "_best")
-    others = joined.where(~F.col("_tie")).drop("_tie").withColumn(flag, F.lit(False))
-    ties = joined.where(F.col("_tie")).drop("_tie")
-    w = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_first(c) for c in cols])
-    ties = ties.withColumn(flag, F.row_number().over(w) == 1)
-    return others.unionByName(ties)
+    joined = src.join(best, cond, "left")
+    return joined.select(*df.columns, packed.eqNullSafe(F.col("_best")).alias(flag))
 
 
 def dedup_table(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantsync.functions.text import trim_text
 from plantsync.operators.conform import WORK_ITEM_SPEC, conform_rows
-from plantsync.operators.dedup import assign_ids, first_per_key
+from plantsync.operators.dedup import ROW_ID, assign_ids, first_per_key, with_row_ids
 from plantsync.schemas import WORK_ITEMS, WORK_STATE
 
 WORK_KEY = ("order_id", "stage")
@@ -57,36 +57,29 @@ def work_item_dispositions(
     disposition is ``skipped_stage``, ``duplicate`` (key stored, or after the
     key's inserted row), ``inserted`` (the key's first storable row) or
     ``rejected`` (unstorable and before it, or the key has no storable row).
+    Pass a stored backlog (the jobs write it first): row ids separate exact
+    copies and must not change between the two reads of it.
     """
-    cand = load_candidates(backlog).withColumn("_skip", skipped_stage(skipped))
+    cand = with_row_ids(load_candidates(backlog).withColumn("_skip", skipped_stage(skipped)))
     stored = stored_work_keys(work_items).withColumn("_stored", F.lit(True))
     live = cand.join(stored, list(WORK_KEY), "left").withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
+    # Position in load order; the row id separates exact copies.
+    pos = F.struct(F.col("_sort"), F.col(ROW_ID))
     first_ok = (
         live.where(~F.col("_skip") & F.col("storable") & ~F.col("_stored"))
         .groupBy(*WORK_KEY)
-        .agg(F.min("_sort").alias("_w"))
+        .agg(F.min(pos).alias("_w"))
     )
     marked = live.join(first_ok, list(WORK_KEY), "left")
     disposition = (
         F.when(F.col("_skip"), F.lit("skipped_stage"))
         .when(F.col("_stored"), F.lit("duplicate"))
         .when(F.col("_w").isNull(), F.lit("rejected"))
-        .when(F.col("_sort") < F.col("_w"), F.lit("rejected"))
-        .when(F.col("_sort") > F.col("_w"), F.lit("duplicate"))
-        .when(~F.col("storable"), F.lit("rejected"))
+        .when(pos < F.col("_w"), F.lit("rejected"))
+        .when(pos.eqNullSafe(F.col("_w")), F.lit("inserted"))
+        .otherwise(F.lit("duplicate"))
     )
-    decided = marked.withColumn("disposition", disposition)
-    cols = [*WORK_ITEM_COLUMNS[1:], "storable", "_sort", "disposition"]
-    settled = decided.where(F.col("disposition").isNotNull()).select(*cols)
-    # Rows equal to the key's first storable row are exact copies of it: one
-    # is inserted, the rest are duplicates. Only these few rows see a window.
-    ties = decided.where(F.col("disposition").isNull()).withColumn(
-        "disposition",
-        F.when(F.row_number().over(Window.partitionBy(*WORK_KEY).orderBy("_sort")) == 1, F.lit("inserted")).otherwise(
-            F.lit("duplicate")
-        ),
-    )
-    return settled.unionByName(ties.select(*cols))
+    return marked.select(*WORK_ITEM_COLUMNS[1:], "storable", "_sort", disposition.alias("disposition"))
 
 
 def skipped_stage(stages: Sequence[str] = SKIPPED_STAGES) -> Column:

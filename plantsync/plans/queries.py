@@ -125,9 +125,14 @@ def first_row_per_work_key(spark, location):
     return sync.first_row_per_work_key(_backlog(_tables(spark, location))).select(*bl.BACKLOG_COLUMNS)
 
 
+def _stored_backlog(spark, t: Tables, job: str) -> DataFrame:
+    """The backlog written once and read back, for operators that read it twice."""
+    return materialize(spark, _backlog(t), new_run_dir(spark, job), "open_backlog")
+
+
 def work_item_dispositions(spark, location):
     t = _tables(spark, location)
-    d = sync.work_item_dispositions(_backlog(t), t["work_items"])
+    d = sync.work_item_dispositions(_stored_backlog(spark, t, "work_item_dispositions"), t["work_items"])
     # The backlog's own product and process values, not the conformed ones.
     return d.select("order_id", "_sort.product_id", "_sort.process_id", "stage", "disposition")
 
@@ -137,7 +142,9 @@ def assign_work_item_ids(spark, location):
     items = t["work_items"]
     # Numbering reads its input more than once (size, ranges, rows), so the
     # dispositions are written once and read back.
-    d = materialize(spark, sync.work_item_dispositions(_backlog(t), items), new_run_dir(spark, "assign_work_item_ids"), "dispositions")
+    run = new_run_dir(spark, "assign_work_item_ids")
+    backlog = materialize(spark, _backlog(t), run, "open_backlog")
+    d = materialize(spark, sync.work_item_dispositions(backlog, items), run, "dispositions")
     ins = sync.inserted_work_items(d, sync.last_stored_id(items), keep_sort=True)
     return ins.select("id", "order_id", "stage", F.col("_sort.product_id").alias("product_id"))
 
@@ -153,7 +160,8 @@ def backlog_batch_totals(spark, location):
 
 def work_item_load_summary(spark, location):
     t = _tables(spark, location)
-    return reports.work_item_load_summary(sync.work_item_dispositions(_backlog(t), t["work_items"]))
+    backlog = _stored_backlog(spark, t, "work_item_load_summary")
+    return reports.work_item_load_summary(sync.work_item_dispositions(backlog, t["work_items"]))
 
 
 def seed_work_state(spark, location):

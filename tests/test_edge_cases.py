@@ -198,3 +198,4 @@ def test_code_corrections_apply_once_without_chaining(spark):
     df = spark.createDataFrame([("PLA26200170D41 ",), ("PLA16600170D41",), ("OTHER ",)], "m string")
     got = [r[0] for r in df.select(recipes.correct_code("m")).collect()]
     assert got == ["PLA16600170D41", "PLA15800190D47", "OTHER"]
+
