@@ -24,6 +24,9 @@ HOT_QUERIES = [
     "sync_work_items",
     "board_demand",
     "customer_backlog",
+    "dedup_board_recipes",
+    "recipe_change_summary",
+    "sync_recipes",
 ]
 
 
@@ -46,7 +49,18 @@ def hot_dir(spark, small_dir):
     billing = t["billing_lines"].withColumn(
         "doc_id", F.when(F.xxhash64("doc_id", "product_id") % 3 == 0, F.lit(hot_doc)).otherwise(F.col("doc_id"))
     )
-    replaced = {"order_lines": lines, "billing_lines": billing}
+    # A third of the stored recipes become copies of a single row.
+    recipes = t["board_recipes"]
+    first = recipes.orderBy("product_id", "material_id").limit(1).collect()[0]
+    recipes = recipes.select(
+        *[
+            F.when(F.xxhash64(*recipes.columns) % 3 == 0, F.lit(first[c]).cast(recipes.schema[c].dataType))
+            .otherwise(F.col(c))
+            .alias(c)
+            for c in recipes.columns
+        ]
+    )
+    replaced = {"order_lines": lines, "billing_lines": billing, "board_recipes": recipes}
     for name in ["sales_orders", "customer_accounts", "order_lines", "routings", "processes", "billing_docs",
                  "billing_lines", "bom_lines", "item_master", "work_items", "work_state", "board_recipes"]:
         # Several files per table, so scans have several map tasks whose outputs a skewed partition can be split by.
