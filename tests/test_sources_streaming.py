@@ -71,3 +71,32 @@ def test_command_line_runs_a_job(spark, small_dir):
     report = main(["recipes", "--tables", small_dir])
     assert report["counts"]["recipes_inserted"] >= 0
     assert spark.read.parquet(f"{report['location']}/board_recipes.parquet").count() > 0
+
+
+def test_purge_cascades_to_history(spark):
+    from plantsync.sources import Tables
+
+    items = spark.createDataFrame([(1, 5, "2020-01-01"), (2, 5, "2020-01-01")], "id long, order_id long, due_date string")
+    items = items.select(*[F.col(f.name) if f.name in items.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in schemas.WORK_ITEMS.fields])
+    state = spark.createDataFrame([(1, "LISTO"), (2, "EN PROCESO")], "id long, state string")
+    state = state.select(*[F.col(f.name) if f.name in state.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in schemas.WORK_STATE.fields])
+    history = spark.createDataFrame([(10, 1, None), (11, 2, None), (12, 7, None)], schemas.WORK_HISTORY)
+    t = Tables(spark, None, {"work_items": items, "work_state": state})
+    res = jobs.purge_completed(spark, t, new_run_dir(spark, "purge_history"), "2026-12-31", work_history=history)
+    kept = spark.read.parquet(res.tables["work_history"])
+    assert sorted(r.history_id for r in kept.collect()) == [11, 12]  # item 1 purged; orphan history 12 stays
+    assert res.counts == {"work_items_removed": 1, "work_state_removed": 1, "work_history_removed": 1}
+
+
+def test_append_and_ensure_table(spark):
+    from plantsync.sources import append_rows, ensure_table
+
+    out = new_run_dir(spark, "append")
+    ensure_table(spark, out, "board_recipes", schemas.BOARD_RECIPES)
+    ensure_table(spark, out, "board_recipes", schemas.BOARD_RECIPES)  # present: left alone
+    rows = spark.createDataFrame([("P", "M", "d", None)], schemas.BOARD_RECIPES)
+    append_rows(rows, out, "board_recipes")
+    append_rows(rows, out, "board_recipes")
+    assert read_target(spark, out, "board_recipes").count() == 2
