@@ -101,6 +101,24 @@ def stage_workload(backlog: DataFrame) -> DataFrame:
     )
 
 
+def stage_work_hours(backlog: DataFrame) -> DataFrame:
+    """Estimated hours of open work per stage.
+
+    A process's run time is hours per thousand units, so a step needs
+    ``pending_qty * run_time / 1000`` hours; steps without a run time count
+    in ``steps`` but add no hours (``untimed_steps`` counts them).
+    """
+    # Exact decimal arithmetic, rounded once: decimal(19,3) x decimal(18,6) is exact at scale 9,
+    # and times 0.001 at scale 12; only the final cast rounds (half up) to 6 decimals.
+    unit_hours = F.col("pending_qty").cast("decimal(19,3)") * F.col("run_time").cast("decimal(18,6)")
+    per_thousand = F.lit(0.001).cast("decimal(4,3)")
+    return backlog.groupBy("stage").agg(
+        _count().alias("steps"),
+        F.count_if(F.col("run_time").isNull()).alias("untimed_steps"),
+        (F.sum(unit_hours).cast("decimal(30,9)") * per_thousand).cast("decimal(38,6)").alias("hours"),
+    )
+
+
 def unbilled_value_by_order(pending: DataFrame) -> DataFrame:
     value = F.col("pending_qty") * F.col("unit_price")
     return pending.groupBy("order_id").agg(

@@ -93,7 +93,8 @@ GROUP BY p.customer_id, c.customer_name
 """
 
 BOARD_DEMAND_SQL = f"""
-SELECT s.material_id, CAST(sum(p.pending_qty * s.material_qty) AS DECIMAL(38,6)) AS demand,
+SELECT s.material_id,
+       CAST(sum(CAST(p.pending_qty AS DECIMAL(19,3)) * CAST(s.material_qty AS DECIMAL(18,6))) AS DECIMAL(38,6)) AS demand,
        count(DISTINCT s.product_id) AS products, count(*) AS pairs
 FROM ({_PENDING_WITH_PRICE_SQL}) p JOIN ({rc.LAST_BOM_ROW_PER_KEY_SQL}) s ON rtrim(s.product_id) = rtrim(p.product_id)
 GROUP BY s.material_id
@@ -491,8 +492,16 @@ LEFT JOIN work_state s ON s.id = e.id
 WHERE e.due < DATE '2026-12-31' AND (s.id IS NULL OR rtrim(s.state) IS DISTINCT FROM 'LISTO')
 """
 
+STAGE_WORK_HOURS_SQL = f"""
+SELECT stage, count(*) AS steps, count(*) FILTER (WHERE run_time IS NULL) AS untimed_steps,
+       CAST(CAST(sum(CAST(pending_qty AS DECIMAL(19,3)) * CAST(run_time AS DECIMAL(18,6))) AS DECIMAL(30,9))
+            * CAST(0.001 AS DECIMAL(4,3)) AS DECIMAL(38,6)) AS hours
+FROM ({bl.OPEN_BACKLOG_SQL}) GROUP BY stage
+"""
+
 ORACLE_SQL.update(
     {
+        "stage_work_hours": STAGE_WORK_HOURS_SQL,
         "work_item_progress": WORK_ITEM_PROGRESS_SQL,
         "overdue_work_items": OVERDUE_WORK_ITEMS_SQL,
         "conform_backlog": CONFORM_BACKLOG_SQL,

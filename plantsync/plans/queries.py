@@ -387,6 +387,10 @@ def stage_workload(spark, location):
     return reports.stage_workload(_backlog(_tables(spark, location)))
 
 
+def stage_work_hours(spark, location):
+    return reports.stage_work_hours(_backlog(_tables(spark, location)))
+
+
 def unbilled_value_by_order(spark, location):
     return reports.unbilled_value_by_order(bl.pending_lines_of(_tables(spark, location)))
 
