@@ -11,6 +11,7 @@ whole plan.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,16 +216,22 @@ def run_cycle(
 ) -> tuple[Tables, dict[str, int], int]:
     """Backlog sync with state seeding, then retention purge, then recipe sync.
 
+    The recipe sync reads and writes none of the work-item tables, so it runs
+    in a second thread while the sync and purge run; Spark schedules the jobs
+    of both side by side and the results are those of running them in turn.
+
     Returns the tables the next cycle reads, this cycle's counts and the last
     id handed out (passed on, so purged ids are never reused).
     """
-    s = sync_work_items(spark, tables, f"{run_dir}/sync", last_id)
-    after_sync = tables.with_tables(
-        work_items=_read(spark, s.location, "work_items"),
-        work_state=_read(spark, s.location, "work_state"),
-    )
-    p = purge_completed(spark, after_sync, f"{run_dir}/purge", as_of)
-    r = sync_recipes(spark, tables, f"{run_dir}/recipes")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        recipes = pool.submit(sync_recipes, spark, tables, f"{run_dir}/recipes")
+        s = sync_work_items(spark, tables, f"{run_dir}/sync", last_id)
+        after_sync = tables.with_tables(
+            work_items=_read(spark, s.location, "work_items"),
+            work_state=_read(spark, s.location, "work_state"),
+        )
+        p = purge_completed(spark, after_sync, f"{run_dir}/purge", as_of)
+        r = recipes.result()
     nxt = tables.with_tables(
         work_items=_read(spark, p.location, "work_items"),
         work_state=_read(spark, p.location, "work_state"),
