@@ -88,34 +88,40 @@ def sync_work_items(
         last_id = last_stored_id(work_items)
 
     backlog = materialize(spark, open_backlog(tables, params), out_dir, "open_backlog")
-    disp = materialize(spark, work_item_dispositions(backlog, work_items), out_dir, "work_item_dispositions")
     res = JobResult(out_dir)
-    summary = work_item_load_summary(disp).first().asDict()
-    res.counts.update({f"items_{k}": v for k, v in summary.items()})
-    n_inserted = int(summary["inserted"])
-    inserted = materialize(
-        spark, inserted_work_items(disp, last_id, inserted=n_inserted), out_dir, "inserted_work_items"
-    )
-    write_snapshot(backlog_rejects(backlog), out_dir, "backlog_rejects")
-
-    next_items = work_items.unionByName(inserted)
-    res.tables["work_items"] = write_snapshot(next_items, out_dir, "work_items")
-    items_w = _read(spark, out_dir, "work_items")
-    # Ids run on from last_id without gaps, so the new last id needs no scan.
-    res.last_id = last_id + n_inserted
-
-    if seed_state:
-        seeded = materialize(spark, seed_work_state(items_w, work_state, with_change=True), out_dir, "seed_work_state")
-        res.tables["work_state"] = write_snapshot(seeded.select(*WORK_STATE_COLUMNS), out_dir, "work_state")
-        s = seed_state_summary(seeded).first().asDict()
-        res.counts.update({f"state_{k}": v for k, v in s.items()})
-    else:
-        res.tables["work_state"] = write_snapshot(work_state, out_dir, "work_state")
-    # Orphan state rows and stored duplicates predate the run and the sync does
-    # not repair them, so the work tables' violations are reported, not fatal.
-    state_w = _read(spark, out_dir, "work_state")
-    empty_recipes = spark.createDataFrame([], schemas.BOARD_RECIPES)
-    write_snapshot(target_constraint_violations(items_w, state_w, empty_recipes), out_dir, "constraint_violations")
+    with ThreadPoolExecutor(max_workers=2) as side:
+        # Side outputs are written while the load goes on.
+        pending = [side.submit(write_snapshot, backlog_rejects(backlog), out_dir, "backlog_rejects")]
+        disp = materialize(spark, work_item_dispositions(backlog, work_items), out_dir, "work_item_dispositions")
+        summary = work_item_load_summary(disp).first().asDict()
+        res.counts.update({f"items_{k}": v for k, v in summary.items()})
+        n_inserted = int(summary["inserted"])
+        inserted = materialize(
+            spark, inserted_work_items(disp, last_id, inserted=n_inserted), out_dir, "inserted_work_items"
+        )
+        res.tables["work_items"] = write_snapshot(work_items.unionByName(inserted), out_dir, "work_items")
+        items_w = _read(spark, out_dir, "work_items")
+        # Ids run on from last_id without gaps, so the new last id needs no scan.
+        res.last_id = last_id + n_inserted
+
+        if seed_state:
+            seeded = materialize(
+                spark, seed_work_state(items_w, work_state, with_change=True), out_dir, "seed_work_state"
+            )
+            res.tables["work_state"] = write_snapshot(seeded.select(*WORK_STATE_COLUMNS), out_dir, "work_state")
+            s = seed_state_summary(seeded).first().asDict()
+            res.counts.update({f"state_{k}": v for k, v in s.items()})
+        else:
+            res.tables["work_state"] = write_snapshot(work_state, out_dir, "work_state")
+        # Orphan state rows and stored duplicates predate the run and the sync
+        # does not repair them, so the work tables' violations are reported.
+        state_w = _read(spark, out_dir, "work_state")
+        empty_recipes = spark.createDataFrame([], schemas.BOARD_RECIPES)
+        pending.append(side.submit(
+            write_snapshot, target_constraint_violations(items_w, state_w, empty_recipes), out_dir, "constraint_violations"
+        ))
+        for write in pending:
+            write.result()  # a failed side output fails the run
     return res
 
 
@@ -134,13 +140,21 @@ def purge_completed(
     parts = cascade_delete(ids, work_items, work_state, work_history)
     res = JobResult(out_dir)
     removed = None
-    for name, (kept, gone) in parts.items():
-        res.tables[name] = write_snapshot(kept, out_dir, name)
-        key = "work_item_id" if name == "work_history" else "id"
-        r = gone.select(F.lit(name).alias("table_name"), F.col(key).alias("id"))
-        removed = r if removed is None else removed.unionByName(r)
-    write_snapshot(removed, out_dir, "purge_completed")
-    write_snapshot(stored_due_date_audit(work_items), out_dir, "stored_due_date_audit")
+    writes = []
+    # The kept tables, the removed rows and the audit only read the written id
+    # set and the inputs, so they are written side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for name, (kept, gone) in parts.items():
+            writes.append((name, pool.submit(write_snapshot, kept, out_dir, name)))
+            key = "work_item_id" if name == "work_history" else "id"
+            r = gone.select(F.lit(name).alias("table_name"), F.col(key).alias("id"))
+            removed = r if removed is None else removed.unionByName(r)
+        writes.append((None, pool.submit(write_snapshot, removed, out_dir, "purge_completed")))
+        writes.append((None, pool.submit(write_snapshot, stored_due_date_audit(work_items), out_dir, "stored_due_date_audit")))
+        for name, fut in writes:
+            path = fut.result()
+            if name is not None:
+                res.tables[name] = path
     written = {n: (_read(spark, out_dir, n), parts[n][1]) for n in parts}
     summary = delete_summary(written)
     write_snapshot(summary, out_dir, "purge_summary")
