@@ -178,12 +178,18 @@ def sync_recipes(
         spark.createDataFrame([], schemas.WORK_ITEMS), spark.createDataFrame([], schemas.WORK_STATE), nxt
     ), "board_recipes")
     res = JobResult(out_dir)
-    res.tables["board_recipes"] = write_snapshot(nxt, out_dir, "board_recipes")
-    flags = materialize(spark, dedup_board_recipes(stored), out_dir, "dedup_board_recipes")
-    write_snapshot(flags.where(~F.col("kept")).drop("kept"), out_dir, "removed_recipe_duplicates")
-    summary = recipe_change_summary(diff, flags)
-    write_snapshot(summary, out_dir, "recipe_change_summary")
-    res.counts.update({f"recipes_{k}": v for k, v in summary.first().asDict().items()})
+    with ThreadPoolExecutor(max_workers=2) as side:
+        # The next table and the duplicate report are independent writes.
+        table = side.submit(write_snapshot, nxt, out_dir, "board_recipes")
+        flags = materialize(spark, dedup_board_recipes(stored), out_dir, "dedup_board_recipes")
+        removed = side.submit(
+            write_snapshot, flags.where(~F.col("kept")).drop("kept"), out_dir, "removed_recipe_duplicates"
+        )
+        summary = recipe_change_summary(diff, flags)
+        write_snapshot(summary, out_dir, "recipe_change_summary")
+        res.counts.update({f"recipes_{k}": v for k, v in summary.first().asDict().items()})
+        res.tables["board_recipes"] = table.result()
+        removed.result()
     return res
 
 
