@@ -133,9 +133,15 @@ def purge_completed(
     months: int = RETENTION_MONTHS,
     work_history: DataFrame | None = None,
 ) -> JobResult:
-    """Retention purge: write the kept tables, the removed rows and the reports."""
+    """Retention purge: write the kept tables, the removed rows and the reports.
+
+    History rows of purged items go too; the history table is the one given,
+    else the location's (empty when it has none).
+    """
     work_items = tables["work_items"].select(*WORK_ITEM_COLUMNS)
     work_state = tables["work_state"].select(*WORK_STATE_COLUMNS)
+    if work_history is None:
+        work_history = tables["work_history"]
     ids = materialize(spark, purge_ids(work_items, work_state, as_of, months), out_dir, "purge_ids")
     parts = cascade_delete(ids, work_items, work_state, work_history)
     res = JobResult(out_dir)
@@ -255,6 +261,7 @@ def run_cycle(
     nxt = tables.with_tables(
         work_items=_read(spark, p.location, "work_items"),
         work_state=_read(spark, p.location, "work_state"),
+        work_history=_read(spark, p.location, "work_history"),
         board_recipes=_read(spark, r.location, "board_recipes"),
     )
     raw = {**s.counts, **p.counts, **r.counts}
