@@ -152,7 +152,7 @@ def purge_completed(
     with ThreadPoolExecutor(max_workers=4) as pool:
         for name, (kept, gone) in parts.items():
             writes.append((name, pool.submit(write_snapshot, kept, out_dir, name)))
-            key = "work_item_id" if name == "work_history" else "id"
+            key = "history_id" if name == "work_history" else "id"
             r = gone.select(F.lit(name).alias("table_name"), F.col(key).alias("id"))
             removed = r if removed is None else removed.unionByName(r)
         writes.append((None, pool.submit(write_snapshot, removed, out_dir, "purge_completed")))
