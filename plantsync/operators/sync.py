@@ -127,7 +127,8 @@ def insert_if_absent(
     """(next work_items, inserted rows, dispositions).
 
     Stored rows are kept unchanged, stored duplicates included; they are
-    never refreshed.
+    never refreshed. ``backlog`` should be a stored table (see
+    ``work_item_dispositions``); the backlog sync job writes it first.
     """
     if last_id is None:
         last_id = last_stored_id(work_items)
