@@ -492,6 +492,16 @@ LEFT JOIN work_state s ON s.id = e.id
 WHERE e.due < DATE '2026-12-31' AND (s.id IS NULL OR rtrim(s.state) IS DISTINCT FROM 'LISTO')
 """
 
+# After one sync the table holds the source values, so a second comparison
+# finds every source key unchanged and leaves the other stored keys alone.
+REPLAY_RECIPE_SYNC_SQL = f"""
+WITH src AS (SELECT DISTINCT product_id, material_id FROM ({rc.LAST_BOM_ROW_PER_KEY_SQL}))
+SELECT product_id, material_id, 'unchanged' AS action FROM src
+UNION ALL
+SELECT DISTINCT r.product_id, r.material_id, 'target_only' FROM board_recipes r
+WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.product_id = r.product_id AND s.material_id = r.material_id)
+"""
+
 STAGE_WORK_HOURS_SQL = f"""
 SELECT stage, count(*) AS steps, count(*) FILTER (WHERE run_time IS NULL) AS untimed_steps,
        CAST(CAST(sum(CAST(pending_qty AS DECIMAL(19,3)) * CAST(run_time AS DECIMAL(18,6))) AS DECIMAL(30,9))
@@ -502,6 +512,7 @@ FROM ({bl.OPEN_BACKLOG_SQL}) GROUP BY stage
 ORACLE_SQL.update(
     {
         "stage_work_hours": STAGE_WORK_HOURS_SQL,
+        "replay_recipe_sync": REPLAY_RECIPE_SYNC_SQL,
         "work_item_progress": WORK_ITEM_PROGRESS_SQL,
         "overdue_work_items": OVERDUE_WORK_ITEMS_SQL,
         "conform_backlog": CONFORM_BACKLOG_SQL,
