@@ -110,3 +110,13 @@ def test_first_row_per_key_plans_use_no_window(spark, small_dir):
     for name in ["first_row_per_work_key", "last_bom_row_per_key"]:
         plan = _plan(getattr(queries, name)(spark, small_dir))
         assert "Window" not in plan, name
+
+
+def test_cycle_counts_agree_with_the_reports(spark, odd_dir):
+    counts = queries.run_cycle(spark, odd_dir).first()
+    load = queries.work_item_load_summary(spark, odd_dir).first()
+    recipes = queries.recipe_change_summary(spark, odd_dir).first()
+    assert counts.items_inserted == load.inserted
+    assert (counts.recipes_inserted, counts.recipes_updated) == (recipes.inserted, recipes.updated)
+    # Every purged item had exactly one (done) progress row.
+    assert counts.items_removed == counts.state_removed
