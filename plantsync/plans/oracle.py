@@ -502,6 +502,39 @@ SELECT DISTINCT r.product_id, r.material_id, 'target_only' FROM board_recipes r
 WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.product_id = r.product_id AND s.material_id = r.material_id)
 """
 
+_DUE_OK = (
+    f"regexp_matches({_trim('due_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+    f"AND TRY_CAST({_trim('due_date')} AS DATE) < DATE '2026-06-30'"
+)
+
+# One cycle at as_of 2026-12-31: load, seed every item, purge on the seeded
+# tables, recipe upsert; resets are counted only where they change the row.
+RUN_CYCLE_SQL = f"""
+WITH ins AS (SELECT * FROM ({_inserted_items_sql("work_items")})),
+items AS (SELECT id, ordered_qty, due_date FROM work_items UNION ALL SELECT id, ordered_qty, due_date FROM ins),
+seeded AS (
+  SELECT coalesce(s.id, i.id) AS id,
+         CASE WHEN s.id IS NULL THEN 'PENDIENTE' ELSE s.state END AS state,
+         s.id IS NULL AS inserted,
+         i.id IS NOT NULL AND s.id IS NOT NULL AND (s.produced_qty IS NULL OR s.target_qty IS NULL)
+           AND NOT (s.produced_qty IS NOT DISTINCT FROM 0 AND s.target_qty IS NOT DISTINCT FROM i.ordered_qty)
+           AS reset_changed
+  FROM work_state s FULL JOIN items i ON i.id = s.id
+),
+purge AS (
+  SELECT i.id FROM items i LEFT JOIN seeded s ON s.id = i.id
+  WHERE {_DUE_OK.replace('due_date', 'i.due_date')} AND (s.id IS NULL OR rtrim(s.state) = 'LISTO')
+),
+recipe AS ({_RECIPE_ACTIONS_SQL})
+SELECT (SELECT count(*) FROM ins) AS items_inserted,
+       (SELECT count(*) FROM seeded WHERE inserted) AS state_inserted,
+       (SELECT count(*) FROM seeded WHERE reset_changed) AS state_reset,
+       (SELECT count(*) FROM purge) AS items_removed,
+       (SELECT count(*) FROM seeded WHERE id IN (SELECT id FROM purge)) AS state_removed,
+       (SELECT count(*) FROM recipe WHERE action = 'insert') AS recipes_inserted,
+       (SELECT count(*) FROM recipe WHERE action = 'update') AS recipes_updated
+"""
+
 STAGE_WORK_HOURS_SQL = f"""
 SELECT stage, count(*) AS steps, count(*) FILTER (WHERE run_time IS NULL) AS untimed_steps,
        CAST(CAST(sum(CAST(pending_qty AS DECIMAL(19,3)) * CAST(run_time AS DECIMAL(18,6))) AS DECIMAL(30,9))
@@ -513,6 +546,7 @@ ORACLE_SQL.update(
     {
         "stage_work_hours": STAGE_WORK_HOURS_SQL,
         "replay_recipe_sync": REPLAY_RECIPE_SYNC_SQL,
+        "run_cycle": RUN_CYCLE_SQL,
         "work_item_progress": WORK_ITEM_PROGRESS_SQL,
         "overdue_work_items": OVERDUE_WORK_ITEMS_SQL,
         "conform_backlog": CONFORM_BACKLOG_SQL,
