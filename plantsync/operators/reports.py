@@ -40,31 +40,41 @@ def backlog_batch_totals(backlog: DataFrame, work_items: DataFrame) -> DataFrame
     return b.crossJoin(k)
 
 
-def work_item_load_summary(dispositions: DataFrame) -> DataFrame:
-    """One row: processed, each disposition's count and the insert percentage."""
+def load_counts() -> list[F.Column]:
+    """The load report's counts over dispositions (plain counts, so usable in ``observe``)."""
     d = F.col("disposition")
-    agg = dispositions.agg(
+    return [
         _count().alias("processed"),
         F.count_if(d == "inserted").alias("inserted"),
         F.count_if(d == "skipped_stage").alias("skipped_stage"),
         F.count_if(d == "duplicate").alias("duplicate"),
         F.count_if(d == "rejected").alias("rejected"),
-    )
+    ]
+
+
+def work_item_load_summary(dispositions: DataFrame) -> DataFrame:
+    """One row: processed, each disposition's count and the insert percentage."""
+    agg = dispositions.agg(*load_counts())
     return agg.withColumn("insert_percent", percent("inserted", "processed"))
 
 
-def seed_state_summary(next_state: DataFrame) -> DataFrame:
-    """Rows of the next work_state by action; with a ``changed`` column, also
-    the resets that really changed a row."""
+def seed_counts(with_change: bool = False) -> list[F.Column]:
+    """The seeding report's counts by action; with ``with_change``, also the resets that changed a row."""
     a = F.col("action")
     cols = [
         F.count_if(a == "inserted").alias("inserted"),
         F.count_if(a == "reset").alias("reset"),
         F.count_if(a == "untouched").alias("untouched"),
     ]
-    if "changed" in next_state.columns:
+    if with_change:
         cols.append(F.count_if((a == "reset") & F.col("changed")).alias("reset_changed"))
-    return next_state.agg(*cols)
+    return cols
+
+
+def seed_state_summary(next_state: DataFrame) -> DataFrame:
+    """Rows of the next work_state by action; with a ``changed`` column, also
+    the resets that really changed a row."""
+    return next_state.agg(*seed_counts("changed" in next_state.columns))
 
 
 def recipe_change_summary(diff: DataFrame, dedup_flags: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ whole plan.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plantsync import schemas
@@ -34,9 +35,9 @@ from plantsync.operators.recipes import (
 )
 from plantsync.operators.reports import (
     delete_summary,
+    load_counts,
     recipe_change_summary,
-    seed_state_summary,
-    work_item_load_summary,
+    seed_counts,
 )
 from plantsync.operators.retention import RETENTION_MONTHS, cascade_delete, purge_ids, stored_due_date_audit
 from plantsync.operators.sync import (
@@ -53,6 +54,13 @@ from plantsync.sources.tables import Tables, table_path
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
+def _percent(part: int, total: int) -> float | None:
+    """``part * 100 / total`` rounded half up to two decimals; None when total is 0."""
+    if not total:
+        return None
+    return float((Decimal(part) * 100 / Decimal(total)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
 def _read(spark: SparkSession, location: str, name: str, schema=None) -> DataFrame:
     schema = schema or schemas.ALL_TABLES[name]
     return spark.read.schema(schema).parquet(table_path(location, name))
@@ -92,8 +100,14 @@ def sync_work_items(
     with ThreadPoolExecutor(max_workers=2) as side:
         # Side outputs are written while the load goes on.
         pending = [side.submit(write_snapshot, backlog_rejects(backlog), out_dir, "backlog_rejects")]
-        disp = materialize(spark, work_item_dispositions(backlog, work_items), out_dir, "work_item_dispositions")
-        summary = work_item_load_summary(disp).first().asDict()
+        # The load report is observed while the dispositions are written: no extra pass.
+        load = Observation("load")
+        disp = materialize(
+            spark, work_item_dispositions(backlog, work_items).observe(load, *load_counts()), out_dir,
+            "work_item_dispositions",
+        )
+        summary = dict(load.get)
+        summary["insert_percent"] = _percent(summary["inserted"], summary["processed"])
         res.counts.update({f"items_{k}": v for k, v in summary.items()})
         n_inserted = int(summary["inserted"])
         inserted = materialize(
@@ -105,12 +119,15 @@ def sync_work_items(
         res.last_id = last_id + n_inserted
 
         if seed_state:
+            seeding = Observation("seed")
             seeded = materialize(
-                spark, seed_work_state(items_w, work_state, with_change=True), out_dir, "seed_work_state"
+                spark,
+                seed_work_state(items_w, work_state, with_change=True).observe(seeding, *seed_counts(True)),
+                out_dir,
+                "seed_work_state",
             )
             res.tables["work_state"] = write_snapshot(seeded.select(*WORK_STATE_COLUMNS), out_dir, "work_state")
-            s = seed_state_summary(seeded).first().asDict()
-            res.counts.update({f"state_{k}": v for k, v in s.items()})
+            res.counts.update({f"state_{k}": v for k, v in seeding.get.items()})
         else:
             res.tables["work_state"] = write_snapshot(work_state, out_dir, "work_state")
         # Orphan state rows and stored duplicates predate the run and the sync
