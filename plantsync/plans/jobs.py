@@ -34,7 +34,6 @@ from plantsync.operators.recipes import (
     recipe_target,
 )
 from plantsync.operators.reports import (
-    delete_summary,
     load_counts,
     recipe_change_summary,
     seed_counts,
@@ -164,25 +163,33 @@ def purge_completed(
     res = JobResult(out_dir)
     removed = None
     writes = []
+    kept_counts = {name: Observation(f"kept_{name}") for name in parts}
+    removed_counts = Observation("removed")
     # The kept tables, the removed rows and the audit only read the written id
-    # set and the inputs, so they are written side by side.
+    # set and the inputs, so they are written side by side; their row counts
+    # are observed during the writes rather than read back afterwards.
     with ThreadPoolExecutor(max_workers=4) as pool:
         for name, (kept, gone) in parts.items():
-            writes.append((name, pool.submit(write_snapshot, kept, out_dir, name)))
+            observed = kept.observe(kept_counts[name], F.count(F.lit(1)).alias("rows"))
+            writes.append((name, pool.submit(write_snapshot, observed, out_dir, name)))
             key = "history_id" if name == "work_history" else "id"
             r = gone.select(F.lit(name).alias("table_name"), F.col(key).alias("id"))
             removed = r if removed is None else removed.unionByName(r)
-        writes.append((None, pool.submit(write_snapshot, removed, out_dir, "purge_completed")))
+        per_table = [F.count_if(F.col("table_name") == n).alias(n) for n in parts]
+        writes.append(
+            (None, pool.submit(write_snapshot, removed.observe(removed_counts, *per_table), out_dir, "purge_completed"))
+        )
         writes.append((None, pool.submit(write_snapshot, stored_due_date_audit(work_items), out_dir, "stored_due_date_audit")))
         for name, fut in writes:
             path = fut.result()
             if name is not None:
                 res.tables[name] = path
-    written = {n: (_read(spark, out_dir, n), parts[n][1]) for n in parts}
-    summary = delete_summary(written)
+    gone_by_table = removed_counts.get
+    rows = [(name, int(gone_by_table[name]), int(kept_counts[name].get["rows"])) for name in parts]
+    summary = spark.createDataFrame(rows, "table_name string, removed bigint, kept bigint")
     write_snapshot(summary, out_dir, "purge_summary")
-    for row in summary.collect():
-        res.counts[f"{row['table_name']}_removed"] = row["removed"]
+    for name, gone, _ in rows:
+        res.counts[f"{name}_removed"] = gone
     return res
 
 

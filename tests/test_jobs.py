@@ -73,6 +73,9 @@ def test_purge_leaves_no_orphans_it_made(spark, odd_dir):
     before = t["work_state"].join(t["work_items"].select("id"), "id", "left_anti").count()
     after = state.join(items.select("id"), "id", "left_anti").count()
     assert after == before
+    written = {r.table_name: (r.removed, r.kept) for r in spark.read.parquet(f"{out}/purge_summary.parquet").collect()}
+    reported = {r.table_name: (r.removed, r.kept) for r in queries.purge_summary(spark, odd_dir).collect()}
+    assert {k: written[k] for k in reported} == reported
 
 
 def test_backlog_ignores_input_partitioning(spark, odd_dir):
