@@ -33,11 +33,7 @@ from plantsync.operators.recipes import (
     recipe_source,
     recipe_target,
 )
-from plantsync.operators.reports import (
-    load_counts,
-    recipe_change_summary,
-    seed_counts,
-)
+from plantsync.operators.reports import load_counts, seed_counts
 from plantsync.operators.retention import RETENTION_MONTHS, cascade_delete, purge_ids, stored_due_date_audit
 from plantsync.operators.sync import (
     WORK_ITEM_COLUMNS,
@@ -202,7 +198,20 @@ def sync_recipes(
     """Recipe sync: upsert corrected board recipes, one row per key."""
     stored = tables["board_recipes"].select(*RECIPE_COLUMNS)
     board = board_bom(tables["bom_lines"], tables["item_master"], corrections)
-    diff = materialize(spark, diff_recipes(recipe_source(board), recipe_target(stored)), out_dir, "recipe_changes")
+    changes, dups = Observation("recipe_changes"), Observation("recipe_duplicates")
+    a = F.col("action")
+    diff = materialize(
+        spark,
+        diff_recipes(recipe_source(board), recipe_target(stored)).observe(
+            changes,
+            F.count_if(a == "insert").alias("inserted"),
+            F.count_if(a == "update").alias("updated"),
+            F.count_if(a == "unchanged").alias("unchanged"),
+            F.count_if(a == "target_only").alias("target_only"),
+        ),
+        out_dir,
+        "recipe_changes",
+    )
     nxt = diff.select(*RECIPE_COLUMNS)
     enforce(target_constraint_violations(
         spark.createDataFrame([], schemas.WORK_ITEMS), spark.createDataFrame([], schemas.WORK_STATE), nxt
@@ -211,18 +220,30 @@ def sync_recipes(
     with ThreadPoolExecutor(max_workers=2) as side:
         # The next table and the duplicate report are independent writes.
         table = side.submit(write_snapshot, nxt, out_dir, "board_recipes")
-        flags = materialize(spark, dedup_board_recipes(stored), out_dir, "dedup_board_recipes")
+        flags = materialize(
+            spark,
+            dedup_board_recipes(stored).observe(dups, F.count_if(~F.col("kept")).alias("duplicates_removed")),
+            out_dir,
+            "dedup_board_recipes",
+        )
         removed = side.submit(
             write_snapshot, flags.where(~F.col("kept")).drop("kept"), out_dir, "removed_recipe_duplicates"
         )
-        summary = recipe_change_summary(diff, flags)
+        counts = {**changes.get, **dups.get}
+        summary = spark.createDataFrame(
+            [tuple(int(counts[k]) for k in RECIPE_SUMMARY_COLUMNS)],
+            ", ".join(f"{k} bigint" for k in RECIPE_SUMMARY_COLUMNS),
+        )
         write_snapshot(summary, out_dir, "recipe_change_summary")
-        res.counts.update({f"recipes_{k}": v for k, v in summary.first().asDict().items()})
+        res.counts.update({f"recipes_{k}": int(counts[k]) for k in RECIPE_SUMMARY_COLUMNS})
         res.tables["board_recipes"] = table.result()
         removed.result()
     return res
 
 
+RECIPE_SUMMARY_COLUMNS = ("inserted", "updated", "unchanged", "target_only", "duplicates_removed")
+
+
 def validate_extracts(spark: SparkSession, tables: Tables, out_dir: str, names=None) -> JobResult:
     """Check each ERP extract on read and set aside rows missing a key part.
 

@@ -123,3 +123,10 @@ def test_cycle_counts_agree_with_the_reports(spark, odd_dir):
     assert (counts.recipes_inserted, counts.recipes_updated) == (recipes.inserted, recipes.updated)
     # Every purged item had exactly one (done) progress row.
     assert counts.items_removed == counts.state_removed
+
+
+def test_recipe_job_summary_matches_the_report(spark, odd_dir):
+    out = new_run_dir(spark, "recipe_summary")
+    jobs.sync_recipes(spark, Tables(spark, odd_dir), out)
+    written = spark.read.parquet(f"{out}/recipe_change_summary.parquet").collect()
+    assert [tuple(r) for r in written] == [tuple(r) for r in queries.recipe_change_summary(spark, odd_dir).collect()]
