@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantsync.llm import mixing, quality_rules, sharding, url_filter
+from plantsync.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality_rules, sharding, url_filter
 from plantsync.sources import materialize, new_run_dir, table_path
 
 
@@ -52,3 +54,32 @@ def mix_documents(spark: SparkSession, location: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     mixed = mixing.mix_sources(_read(spark, location, "documents"), new_run_dir(spark, "mix"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def encode_documents(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the bytes that they decode to.
+
+    ``tokenizer_dir`` holds the rank file; it defaults to the environment's TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    bpe = byte_bpe.ByteBPE(spark, os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    encoded = bpe.encode(_read(spark, location, "documents"), new_run_dir(spark, "bpe"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def remove_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, with the deleted lines and their sources."""
+    docs = _read(spark, location, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_passages(docs, new_run_dir(spark, "lines"))
+
+
+def group_similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Size of every document's set of 3-word shingles, and the documents linked by a Jaccard similarity of 0.9."""
+    return jaccard_join.similar_documents(
+        _read(spark, location, "documents"), new_run_dir(spark, "similar"), n=3, threshold=(90, 100)
+    )
