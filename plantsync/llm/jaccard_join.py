@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -28,6 +28,9 @@ from plantsync.llm.components import connected_components
 from plantsync.llm.text import find_words, hash_ngrams, hash_words, lower_ascii, mix, slices, utf8
 from plantsync.sources import materialize
 
+N_WORDS = 5
+#: Least intersection / union of two linked sets, as two integers.
+THRESHOLD = (80, 100)
 SKETCH_CELLS = 1 << 20
 _BLOCKS = 64
 _PARITY_WORDS = 8
@@ -148,7 +151,7 @@ def _may_link(a: str, b: str, threshold: tuple[int, int]) -> Column:
 
 
 def similar_documents(
-    docs: DataFrame, run_dir: str, n: int = 5, threshold: tuple[int, int] = (80, 100)
+    docs: DataFrame, run_dir: str, n: int = N_WORDS, threshold: tuple[int, int] = THRESHOLD
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -158,12 +161,44 @@ def similar_documents(
     smallest doc_id that links lead to; it is the row's own where nothing is linked, and
     null only where all are null.
     """
+    return _classes(docs, run_dir, n, threshold).select(
+        "doc_id",
+        F.col("size").cast("long").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    )
+
+
+def keep_one_of_each(
+    docs: DataFrame, run_dir: str, n: int = N_WORDS, threshold: tuple[int, int] = THRESHOLD
+) -> DataFrame:
+    """The rows of ``docs`` without those linked to another: of each component, the first by doc_id stays.
+
+    Texts without words are linked with nothing and stay. All columns are kept.
+    """
+    first = (
+        _classes(docs, run_dir, n, threshold)
+        .where((F.col("size") == 0) | (F.struct("doc_id", "text_hash") == F.col("first")))
+        .select(F.struct("doc_id", "text_hash").alias("id"), (F.col("size") == 0).alias("wordless"))
+        .distinct()
+    )
+    packed = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("id"),
+    )
+    place = F.row_number().over(Window.partitionBy("id").orderBy("id"))  # rows may be repeated
+    return packed.join(first, "id").withColumn("place", place).where("wordless or place = 1").select("row.*")
+
+
+def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int]) -> DataFrame:
+    """For each row: doc_id, text_hash, size of its set, and the component's smallest doc_id and first document."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     sets = _Sets(spark, frequency_classes(texts, n), n, threshold)
     described = materialize(
         spark,
-        texts.select("doc_id", sets.describe(F.col("text")).alias("set")).select("doc_id", "set.*"),
+        texts.select("doc_id", F.xxhash64("text").alias("text_hash"), sets.describe(F.col("text")).alias("set")).select(
+            "doc_id", "text_hash", "set.*"
+        ),
         run_dir,
         "described",
     )
@@ -247,15 +282,13 @@ def similar_documents(
     rest = materialize(spark, linked(_open_pairs(shared, placed, threshold).distinct()), run_dir, "other_links")
     if not rest.isEmpty():
         joined = connected_components(edges.unionByName(rest), f"{run_dir}/all")
-    named = filled.select("doc_id", "key").join(joined.withColumnRenamed("node", "key"), "key", "left")
+    named = filled.select("doc_id", "text_hash", "key").join(joined.withColumnRenamed("node", "key"), "key", "left")
     named = named.withColumn("component", F.coalesce("component", "key"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = named.select("key", "component").distinct().join(smallest, "component").select("key", "component_id")
-    return described.join(names, "key", "left").select(
-        "doc_id",
-        F.col("size").cast("long").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    smallest = named.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.min(F.struct("doc_id", "text_hash")).alias("first")
     )
+    names = named.select("key", "component").distinct().join(smallest, "component").drop("component")
+    return described.select("doc_id", "text_hash", "key", "size").join(names, "key", "left")
 
 
 def _open_pairs(shared: DataFrame, placed: DataFrame, threshold: tuple[int, int]) -> DataFrame:

@@ -98,7 +98,7 @@ def schedule(sources: DataFrame, slots: int) -> DataFrame:
 def mix_sources(docs: DataFrame, run_dir: str, block_words: int = 128, most_repeats: int = 3) -> DataFrame:
     """How much of each document a mix of all sources takes.
 
-    ``docs`` has doc_id, text and source. Returns, for each of its rows, doc_id, source,
+    ``docs`` has doc_id, text and source. Returns, for each of its rows, doc_id, source, text_hash,
     size (words), source_size, target (words wanted from the source) and taken (words of
     the document in the mix, repeats counted, at most ``most_repeats`` times its size). A
     source's taken words differ from its target by a few blocks. Documents without
@@ -107,7 +107,7 @@ def mix_sources(docs: DataFrame, run_dir: str, block_words: int = 128, most_repe
     """
     spark = docs.sparkSession
     counted = docs.select(
-        "doc_id", "source", _source_key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size")
+        "doc_id", "source", F.xxhash64("text").alias("text_hash"), _source_key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size")
     ).withColumn("order", F.xxhash64("doc_id", "key"))
     counted = materialize(spark, counted, run_dir, "sizes")
     by_source = counted.groupBy("source", "key").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
@@ -150,7 +150,26 @@ def mix_sources(docs: DataFrame, run_dir: str, block_words: int = 128, most_repe
     )
     return (
         pieces.join(chosen, ["key", "block"], "left")
-        .groupBy("key", "part", "place", "doc_id", "source", "size", "source_size", "target")
+        .groupBy("key", "part", "place", "doc_id", "source", "text_hash", "size", "source_size", "target")
         .agg(F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("words"))), F.lit(0)).alias("taken"))
         .drop("key", "part", "place")
     )
+
+
+def repeat_by_mix(docs: DataFrame, run_dir: str, block_words: int = 128, most_repeats: int = 3) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, rounded to whole documents.
+
+    All columns are kept; rows that repeat doc_id, source and text are taken alike.
+    """
+    taken = mix_sources(docs, run_dir, block_words, most_repeats).where("size > 0")
+    copies = (
+        taken.groupBy(F.struct("doc_id", "source", "text_hash").alias("id"))
+        .agg(F.round(F.max(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+        .where("copies > 0")
+    )
+    packed = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("id"),
+    )
+    repeated = packed.join(copies, "id").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("row.*")

@@ -211,11 +211,12 @@ def within_cutoffs(stats: Column, stratum: Column, cutoffs: dict[str, dict[str,
     return F.coalesce(F.least(*tests), F.lit(True))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, run_dir: str) -> DataFrame:
-    """Statistics and verdict of each document (doc_id, text, lang), one row per row of ``docs``.
+def learn_from_documents(
+    docs: DataFrame, labels: DataFrame, run_dir: str
+) -> tuple[DataFrame, dict[str, dict[str, float]]]:
+    """Statistics of each document (doc_id, lang, stats), written once under ``run_dir``, and cutoffs by language.
 
-    ``labels`` (doc_id, quality) teach the cutoffs; the stratum is the language.
-    The statistics are written once under ``run_dir`` and serve both the fit and the verdicts.
+    ``docs`` has doc_id, text and lang; ``labels`` has doc_id and quality, 1 for good documents.
     """
     stats = materialize(
         docs.sparkSession,
@@ -223,11 +224,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame, run_dir: str) -> DataFra
         run_dir,
         "statistics",
     )
-    cutoffs = fit_cutoffs(
-        stats.where(~fails_base_rules(F.col("stats")))
-        .join(labels.select("doc_id", "quality"), "doc_id")
-        .select(F.col("doc_id").alias("key"), F.col("lang").alias("stratum"), "stats", F.col("quality").alias("good"))
+    labelled = stats.where(~fails_base_rules(F.col("stats"))).join(labels.select("doc_id", "quality"), "doc_id")
+    return stats, fit_cutoffs(
+        labelled.select(F.col("doc_id").alias("key"), F.col("lang").alias("stratum"), "stats", F.col("quality").alias("good"))
     )
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame, run_dir: str) -> DataFrame:
+    """Statistics, ``base_failed`` and ``kept`` of each row of ``docs``, by the base rules and the learned cutoffs."""
+    stats, cutoffs = learn_from_documents(docs, labels, run_dir)
     failed = fails_base_rules(F.col("stats"))
     return stats.select(
         "doc_id",
@@ -235,3 +240,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame, run_dir: str) -> DataFra
         failed.alias("base_failed"),
         (~failed & within_cutoffs(F.col("stats"), F.col("lang"), cutoffs)).alias("kept"),
     )
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, run_dir: str) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
+    _, cutoffs = learn_from_documents(docs, labels, run_dir)
+    stats = F.col("stats")
+    packed = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text_statistics(F.col("text")).alias("stats")
+    )
+    kept = packed.where(~fails_base_rules(stats) & within_cutoffs(stats, F.col("row.lang"), cutoffs))
+    return kept.select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantsync.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality_rules, sharding, url_filter
+from plantsync.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality_rules, sharding, toxicity, url_filter
 from plantsync.sources import materialize, new_run_dir, table_path
 
 
@@ -83,3 +83,17 @@ def group_similar_documents(spark: SparkSession, location: str) -> DataFrame:
     return jaccard_join.similar_documents(
         _read(spark, location, "documents"), new_run_dir(spark, "similar"), n=3, threshold=(90, 100)
     )
+
+
+def score_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Toxicity score and offending spans of every document; a fifth of the labels is held out of the training."""
+    docs = _read(spark, location, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    tagged = toxicity.score_toxicity(docs, _read(spark, location, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), tagged.alias("tagged")).select(
+        "doc_id",
+        "held_out",
+        "tagged.score",
+        (F.col("tagged.score") >= 0.5).cast("int").alias("predicted"),
+        "tagged.spans",
+    )
