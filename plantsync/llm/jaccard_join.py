@@ -31,9 +31,9 @@ from plantsync.sources import materialize
 N_WORDS = 5
 #: Least intersection / union of two linked sets, as two integers.
 THRESHOLD = (80, 100)
-SKETCH_CELLS = 1 << 20
+SKETCH_CELLS = 1 << 22
 _BLOCKS = 64
-_PARITY_WORDS = 8
+_LEAST_CELLS = 512
 _CLASS_BITS = 6
 
 
@@ -62,19 +62,20 @@ def _count_cells(n: int):
             for part in slices(batch.column(0)):
                 grams = np.concatenate([np.zeros(0, np.uint64), *_shingles(part, n)])
                 cells += np.bincount((grams >> np.uint64(_CLASS_BITS)) & np.uint64(SKETCH_CELLS - 1), minlength=SKETCH_CELLS)
-        blocks = [b.astype("<i8").tobytes() for b in np.split(cells, _BLOCKS)]
+        blocks = [b.astype("<i4").tobytes() for b in np.split(cells, _BLOCKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(blocks)], ["block", "counts"])
 
     return count
 
 
 def _add_blocks(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_py(), "<i8") for x in rows.column("counts"))
+    total = sum(np.frombuffer(x.as_py(), "<i4").astype(np.int64) for x in rows.column("counts"))
+    total = np.minimum(total, np.iinfo(np.int32).max).astype("<i4")
     return pa.table({"block": rows.column("block")[:1], "counts": pa.array([total.tobytes()])})
 
 
 def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
-    """For each cell of n-gram hashes, how frequent they are: 0, or more from 8 times the average on.
+    """For each cell of n-gram hashes, how frequent they are: 0, or more from twice the average on.
 
     Every task counts its own n-grams in an array of ``SKETCH_CELLS``; the arrays are added in blocks.
     """
@@ -82,8 +83,8 @@ def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     added = counted.groupBy("block").applyInArrow(_add_blocks, "block int, counts binary").collect()
     if not added:
         return np.zeros(SKETCH_CELLS, np.uint8)
-    cells = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(added)])
-    return np.clip(np.log2(np.maximum(cells, 1) / max(1.0, cells.mean())) - 2, 0, 50).astype(np.uint8)
+    cells = np.concatenate([np.frombuffer(r["counts"], "<i4") for r in sorted(added)])
+    return np.clip(np.log2(np.maximum(cells, 1) / max(1.0, cells.mean())), 0, 50).astype(np.uint8)
 
 
 class _Sets:
@@ -109,7 +110,8 @@ class _Sets:
             for values in tokens(texts):
                 size = len(values)
                 prefix = values[: size - -(-size * threshold[0] // threshold[1]) + 1] if size else values
-                parity = np.bincount(values & np.uint64(64 * _PARITY_WORDS - 1), minlength=64 * _PARITY_WORDS) & 1
+                cells = max(_LEAST_CELLS, 1 << (size - 1).bit_length())
+                parity = np.bincount(values & np.uint64(cells - 1), minlength=cells) & 1
                 rows.append(
                     {
                         "key": key_of(values),
@@ -141,13 +143,23 @@ class _Sets:
 
 
 def _may_link(a: str, b: str, threshold: tuple[int, int]) -> Column:
-    """False only for sets that can't reach the threshold: too different in size, or in the parity of their cells."""
+    """False only for sets that can't reach the threshold: too different in size, or in the parity of their cells.
+
+    A set has about one cell for each n-gram, a power of two; each n-gram in just one of two
+    sets changes the parity of one cell at most. The longer of two parities is folded to the other's length.
+    """
     over, under = threshold
     sizes = F.least(f"{a}.size", f"{b}.size") * under >= F.greatest(f"{a}.size", f"{b}.size") * over
-    differing = sum(
-        (F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(_PARITY_WORDS)), F.lit(0)
+
+    def folded(own: str, other: str) -> Column:
+        cells, half = F.col(f"{own}.parity"), F.size(f"{other}.parity")
+        halves = F.zip_with(F.slice(cells, 1, half), F.slice(cells, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(cells) > half, halves).otherwise(cells)
+
+    differing = F.aggregate(
+        F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
     )
-    return sizes & (differing * (under + over) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (under - over))
+    return F.when(sizes, differing * (under + over) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (under - over))
 
 
 def similar_documents(
@@ -212,74 +224,60 @@ def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int])
     groups = grouped.groupBy("group").agg(
         F.max(F.struct("common", "key")).alias("best"), F.count("*").alias("members")
     )
-    heads = groups.join(grouped.select("key", "size", "prefix", "common"), F.col("best.key") == F.col("key")).select(
-        "group", "key", "common", "members", F.explode("prefix").alias("token")
-    )
-    postings = materialize(spark, heads, run_dir, "postings")
-    leaders = materialize(
-        spark,
+    heads = groups.join(grouped.select("key", "size", "prefix", "common"), F.col("best.key") == F.col("key"))
+    # One shuffle serves both the leaders and their join with the postings.
+    postings = heads.select("group", "key", "common", F.explode("prefix").alias("token")).repartition("token")
+    leaders = (
         postings.groupBy("token")
         .agg(F.max(F.struct("common", "key")).alias("best"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("token", F.col("best.key").alias("leader")),
-        run_dir,
-        "leaders",
+        .select("token", F.col("best.key").alias("leader"))
     )
     shared = materialize(
         spark, postings.join(leaders, "token").select("token", "group", "key", "leader"), run_dir, "shared"
     )
-    in_groups = grouped.join(groups.where("members > 1").select("group", F.col("best.key").alias("leader")), "group")
-    stars = (
-        shared.select(F.col("key").alias("a"), F.col("leader").alias("b"))
-        .unionByName(in_groups.select(F.col("key").alias("a"), F.col("leader").alias("b")))
-        .where("a != b")
-        .distinct()
-    )
-    involved = shared.select("group").unionByName(in_groups.select("group")).distinct()
-    candidates = materialize(
-        spark, grouped.join(involved, "group", "left_semi").drop("prefix", "common"), run_dir, "candidates"
-    )
-    wanted = candidates.select("key", "doc_id")
-    whole = materialize(
-        spark,
-        texts.join(wanted.select("doc_id").distinct(), texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-        .select(sets.whole(F.col("text")).alias("set"))
-        .select("set.*")
-        .join(wanted.select("key"), "key", "left_semi"),
-        run_dir,
-        "tokens",
-    )
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Of (a, b), the pairs that reach the threshold."""
-        about = candidates.select("key", F.struct("size", "parity").alias("about"))
-        near = (
-            pairs.join(about.select(F.col("key").alias("a"), F.col("about").alias("x")), "a")
-            .join(about.select(F.col("key").alias("b"), F.col("about").alias("y")), "b")
-            .where(_may_link("x", "y", threshold))
-            .select("a", "b")
+    in_groups = grouped.join(
+        groups.where("members > 1").select("group", F.col("best.key").alias("leader")), "group"
+    ).select("group", "key", "leader")
+    in_groups = materialize(spark, in_groups, run_dir, "in_groups")
+    stars = shared.select("key", "leader").unionByName(in_groups.select("key", "leader")).where("key != leader").distinct()
+    about = grouped.select("key", F.struct("size", "parity").alias("about"))
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """Of (a, b) that may link, the pairs that reach the threshold; only their texts are read again."""
+        pairs = materialize(spark, pairs, run_dir, f"{name}_pairs")
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        ids = materialize(spark, grouped.join(keys, "key").select("doc_id").distinct(), run_dir, f"{name}_ids")
+        whole = materialize(
+            spark,
+            texts.join(ids, texts["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+            .select(sets.whole(F.col("text")).alias("set"))
+            .select("set.*"),
+            run_dir,
+            f"{name}_sets",
         )
-        both = near.join(whole.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a").join(
+        both = pairs.join(whole.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a").join(
             whole.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b"
         )
         common = F.size(F.array_intersect("x", "y"))
-        return (
+        close = (
             both.withColumn("common", common)
             .where(F.col("common") * threshold[1] >= (F.size("x") + F.size("y") - F.col("common")) * threshold[0])
             .select("a", "b")
         )
+        return materialize(spark, close, run_dir, f"{name}_links")
 
-    edges = materialize(spark, linked(stars), run_dir, "star_links")
-    joined = materialize(spark, connected_components(edges, f"{run_dir}/stars"), run_dir, "star_components")
-    placed = materialize(
-        spark,
-        candidates.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn(
-            "component", F.coalesce("component", "key")
-        ),
-        run_dir,
-        "placed",
+    near = (
+        stars.join(about.withColumnRenamed("about", "x"), "key")
+        .join(about.select(F.col("key").alias("leader"), F.col("about").alias("y")), "leader")
+        .where(_may_link("x", "y", threshold))
+        .select(F.col("key").alias("a"), F.col("leader").alias("b"))
     )
-    rest = materialize(spark, linked(_open_pairs(shared, placed, threshold).distinct()), run_dir, "other_links")
+    edges = linked(near, "star")
+    joined = materialize(spark, connected_components(edges, f"{run_dir}/stars"), run_dir, "star_components")
+    entries = shared.select("token", "group").join(grouped.select("group", "key"), "group").select("token", "key")
+    entries = entries.unionByName(in_groups.select(F.col("group").alias("token"), "key"))
+    rest = linked(_open_pairs(entries, joined, about, threshold), "other")
     if not rest.isEmpty():
         joined = connected_components(edges.unionByName(rest), f"{run_dir}/all")
     named = filled.select("doc_id", "text_hash", "key").join(joined.withColumnRenamed("node", "key"), "key", "left")
@@ -291,23 +289,28 @@ def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int])
     return described.select("doc_id", "text_hash", "key", "size").join(names, "key", "left")
 
 
-def _open_pairs(shared: DataFrame, placed: DataFrame, threshold: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) of sets that share a prefix token or group, may link, and lie in different components."""
-    member = F.struct("key", "size", "parity", "component")
-    entries = shared.select("token", "group").join(placed.select("group", member.alias("set")), "group")
-    within = placed.select(F.col("group").alias("token"), F.col("group"), member.alias("set"))
-    entries = entries.select("token", "set").unionByName(within.select("token", "set"))
+def _open_pairs(entries: DataFrame, joined: DataFrame, about: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) of sets that share an entry's token, may link, and lie in different components."""
+    placed = entries.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "component", F.coalesce("component", "key")
+    )
     # A token whose sets are all in one component has nothing left to compare.
     unsettled = (
-        entries.groupBy("token")
-        .agg(F.min("set.component").alias("low"), F.max("set.component").alias("high"))
+        placed.groupBy("token")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low != high")
         .select("token")
     )
-    entries = entries.join(unsettled, "token")
-    x, y = entries.select("token", F.col("set").alias("x")), entries.select("token", F.col("set").alias("y"))
+    left = placed.join(unsettled, "token").join(about, "key")
+    x = left.select("token", F.struct("key", "component", "about.*").alias("x"))
+    y = left.select("token", F.struct("key", "component", "about.*").alias("y"))
     return (
         x.join(y, "token")
-        .where((F.col("x.key") < F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", threshold))
+        .where(
+            (F.col("x.key") < F.col("y.key"))
+            & (F.col("x.component") != F.col("y.component"))
+            & _may_link("x", "y", threshold)
+        )
         .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
+        .distinct()
     )
