@@ -11,19 +11,22 @@ from pyspark.sql import SparkSession
 from plantsync.session import configure
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from the repository.
+    os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "")])
     session = (
         SparkSession.builder.master("local[8]")
         .appName("plantsync-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="plantsync-tests-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="plantsync-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
     configure(session)
     yield session
 
