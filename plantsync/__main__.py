@@ -6,6 +6,8 @@
     python -m plantsync cycle   --tables /data/erp --as-of 2026-12-31
     python -m plantsync validate --tables /data/erp
 
+With ``--state /data/state``, a run reads the reporting tables as the last run
+recorded there left them, and records its own; without it, those of --tables.
 Outputs go to a new folder under the session's ``spark.checkpoint.dir``;
 the folder and the run's counts are printed as one JSON line.
 """
@@ -18,36 +20,35 @@ import json
 
 from plantsync.plans import jobs
 from plantsync.session import build_session
-from plantsync.sources import Tables, new_run_dir
+from plantsync.sources import new_run_dir
+from plantsync.sources.state import latest_state, state_after, tables_after, write_state
 
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="plantsync", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["sync", "purge", "recipes", "cycle", "validate"])
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet for every table")
+    parser.add_argument("--state", default=None, help="folder of run records; each run goes on from the last one's tables")
     parser.add_argument("--as-of", default=None, help="retention date, yyyy-MM-dd (default: today)")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"plantsync-{args.job}", master=args.master)
     as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
-    tables = Tables(spark, args.tables)
+    number, before = latest_state(spark, args.state) if args.state else (-1, None)
+    tables = tables_after(spark, args.tables, before, args.tables)
     out = new_run_dir(spark, args.job)
-    if args.job == "sync":
-        res = jobs.sync_work_items(spark, tables, out)
-        report = {"location": res.location, "counts": res.counts, "last_id": res.last_id}
-    elif args.job == "purge":
-        res = jobs.purge_completed(spark, tables, out, as_of)
-        report = {"location": res.location, "counts": res.counts}
-    elif args.job == "recipes":
-        res = jobs.sync_recipes(spark, tables, out)
-        report = {"location": res.location, "counts": res.counts}
-    elif args.job == "validate":
-        res = jobs.validate_extracts(spark, tables, out)
-        report = {"location": res.location, "tables": res.tables}
-    else:
-        _, counts, last_id = jobs.run_cycle(spark, tables, out, as_of)
-        report = {"location": out, "counts": counts, "last_id": last_id}
+    run = {
+        "sync": lambda: jobs.sync_work_items(spark, tables, out),
+        "purge": lambda: jobs.purge_completed(spark, tables, out, as_of),
+        "recipes": lambda: jobs.sync_recipes(spark, tables, out),
+        "cycle": lambda: jobs.cycle_job(spark, tables, out, as_of),
+        "validate": lambda: jobs.validate_extracts(spark, tables, out),
+    }
+    res = run[args.job]()
+    report = {"location": res.location, "tables": res.tables, "counts": res.counts, "last_id": res.last_id}
+    if args.state and args.job != "validate":
+        write_state(spark, args.state, number + 1, state_after(before, res))
     print(json.dumps(report, default=str))
     return report
 

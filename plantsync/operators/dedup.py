@@ -88,7 +88,7 @@ def assign_ids(
     order_by: Sequence[str],
     last_id: int,
     id_col: str = "id",
-    rows_per_bucket: int = 2_000_000,
+    rows_per_range: int = 50_000,
     total: int | None = None,
 ) -> DataFrame:
     """Number rows ``last_id + 1, last_id + 2, ...`` in ``order_by`` order, without gaps.
@@ -108,16 +108,13 @@ def assign_ids(
         total = df.count()
     if total == 0:
         return df.withColumn(id_col, F.lit(None).cast("long")).select(id_col, *df.columns)
-    n_buckets = max(1, math.ceil(total / rows_per_bucket))
+    n_ranges = 1 + math.ceil(total / rows_per_range)
     bucketed = df.withColumn("_lead", F.coalesce(F.col(lead).cast("double"), F.lit(-math.inf)))
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted(set(bucketed.approxQuantile("_lead", probs, 0.001)))
-        splits = [-math.inf, *[c for c in cuts if math.isfinite(c)], math.inf]
-        splits = sorted(set(splits))
-        bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket").transform(bucketed)
-    else:
-        bucketed = bucketed.withColumn("_bucket", F.lit(0.0))
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    # The error shrinks with the ranges, so that they stay even however many there are.
+    cuts = bucketed.approxQuantile("_lead", probs, 0.25 / n_ranges)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket").transform(bucketed)
     numbered = bucketed.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # The count table has one row per range (a bounded, small number), so a

@@ -123,14 +123,34 @@ def last_bom_row_per_key(board: DataFrame) -> DataFrame:
     return first_per_key(board.select("product_id", "line_no", "material_id", "material_desc", "material_qty"), RECIPE_KEY, ["line_no"], last=True)
 
 
+def _rounded_quantity() -> Column:
+    return F.round(F.col("material_qty"), 3)
+
+
+def _storable_quantity() -> Column:
+    """True for NULL and for quantities that fit the target's decimal(10,3)."""
+    return F.col("material_qty").isNull() | _rounded_quantity().try_cast("decimal(10,3)").isNotNull()
+
+
 def recipe_source(board: DataFrame) -> DataFrame:
-    """The sync's source rows: last row per key, quantity rounded to the target's scale."""
-    last = last_bom_row_per_key(board)
+    """The sync's source rows: last row per key, quantity rounded to the target's scale.
+
+    A row whose quantity the target can't hold is left out (see ``recipe_rejects``), so a stored
+    row of its key stays as it is.
+    """
+    last = last_bom_row_per_key(board).where(_storable_quantity())
     return last.select(
         "product_id",
         "material_id",
         "material_desc",
-        F.round(F.col("material_qty"), 3).try_cast("decimal(10,3)").alias("material_qty"),
+        _rounded_quantity().cast("decimal(10,3)").alias("material_qty"),
+    )
+
+
+def recipe_rejects(board: DataFrame) -> DataFrame:
+    """The source rows that the target can't hold, with the reason."""
+    return last_bom_row_per_key(board).where(~_storable_quantity()).withColumn(
+        "reason", F.lit("material_qty exceeds decimal(10,3)")
     )
 
 

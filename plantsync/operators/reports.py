@@ -115,16 +115,17 @@ def stage_work_hours(backlog: DataFrame) -> DataFrame:
     """Estimated hours of open work per stage.
 
     A process's run time is hours per thousand units, so a step needs
-    ``pending_qty * run_time / 1000`` hours; steps without a run time count
-    in ``steps`` but add no hours (``untimed_steps`` counts them).
+    ``pending_qty * run_time / 1000`` hours; steps without a run time, or with
+    one of 10^12 or more, count in ``steps`` but add no hours (``untimed_steps`` counts them).
     """
     # Exact decimal arithmetic, rounded once: decimal(19,3) x decimal(18,6) is exact at scale 9,
     # and times 0.001 at scale 12; only the final cast rounds (half up) to 6 decimals.
-    unit_hours = F.col("pending_qty").cast("decimal(19,3)") * F.col("run_time").cast("decimal(18,6)")
+    run_time = F.col("run_time").try_cast("decimal(18,6)")
+    unit_hours = F.col("pending_qty").cast("decimal(19,3)") * run_time
     per_thousand = F.lit(0.001).cast("decimal(4,3)")
     return backlog.groupBy("stage").agg(
         _count().alias("steps"),
-        F.count_if(F.col("run_time").isNull()).alias("untimed_steps"),
+        F.count_if(run_time.isNull()).alias("untimed_steps"),
         (F.sum(unit_hours).cast("decimal(30,9)") * per_thousand).cast("decimal(38,6)").alias("hours"),
     )
 
@@ -168,10 +169,13 @@ def board_demand(pending: DataFrame, last_board_rows: DataFrame) -> DataFrame:
     )
     boards = last_board_rows.select(code_key("product_id").alias("_p"), "product_id", "material_id", "material_qty")
     j = per_product.join(boards, "_p", "inner")
-    # decimal(19,3) x decimal(18,6) is exact at scale 9; round once at the end.
-    exact = F.col("_qty").cast("decimal(19,3)") * F.col("material_qty").cast("decimal(18,6)")
+    # The whole and the fractional part of a board quantity are multiplied apart: both products are
+    # exact for totals of up to 22 digits before the point. Rounded once, at the end.
+    total, qty = F.col("_qty").cast("decimal(25,3)"), F.col("material_qty").cast("decimal(18,6)")
+    whole = F.when(qty < 0, F.ceil(qty)).otherwise(F.floor(qty)).cast("decimal(12,0)")
+    demand = F.sum(total * whole).cast("decimal(38,9)") + F.sum(total * (qty - whole).cast("decimal(6,6)")).cast("decimal(38,9)")
     return j.groupBy("material_id").agg(
-        F.sum(exact).cast("decimal(38,6)").alias("demand"),
+        demand.cast("decimal(38,6)").alias("demand"),
         F.count_distinct("product_id").alias("products"),
         F.sum("_lines").cast("long").alias("pairs"),
     )

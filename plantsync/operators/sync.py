@@ -4,8 +4,9 @@ The load mirrors a row-by-row loader without running one. Candidate rows are
 positioned in load order within their key; the first *storable* row of a key
 that the table does not hold yet is inserted, earlier rows of that key are
 rejected and later ones are duplicates. That is decided per key with one
-aggregation (the smallest storable sort value) and a join back, so a key
-holding very many rows never lands whole in one task.
+aggregation (the smallest storable sort value), reduced before its shuffle, and
+a join back that adaptive execution can split, so a key holding very many rows
+doesn't land whole in one task.
 """
 
 from __future__ import annotations
@@ -61,16 +62,21 @@ def work_item_dispositions(
     copies and must not change between the two reads of it.
     """
     cand = with_row_ids(load_candidates(backlog).withColumn("_skip", skipped_stage(skipped)))
-    stored = stored_work_keys(work_items).withColumn("_stored", F.lit(True))
-    live = cand.join(stored, list(WORK_KEY), "left").withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
     # Position in load order; the row id separates exact copies.
     pos = F.struct(F.col("_sort"), F.col(ROW_ID))
-    first_ok = (
-        live.where(~F.col("_skip") & F.col("storable") & ~F.col("_stored"))
-        .groupBy(*WORK_KEY)
-        .agg(F.min(pos).alias("_w"))
+    whole_key = F.col("order_id").isNotNull() & F.col("stage").isNotNull()
+    loadable = cand.where(~F.col("_skip") & F.col("storable") & whole_key)
+    stored = work_items.select("order_id", F.coalesce(F.col("stage"), F.lit("")).alias("stage"))
+    # One aggregation, reduced before its shuffle, decides every key.
+    per_key = (
+        loadable.select(*WORK_KEY, pos.alias("_pos"), F.lit(False).alias("_held"))
+        .unionByName(stored.withColumns({"_pos": F.lit(None), "_held": F.lit(True)}))
+        .groupBy(F.col("order_id").alias("_order"), F.col("stage").alias("_stage"))
+        .agg(F.min("_pos").alias("_w"), F.max("_held").alias("_stored"))
     )
-    marked = live.join(first_ok, list(WORK_KEY), "left")
+    # A null-safe join shuffles both sides by keys of its own, which lets adaptive execution split a hot one.
+    same_key = cand["order_id"].eqNullSafe(per_key["_order"]) & cand["stage"].eqNullSafe(per_key["_stage"])
+    marked = cand.join(per_key, same_key, "left").withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
     disposition = (
         F.when(F.col("_skip"), F.lit("skipped_stage"))
         .when(F.col("_stored"), F.lit("duplicate"))

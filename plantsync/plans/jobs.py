@@ -11,6 +11,7 @@ whole plan.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from decimal import ROUND_HALF_UP, Decimal
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -30,6 +31,7 @@ from plantsync.operators.recipes import (
     board_bom,
     dedup_board_recipes,
     diff_recipes,
+    recipe_rejects,
     recipe_source,
     recipe_target,
 )
@@ -88,7 +90,8 @@ def sync_work_items(
     work_items = tables["work_items"].select(*WORK_ITEM_COLUMNS)
     work_state = tables["work_state"].select(*WORK_STATE_COLUMNS)
     if last_id is None:
-        last_id = last_stored_id(work_items)
+        # A purge may have removed the items with the largest ids since they were handed out.
+        last_id = max(last_stored_id(work_items), tables.last_id)
 
     backlog = materialize(spark, open_backlog(tables, params), out_dir, "open_backlog")
     res = JobResult(out_dir)
@@ -226,6 +229,13 @@ def sync_recipes(
             out_dir,
             "dedup_board_recipes",
         )
+        rejected = Observation("recipe_rejects")
+        rejects = side.submit(
+            write_snapshot,
+            recipe_rejects(board).observe(rejected, F.count(F.lit(1)).alias("rows")),
+            out_dir,
+            "recipe_rejects",
+        )
         removed = side.submit(
             write_snapshot, flags.where(~F.col("kept")).drop("kept"), out_dir, "removed_recipe_duplicates"
         )
@@ -238,6 +248,8 @@ def sync_recipes(
         res.counts.update({f"recipes_{k}": int(counts[k]) for k in RECIPE_SUMMARY_COLUMNS})
         res.tables["board_recipes"] = table.result()
         removed.result()
+        rejects.result()
+        res.counts["recipes_rejected"] = int(rejected.get["rows"])
     return res
 
 
@@ -314,22 +326,27 @@ def run_cycle(
     return nxt, counts, s.last_id
 
 
+def cycle_job(spark: SparkSession, tables: Tables, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> JobResult:
+    """``run_cycle`` as a job whose result names the path of each reporting table."""
+    _, counts, last_id = run_cycle(spark, tables, out_dir, as_of)
+    paths = {name: table_path(f"{out_dir}/purge", name) for name in ("work_items", "work_state", "work_history")}
+    paths["board_recipes"] = table_path(f"{out_dir}/recipes", "board_recipes")
+    return JobResult(out_dir, paths, counts, last_id)
+
+
 def run_cycles_to_fixpoint(
     spark: SparkSession,
     tables: Tables,
     run_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
-    max_cycles: int = 20,
 ) -> DataFrame:
     """Repeat the cycle on its own outputs until one changes nothing; one row per cycle."""
     rows = []
     last_id = None
-    for cycle in range(1, max_cycles + 1):
+    for cycle in itertools.count(1):
         tables, counts, last_id = run_cycle(spark, tables, f"{run_dir}/cycle={cycle:04d}", as_of, last_id)
         rows.append((cycle, *[counts[k] for k, _ in CYCLE_COUNTS]))
         if not any(counts.values()):
             break
-    else:
-        raise RuntimeError(f"no fixpoint after {max_cycles} cycles")
     schema = "cycle int, " + ", ".join(f"{k} bigint" for k, _ in CYCLE_COUNTS)
     return spark.createDataFrame(rows, schema)

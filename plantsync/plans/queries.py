@@ -18,7 +18,7 @@ from plantsync.operators import checks, conform, recipes, reports, retention, sy
 from plantsync.operators.classify import classify_processes as _classify
 from plantsync.plans import jobs
 from plantsync.session import configure
-from plantsync.sources.sinks import materialize, new_run_dir
+from plantsync.sources.sinks import materialize, new_run_dir, write_snapshot
 from plantsync.sources.tables import Tables, table_path
 from plantsync.streaming.incremental import announce_extract, current_location, incremental_sync
 
@@ -87,7 +87,9 @@ def conform_backlog(spark, location):
 
 
 def backlog_rejects(spark, location):
-    return conform.backlog_rejects(_backlog(_tables(spark, location)))
+    """Write the unstorable backlog rows to a quarantine table and return it."""
+    rejects = conform.backlog_rejects(_backlog(_tables(spark, location)))
+    return materialize(spark, rejects, new_run_dir(spark, "backlog_rejects"), "backlog_rejects")
 
 
 # -- extract and table checks ---------------------------------------------------------
@@ -165,8 +167,12 @@ def work_item_load_summary(spark, location):
 
 
 def seed_work_state(spark, location):
+    """Write the next work_state to a new location; its rows with what the seeding did to each."""
     t = _tables(spark, location)
-    return sync.seed_work_state(t["work_items"], t["work_state"])
+    run = new_run_dir(spark, "seed_work_state")
+    seeded = materialize(spark, sync.seed_work_state(t["work_items"], t["work_state"]), run, "seed_work_state")
+    write_snapshot(seeded.drop("action"), run, "work_state")
+    return seeded
 
 
 def seed_state_summary(spark, location):
@@ -213,11 +219,11 @@ def _stream_sync(spark, location, job_name, apply, reporting, replays: int = 2):
 
 
 def _apply_work_item_sync(spark, tables, out_dir):
-    jobs.sync_work_items(spark, tables, out_dir)
+    return jobs.sync_work_items(spark, tables, out_dir)
 
 
 def _apply_recipe_sync(spark, tables, out_dir):
-    jobs.sync_recipes(spark, tables, out_dir)
+    return jobs.sync_recipes(spark, tables, out_dir)
 
 
 def stream_work_item_sync(spark, location):
@@ -236,8 +242,22 @@ def stream_recipe_sync(spark, location):
 
 
 def purge_completed(spark, location):
+    """Run the purge on work items and their state; one row per row that it removed from either."""
+    no_history = spark.createDataFrame([], schemas.WORK_HISTORY)
+    run = new_run_dir(spark, "purge_completed")
+    jobs.purge_completed(spark, _tables(spark, location), run, AS_OF, work_history=no_history)
+    return spark.read.parquet(table_path(run, "purge_completed"))
+
+
+def work_history_purge(spark, location):
+    """Run the purge with the work history; the history rows that went with their work items."""
     t = _tables(spark, location)
-    return retention.purge_completed(t["work_items"], t["work_state"], AS_OF)
+    run = new_run_dir(spark, "work_history_purge")
+    jobs.purge_completed(spark, t, run, AS_OF)
+    gone = spark.read.parquet(table_path(run, "purge_ids"))
+    return t["work_history"].select("history_id", "work_item_id").join(
+        gone.select(F.col("id").alias("work_item_id")), "work_item_id", "left_semi"
+    ).select("history_id", "work_item_id")
 
 
 def expired_work_items(spark, location):
@@ -324,7 +344,12 @@ def recipe_change_summary(spark, location):
 
 
 def dedup_board_recipes(spark, location):
-    return recipes.dedup_board_recipes(_tables(spark, location)["board_recipes"])
+    """Write the kept rows as the next recipe table; every stored row with whether it was kept."""
+    run = new_run_dir(spark, "dedup_board_recipes")
+    flags = recipes.dedup_board_recipes(_tables(spark, location)["board_recipes"])
+    flags = materialize(spark, flags, run, "dedup_board_recipes")
+    write_snapshot(flags.where("kept").drop("kept"), run, "board_recipes")
+    return flags
 
 
 def recipes_only_in_target(spark, location):

@@ -21,9 +21,13 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Scan one table with its declared schema."""
+    """Scan one table with its declared schema; a declared column that the table lacks is an error."""
     schema = schema or schemas.ALL_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(location, name))
+    path = table_path(location, name)
+    missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -83,11 +87,19 @@ class Tables(Mapping[str, DataFrame]):
 
     ``overrides`` replaces single tables, e.g. the next ``work_items`` of a
     run that has not been written yet. Reporting tables that do not exist
-    read as empty typed frames.
+    read as empty typed frames. ``last_id`` is the largest work-item id that
+    earlier runs handed out, as far as known.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None, overrides: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None,
+        overrides: Mapping[str, DataFrame] | None = None,
+        last_id: int = 0,
+    ):
         self.spark = spark
+        self.last_id = last_id
         self.location = location
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
@@ -110,4 +122,4 @@ class Tables(Mapping[str, DataFrame]):
     def with_tables(self, **replacements: DataFrame) -> "Tables":
         merged = dict(self._cache)
         merged.update(replacements)
-        return Tables(self.spark, self.location, merged)
+        return Tables(self.spark, self.location, merged, self.last_id)

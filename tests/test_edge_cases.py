@@ -121,7 +121,7 @@ def test_assign_ids_matches_a_global_row_number(spark):
     df = spark.range(0, 5000).select(
         ((F.col("id") * 7919) % 1000).alias("k"), (F.col("id") % 13).cast("string").alias("s"), F.col("id").alias("u")
     )
-    got = dedup.assign_ids(df, ["k", "s", "u"], 100, rows_per_bucket=400)
+    got = dedup.assign_ids(df, ["k", "s", "u"], 100, rows_per_range=400)
     want = df.withColumn("id", F.row_number().over(Window.orderBy("k", "s", "u")) + 100)
     assert sorted(got.select("id", "u").collect()) == sorted(want.select("id", "u").collect())
 
