@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
