@@ -62,14 +62,15 @@ def _count_cells(n: int):
             for part in slices(batch.column(0)):
                 grams = np.concatenate([np.zeros(0, np.uint64), *_shingles(part, n)])
                 cells += np.bincount((grams >> np.uint64(_CLASS_BITS)) & np.uint64(SKETCH_CELLS - 1), minlength=SKETCH_CELLS)
-        blocks = [b.astype("<i4").tobytes() for b in np.split(cells, _BLOCKS)]
+        # A task's count stops at 255: that is far above the average, and only the order depends on it.
+        blocks = [b.tobytes() for b in np.split(np.minimum(cells, 255).astype(np.uint8), _BLOCKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(blocks)], ["block", "counts"])
 
     return count
 
 
 def _add_blocks(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_py(), "<i4").astype(np.int64) for x in rows.column("counts"))
+    total = sum(np.frombuffer(x.as_py(), np.uint8).astype(np.int64) for x in rows.column("counts"))
     total = np.minimum(total, np.iinfo(np.int32).max).astype("<i4")
     return pa.table({"block": rows.column("block")[:1], "counts": pa.array([total.tobytes()])})
 
@@ -77,7 +78,7 @@ def _add_blocks(rows: pa.Table) -> pa.Table:
 def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     """For each cell of n-gram hashes, how frequent they are: 0, or more from twice the average on.
 
-    Every task counts its own n-grams in an array of ``SKETCH_CELLS``; the arrays are added in blocks.
+    Every task counts its own n-grams in an array of ``SKETCH_CELLS`` bytes; the arrays are added in blocks.
     """
     counted = texts.select("text").mapInArrow(_count_cells(n), "block int, counts binary")
     added = counted.groupBy("block").applyInArrow(_add_blocks, "block int, counts binary").collect()
