@@ -217,8 +217,7 @@ def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int])
     )
     filled = described.where("size > 0")
     # One row per distinct set, then the groups of equal size and prefix.
-    copies = filled.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    distinct = filled.join(copies, ["key", "doc_id"], "left_semi").dropDuplicates(["key"])
+    distinct = filled.drop("text_hash").dropDuplicates(["key"])
     grouped = materialize(
         spark, distinct.withColumn("group", F.xxhash64("size", "prefix")), run_dir, "sets"
     )
@@ -226,22 +225,37 @@ def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int])
         F.max(F.struct("common", "key")).alias("best"), F.count("*").alias("members")
     )
     heads = groups.join(grouped.select("key", "size", "prefix", "common"), F.col("best.key") == F.col("key"))
+    # One number keeps the postings small: how common the prefix is, the set's size, and whether its group has more sets.
+    rank = F.shiftleft(F.col("common").cast("long"), 33) + F.col("size") * F.lit(2).cast("long") + (F.col("members") > 1).cast("long")
     # One shuffle serves both the leaders and their join with the postings.
-    postings = heads.select("group", "key", "common", F.explode("prefix").alias("token")).repartition("token")
+    postings = heads.select("key", rank.alias("rank"), F.explode("prefix").alias("token")).repartition("token")
     leaders = (
         postings.groupBy("token")
-        .agg(F.max(F.struct("common", "key")).alias("best"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("rank", "key")).alias("best"),
+            F.count("*").alias("n"),
+            F.max(F.col("rank").bitwiseAND(F.lit(1).cast("long"))).alias("more"),
+        )
         .where("n > 1")
-        .select("token", F.col("best.key").alias("leader"))
+        # Two single sets have nothing left to compare once one was compared with the other.
+        .select("token", F.col("best.key").alias("leader"), F.col("best.rank").alias("top"), F.expr("n > 2 or more = 1").alias("open"))
     )
+    size, top_size = (F.shiftright(c, 1).bitwiseAND(F.lit((1 << 32) - 1)) for c in ("rank", "top"))
+    near_size = F.least(size, top_size) * threshold[1] >= F.greatest(size, top_size) * threshold[0]
     shared = materialize(
-        spark, postings.join(leaders, "token").select("token", "group", "key", "leader"), run_dir, "shared"
+        spark,
+        postings.join(leaders, "token")
+        .select("token", "key", "leader", "open", ((F.col("key") != F.col("leader")) & near_size).alias("compare"))
+        .where("open or compare"),
+        run_dir,
+        "shared",
     )
     in_groups = grouped.join(
         groups.where("members > 1").select("group", F.col("best.key").alias("leader")), "group"
     ).select("group", "key", "leader")
     in_groups = materialize(spark, in_groups, run_dir, "in_groups")
-    stars = shared.select("key", "leader").unionByName(in_groups.select("key", "leader")).where("key != leader").distinct()
+    followers = in_groups.where("key != leader")
+    stars = shared.where("compare").select("key", "leader").unionByName(followers.select("key", "leader")).distinct()
     about = grouped.select("key", F.struct("size", "parity").alias("about"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
@@ -276,8 +290,16 @@ def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int])
     )
     edges = linked(near, "star")
     joined = materialize(spark, connected_components(edges, f"{run_dir}/stars"), run_dir, "star_components")
-    entries = shared.select("token", "group").join(grouped.select("group", "key"), "group").select("token", "key")
-    entries = entries.unionByName(in_groups.select(F.col("group").alias("token"), "key"))
+    # Every set under each token; all but the further sets of a group were compared with the token's leader.
+    unsettled = shared.where("open").select("token", "key", "leader")
+    further = unsettled.withColumnRenamed("key", "head").join(
+        followers.select(F.col("leader").alias("head"), "key"), "head"
+    )
+    entries = (
+        unsettled.unionByName(in_groups.select(F.col("group").alias("token"), "key", "leader"))
+        .withColumn("compared", F.lit(True))
+        .unionByName(further.select("token", "key", "leader", F.lit(False).alias("compared")))
+    )
     rest = linked(_open_pairs(entries, joined, about, threshold), "other")
     if not rest.isEmpty():
         joined = connected_components(edges.unionByName(rest), f"{run_dir}/all")
@@ -291,18 +313,27 @@ def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int])
 
 
 def _open_pairs(entries: DataFrame, joined: DataFrame, about: DataFrame, threshold: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) of sets that share an entry's token, may link, and lie in different components."""
+    """Pairs (a, b) of sets that share an entry's token, may link, and lie in different components.
+
+    ``entries`` are (token, key, leader, compared): compared says that the pair of key and leader is settled.
+    """
     placed = entries.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
-    # A token whose sets are all in one component has nothing left to compare.
+    # Nothing is left to compare where all sets but the leader are in one component, and
+    # those not yet compared with the leader are in its component too.
+    other = F.when(F.col("key") != F.col("leader"), F.col("component"))
+    new = F.when(~F.col("compared"), F.col("component"))
     unsettled = (
         placed.groupBy("token")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
+        .agg(
+            F.min(other).alias("low"), F.max(other).alias("high"), F.min(new).alias("new_low"), F.max(new).alias("new_high"),
+            F.max(F.when(F.col("key") == F.col("leader"), F.col("component"))).alias("own"),
+        )
+        .where("low != high or new_low != own or new_high != own")
         .select("token")
     )
-    left = placed.join(unsettled, "token").join(about, "key")
+    left = placed.select("token", "key", "component").join(unsettled, "token").join(about, "key")
     x = left.select("token", F.struct("key", "component", "about.*").alias("x"))
     y = left.select("token", F.struct("key", "component", "about.*").alias("y"))
     return (
