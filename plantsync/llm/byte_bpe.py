@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from plantsync.llm.text import slices
+from plantsync.llm.text import bound_batches, slices
 from plantsync.sources import materialize
 
 #: How a text is split before byte pairs are merged.
@@ -61,6 +61,7 @@ class ByteBPE:
     """
 
     def __init__(self, spark, ranks_path: str):
+        bound_batches(spark)
         with open(ranks_path, "rb") as file:
             ranks = spark.sparkContext.broadcast(file.read())
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from plantsync.llm.components import connected_components
-from plantsync.llm.text import find_words, hash_ngrams, hash_words, lower_ascii, mix, slices, utf8
+from plantsync.llm.text import bound_batches, find_words, hash_ngrams, hash_words, lower_ascii, mix, slices, utf8
 from plantsync.sources import materialize
 
 N_WORDS = 5
@@ -205,6 +205,7 @@ def keep_one_of_each(
 def _classes(docs: DataFrame, run_dir: str, n: int, threshold: tuple[int, int]) -> DataFrame:
     """For each row: doc_id, text_hash, size of its set, and the component's smallest doc_id and first document."""
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select("doc_id", "text")
     sets = _Sets(spark, frequency_classes(texts, n), n, threshold)
     described = materialize(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from plantsync.llm.text import word_count
+from plantsync.llm.text import bound_batches, word_count
 from plantsync.sources import materialize
 
 MIN_WORDS = 50
@@ -106,6 +106,7 @@ def repeated_passages(docs: DataFrame, run_dir: str, min_words: int = MIN_WORDS)
     the text; rows that repeat both are one document. Blanks around a line don't count.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = materialize(
         spark,

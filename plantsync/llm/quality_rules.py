@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from plantsync.llm.text import find_words, hash_ngrams, hash_words, slices, utf8
+from plantsync.llm.text import bound_batches, find_words, hash_ngrams, hash_words, slices, utf8
 from plantsync.sources import materialize
 
 REPEAT_WINDOW = 8
@@ -218,6 +218,7 @@ def learn_from_documents(
 
     ``docs`` has doc_id, text and lang; ``labels`` has doc_id and quality, 1 for good documents.
     """
+    bound_batches(docs.sparkSession)
     stats = materialize(
         docs.sparkSession,
         docs.select("doc_id", "lang", text_statistics(F.col("text")).alias("stats")),

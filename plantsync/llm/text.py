@@ -9,6 +9,7 @@ so that a batch of long texts does not multiply in memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -16,10 +17,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -40,6 +42,18 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python in batches of about ``BATCH_BYTES``.
+
+    By default a batch holds up to 64 MB of texts, which both the executor and the Python
+    worker keep in several copies. A smaller limit that the session already has stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    size, unit = re.fullmatch(r"(\d+)([kmg]?)b?", spark.conf.get(name).lower()).groups()
+    if int(size) << {"": 0, "k": 10, "m": 20, "g": 30}[unit] > BATCH_BYTES:
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a Spark expression; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

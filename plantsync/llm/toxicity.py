@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from plantsync.llm.text import Words, find_words, hash_ngrams, hash_words, lower_ascii, slices, utf8
+from plantsync.llm.text import Words, bound_batches, find_words, hash_ngrams, hash_words, lower_ascii, slices, utf8
 
 #: Words that one chain covers; longer texts are a row of chains.
 CHAIN = 64
@@ -197,6 +197,7 @@ def score_toxicity(
     text when the labels hold one class only.
     """
     model = train(*labelled_sample(docs, labels, per_class, most_chars))
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def tag(texts: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantsync.llm import quality_rules, toxicity, url_filter
+from plantsync.llm.text import BATCH_BYTES, bound_batches
 from plantsync.sources import new_run_dir
 
 TEXTS = [None, "", " \n ", "a b\n\na b\n \n \nc", "x " * 30, "é#\n|", "a\vb\n\na\vb", "one two " * 9 + "three", "w" * 200_000]
@@ -93,3 +94,15 @@ def test_toxic_words_are_learned_and_located(spark):
     assert all((found[i]["score"] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert found[900]["score"] == found[901]["score"] == 0 and found[903]["score"] < 0.5
     assert [tuple(s) for s in found[902]["spans"]] == [(2, 13)]
+
+
+def test_batches_sent_to_python_are_bounded_by_bytes(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    try:
+        for own, want in (("64m", BATCH_BYTES), (1000, 1000)):
+            spark.conf.set(name, own)
+            bound_batches(spark)
+            assert int(spark.conf.get(name).rstrip("b")) == want
+    finally:
+        spark.conf.set(name, before)
