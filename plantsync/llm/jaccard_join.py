@@ -57,11 +57,12 @@ def _shingles(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 def _count_cells(n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(SKETCH_CELLS, np.int64)
+        cells = np.zeros(SKETCH_CELLS, np.uint32)
         for batch in batches:
             for part in slices(batch.column(0)):
                 grams = np.concatenate([np.zeros(0, np.uint64), *_shingles(part, n)])
-                cells += np.bincount((grams >> np.uint64(_CLASS_BITS)) & np.uint64(SKETCH_CELLS - 1), minlength=SKETCH_CELLS)
+                places = (grams >> np.uint64(_CLASS_BITS)) & np.uint64(SKETCH_CELLS - 1)
+                np.add.at(cells, places.astype(np.intp), np.uint32(1))
         # A task's count stops at 255: that is far above the average, and only the order depends on it.
         blocks = [b.tobytes() for b in np.split(np.minimum(cells, 255).astype(np.uint8), _BLOCKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(blocks)], ["block", "counts"])

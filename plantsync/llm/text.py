@@ -20,8 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BATCH_BYTES = 4 << 20
+#: Words are hashed in spans of this size, so that the tables of powers stay small.
+SPAN_BYTES = 1 << 16
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -71,6 +73,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # workers stay alive between tasks
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +123,7 @@ def hash_words(words: Words) -> np.ndarray:
     first = 0
     while first < len(out):
         base = words.starts[first]
-        last = max(first + 1, int(np.searchsorted(words.ends, base + SLICE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(words.ends, base + SPAN_BYTES, "right")))
         span = words.data[base : words.ends[last - 1]]
         size = 1 << int(len(span)).bit_length()
         sums = np.zeros(len(span) + 1, np.uint64)
