@@ -1,25 +1,27 @@
 """Passages of lines that stand in an earlier document too, found by aligning pairs of documents.
 
-Lines are hashed, and each shared line leads from the documents that repeat it to
-the one where it first appeared: one pair for each repetition, however frequent
-the line. Only runs of shared lines that are long enough to be a passage make a
-pair, so headers and other short lines that thousands of documents share make
-none. Each pair is aligned by patience diff (lines unique in both documents
-first, then the gaps between them), and aligned blocks of at least
-``min_words`` words are deleted from the later document.
+Documents that overlap are found through line hashes that are rare: a short line
+is hashed together with the lines after it, up to ``min_words`` words, so that
+headers and other lines that thousands of documents share lead nowhere. Each
+shared hash leads from the documents that repeat it to the one where it first
+appeared: one pair for each repetition, however frequent it is. Each pair is
+aligned by patience diff (lines unique in both documents first, then the gaps
+between them), and aligned blocks of at least ``min_words`` words are deleted
+from the later document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from plantsync.llm.text import bound_batches, word_count
+from plantsync.llm.text import bound_batches, hash_runs, word_count
 from plantsync.sources import materialize
 
 MIN_WORDS = 50
@@ -42,8 +44,21 @@ def _ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def align(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Pairs of equal lines in a patience alignment of two lists of line hashes."""
+def _numbered(lines: list[int | None], start: int) -> dict[tuple[int | None, int], int]:
+    """The place of each line by its hash and how often the hash came before."""
+    seen: dict[int | None, int] = defaultdict(int)
+    places = {}
+    for i, h in enumerate(lines, start):
+        places[h, seen[h]] = i
+        seen[h] += 1
+    return places
+
+
+def align(later: list[int | None], earlier: list[int]) -> list[tuple[int, int]]:
+    """Pairs of equal lines in a patience alignment of two lists of line hashes.
+
+    Where a gap has no line that is unique on both sides, the first of its equal lines go together, then the second.
+    """
     out = []
     open_gaps = [(0, len(later), 0, len(earlier))]
     while open_gaps:
@@ -59,6 +74,9 @@ def align(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
         counts, others = Counter(later[a:b]), Counter(earlier[c:d])
         place = {h: j for j, h in enumerate(earlier[c:d], c) if others[h] == 1}
         anchors = _ascending([(i, place[h]) for i, h in enumerate(later[a:b], a) if counts[h] == 1 and h in place])
+        if not anchors:
+            places = _numbered(earlier[c:d], c)
+            anchors = _ascending([(i, places[k]) for k, i in _numbered(later[a:b], a).items() if k in places])
         if anchors:
             out += anchors
             edges = [(a - 1, c - 1), *anchors, (b, d)]
@@ -69,16 +87,43 @@ def align(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
 def common_blocks(
     later: list[int], words: list[int], earlier: list[int], min_words: int
 ) -> list[tuple[int, int]]:
-    """First and last lines of the aligned blocks of ``later`` that hold at least ``min_words`` words."""
-    blocks: list[list[int]] = []
-    last = (-2, -2)
-    for i, j in align(later, earlier):
-        if (i - 1, j - 1) == last:
-            blocks[-1][1] = i
-        else:
-            blocks.append([i, i])
-        last = i, j
-    return [(a, b) for a, b in blocks if sum(words[a : b + 1]) >= min_words]
+    """First and last lines of the blocks of ``later`` that align with ``earlier`` and hold at least ``min_words`` words.
+
+    What is left is aligned again, since passages may stand in another order, or more than once.
+    """
+    left: list[int | None] = list(later)
+    found: list[tuple[int, int]] = []
+    while True:
+        blocks: list[list[int]] = []
+        last = (-2, -2)
+        for i, j in align(left, earlier):
+            if (i - 1, j - 1) == last:
+                blocks[-1][1] = i
+            else:
+                blocks.append([i, i])
+            last = i, j
+        new = [(a, b) for a, b in blocks if sum(words[a : b + 1]) >= min_words]
+        if not new:
+            return sorted(found)
+        found += new
+        for a, b in new:
+            left[a : b + 1] = [None] * (b + 1 - a)
+
+
+def _run_hashes(min_words: int):
+    def runs(hashes: pa.Array, words: pa.Array) -> pa.Array:
+        """For each line with words, the hash of the shortest run from it on that holds ``min_words`` words."""
+        found = []
+        for h, w in zip(hashes, words):
+            counts = np.asarray(w.values, np.int64)
+            before = np.concatenate([[0], np.cumsum(counts)])
+            ends = np.searchsorted(before, before[:-1] + min_words)
+            starts = np.flatnonzero((counts > 0) & (ends < len(before)))
+            lines = np.asarray(h.values, np.int64).view(np.uint64)
+            found.append(np.unique(hash_runs(lines, starts, ends[starts])).view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return F.arrow_udf(runs, ArrayType(LongType()))
 
 
 def _aligner(min_words: int):
@@ -108,40 +153,28 @@ def repeated_passages(docs: DataFrame, run_dir: str, min_words: int = MIN_WORDS)
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    lines = materialize(
+    line = lambda x: F.struct(F.xxhash64(F.btrim(x)).alias("hash"), word_count(x).cast("int").alias("words"))
+    whole = materialize(
         spark,
-        texts.select(F.struct("doc_id", "text_hash").alias("doc"), F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-        .select("doc", "at", F.xxhash64(F.btrim("line")).alias("hash"), word_count(F.col("line")).cast("int").alias("words")),
+        texts.select(F.struct("doc_id", "text_hash").alias("doc"), F.transform(_lines(F.col("text")), line).alias("lines"))
+        .select("doc", F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words"))
+        .withColumn("runs", _run_hashes(min_words)("hashes", "words")),
         run_dir,
-        "lines",
-    ).distinct()
+        "documents",
+    )
+    runs = whole.select("doc", F.explode("runs").alias("run"))
     firsts = materialize(
         spark,
-        lines.groupBy("hash").agg(F.min("doc").alias("source"), F.max("doc").alias("newest")).where("source != newest"),
+        runs.groupBy("run").agg(F.min("doc").alias("source"), F.max("doc").alias("newest")).where("source != newest"),
         run_dir,
-        "shared_lines",
+        "shared_runs",
     ).drop("newest")
-    repeated = lines.join(firsts, "hash").where("doc != source")
-    in_order = Window.partitionBy("doc").orderBy("at")
-    runs = repeated.withColumn("run", F.col("at") - F.row_number().over(in_order))
     pairs = materialize(
-        spark,
-        runs.withColumn("run_words", F.sum("words").over(Window.partitionBy("doc", "run")))
-        .where(F.col("run_words") >= min_words)
-        .select("doc", "source")
-        .distinct(),
-        run_dir,
-        "pairs",
+        spark, runs.join(firsts, "run").where("doc != source").select("doc", "source").distinct(), run_dir, "pairs"
     )
     involved = pairs.select(F.explode(F.array("doc", "source")).alias("doc")).distinct()
     whole = materialize(
-        spark,
-        lines.join(involved, "doc", "left_semi")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "hash", "words"))).alias("lines"))
-        .select("doc", F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words")),
-        run_dir,
-        "documents",
+        spark, whole.drop("runs").join(involved, "doc", "left_semi").dropDuplicates(["doc"]), run_dir, "involved"
     )
     aligned = (
         pairs.join(whole, "doc")

@@ -163,7 +163,8 @@ def fit_cutoffs(
     tuned = (
         rows.where("tuning and good")
         .groupBy("stratum")
-        .agg(*(F.percentile_approx(name, shares, 10_000).alias(name) for name in RATIOS))
+        # Ratios of four decimals have few values, so exact percentiles stay small and reruns agree.
+        .agg(*(F.percentile(F.ceil(F.col(name) * 10_000) / 10_000, shares).alias(name) for name in RATIOS))
         .collect()
     )
     if not tuned:

@@ -134,6 +134,14 @@ def hash_words(words: Words) -> np.ndarray:
     return mix(out)
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``hashes`` from each start up to its end, the same wherever a run stands."""
+    size = 1 << len(hashes).bit_length()
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, size)[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts])
+
+
 def hash_ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words inside one text, and the position of each one's first word."""
     if len(hashes) < n:

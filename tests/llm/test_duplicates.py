@@ -62,6 +62,18 @@ def test_repeated_passages_leave_the_later_document(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0), new_run_dir(spark, "t")).count() == 0
 
 
+def test_passages_of_common_lines_moved_or_repeated(spark):
+    short = [passage(s, 20) for s in range(60, 63)]  # each line first stands in a document of its own
+    p, q = passage(70), passage(71)
+    rows = [
+        *((i, line) for i, line in enumerate(short)), (3, "\n".join(["a", *short])), (4, "\n".join([*short, "b"])),
+        (5, f"{p}\nc\n{q}"), (6, f"{q}\nd\n{p}\ne\n{p}"),
+    ]
+    out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "t"))
+    got = {r["doc_id"]: r["text"] for r in out.collect()}
+    assert got == dict(rows) | {4: "b", 6: "d\ne"}
+
+
 def test_alignment_follows_unique_lines():
     assert line_dedup.align([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
     assert line_dedup.align([], [1]) == [] and line_dedup.align([5, 5], [5, 5, 5]) == [(0, 0), (1, 1)]
