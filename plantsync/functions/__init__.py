@@ -5,12 +5,10 @@ code generation; none is a Python UDF.
 """
 
 from plantsync.functions.dates import iso_date, months_before, parse_iso_date, due_date_problem
-from plantsync.functions.numbers import narrow, narrow_int, null_default, percent, to_number
+from plantsync.functions.numbers import narrow, null_default, percent
 from plantsync.functions.text import (
     blank_to_null,
-    code_equals,
     code_key,
-    composite_key,
     contains_text,
     keyword_filter,
     trim_text,
@@ -19,20 +17,16 @@ from plantsync.functions.text import (
 
 __all__ = [
     "blank_to_null",
-    "code_equals",
     "code_key",
-    "composite_key",
     "contains_text",
     "due_date_problem",
     "iso_date",
     "keyword_filter",
     "months_before",
     "narrow",
-    "narrow_int",
     "null_default",
     "parse_iso_date",
     "percent",
-    "to_number",
     "trim_text",
     "upper_text",
 ]

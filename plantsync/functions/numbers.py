@@ -19,14 +19,6 @@ def null_default(c: Column | str, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
-def to_number(c: Column | str, default: float | None = 0.0) -> Column:
-    """Parse to double; NULL, NaN and unparsable text become ``default``."""
-    d = _col(c).try_cast("double")
-    if default is None:
-        return d
-    return F.coalesce(F.nanvl(d, F.lit(default)), F.lit(default))
-
-
 def narrow(c: Column | str, type_name: str) -> Column:
     """Narrow to a storage type; NULL when the value does not fit.
 
@@ -35,10 +27,6 @@ def narrow(c: Column | str, type_name: str) -> Column:
     return _col(c).try_cast(type_name)
 
 
-def narrow_int(c: Column | str) -> Column:
-    return narrow(c, "int")
-
-
 def overflows(c: Column | str, type_name: str) -> Column:
     """True when a non-NULL value does not fit ``type_name``."""
     x = _col(c)

@@ -41,7 +41,7 @@ def code_key(c: Column | str) -> Column:
 
 def contains_text(c: Column | str, keyword: str) -> Column:
     """Case-insensitive ``LIKE '%keyword%'``; NULL text gives NULL."""
-    return F.upper(_col(c)).contains(keyword.upper())
+    return upper_text(c).contains(keyword.upper())
 
 
 def keyword_filter(c: Column | str, include: Iterable[str], exclude: Iterable[str]) -> Column:
@@ -49,20 +49,9 @@ def keyword_filter(c: Column | str, include: Iterable[str], exclude: Iterable[st
 
     Case is ignored; accents and spacing count as written. NULL text is false.
     """
-    u = F.upper(_col(c))
     cond = _col(c).isNotNull()
     for k in include:
-        cond = cond & u.contains(k.upper())
+        cond = cond & contains_text(c, k)
     for k in exclude:
-        cond = cond & ~u.contains(k.upper())
+        cond = cond & ~contains_text(c, k)
     return cond
-
-
-def code_equals(a: Column | str, b: Column | str) -> Column:
-    """Code equality as the ERP sees it: trailing spaces do not count."""
-    return code_key(a) == code_key(b)
-
-
-def composite_key(cols: Iterable[Column | str], sep: str = "-") -> Column:
-    """A readable label joining key parts, for reports; joins use the columns themselves."""
-    return F.concat_ws(sep, *[_col(c).cast("string") for c in cols])

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantsync.functions.numbers import null_default
 from plantsync.functions.text import code_key
 from plantsync.operators.classify import DEFAULT_STAGE, STAGE_RULES, classify_keywords
 
@@ -80,7 +81,7 @@ def filter_doc_types(billing_docs: DataFrame, doc_types: Sequence[str] = ("F", "
 
 def pending_quantity(ordered: str = "qty", billed: str = "billed_qty"):
     """Ordered minus billed quantity, no billing counting as 0."""
-    return F.col(ordered) - F.coalesce(F.col(billed), F.lit(0))
+    return F.col(ordered) - null_default(billed, 0)
 
 
 def filter_pending(df: DataFrame, col: str = "pending_qty") -> DataFrame:

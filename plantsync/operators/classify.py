@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantsync.functions.text import contains_text
+
 # Ordered (keyword, stage) rules applied to the upper-cased process
 # description; the first keyword found wins. The packing rule maps to the
 # catch-all stage on purpose and shadows the two rules after it.
@@ -31,10 +33,9 @@ def classify_keywords(c: Column | str, rules: Sequence[tuple[str, str]] = STAGE_
     NULL or unmatched text gets ``default``. The rules compile to one chained
     CASE WHEN, evaluated JVM-side.
     """
-    text = F.upper(F.col(c) if isinstance(c, str) else c)
     expr = None
     for keyword, label in rules:
-        cond = text.contains(keyword.upper())
+        cond = contains_text(c, keyword)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     if expr is None:
         return F.lit(default)

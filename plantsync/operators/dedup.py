@@ -74,15 +74,6 @@ def flag_first_per_key(
     return joined.select(*df.columns, packed.eqNullSafe(F.col("_best")).alias(flag))
 
 
-def dedup_table(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, removed rows): one stored row survives per key."""
-    flagged = flag_first_per_key(df, keys, order_by, "_kept")
-    return (
-        flagged.where(F.col("_kept")).drop("_kept"),
-        flagged.where(~F.col("_kept")).drop("_kept"),
-    )
-
-
 def assign_ids(
     df: DataFrame,
     order_by: Sequence[str],

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantsync.functions.text import trim_text
+from plantsync.functions.numbers import null_default
+from plantsync.functions.text import trim_text, upper_text
 from plantsync.operators.conform import WORK_ITEM_SPEC, conform_rows
 from plantsync.operators.dedup import ROW_ID, assign_ids, first_per_key, with_row_ids
 from plantsync.schemas import WORK_ITEMS, WORK_STATE
@@ -90,7 +91,7 @@ def work_item_dispositions(
 
 def skipped_stage(stages: Sequence[str] = SKIPPED_STAGES) -> Column:
     """True for rows whose trimmed, upper-cased stage is one of ``stages`` (NULL as '')."""
-    s = F.upper(trim_text(F.coalesce(F.col("stage"), F.lit(""))))
+    s = upper_text(trim_text(null_default("stage", "")))
     return s.isin([x.upper() for x in stages])
 
 
@@ -125,25 +126,6 @@ def inserted_work_items(
     return numbered.select(*WORK_ITEM_COLUMNS, *(["_sort"] if keep_sort else []))
 
 
-def insert_if_absent(
-    backlog: DataFrame,
-    work_items: DataFrame,
-    last_id: int | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(next work_items, inserted rows, dispositions).
-
-    Stored rows are kept unchanged, stored duplicates included; they are
-    never refreshed. ``backlog`` should be a stored table (see
-    ``work_item_dispositions``); the backlog sync job writes it first.
-    """
-    if last_id is None:
-        last_id = last_stored_id(work_items)
-    disp = work_item_dispositions(backlog, work_items)
-    inserted = inserted_work_items(disp, last_id)
-    nxt = work_items.select(*WORK_ITEM_COLUMNS).unionByName(inserted)
-    return nxt, inserted, disp
-
-
 def seed_work_state(work_items: DataFrame, work_state: DataFrame, with_change: bool = False) -> DataFrame:
     """The next work_state with an ``action`` column.
 
