@@ -73,7 +73,7 @@ def encode_documents(spark: SparkSession, location: str, tokenizer_dir: str | No
 
 
 def remove_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every document without the passages that an earlier one has, with the deleted lines and their sources."""
+    """Every document without the passages that an earlier one has, with the places of what was deleted and its sources."""
     docs = _read(spark, location, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_passages(docs, new_run_dir(spark, "lines"))
 

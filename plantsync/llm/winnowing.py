@@ -47,7 +47,8 @@ def _gram_hashes(points: np.ndarray, gram: int) -> np.ndarray:
         size *= 2
 
 
-def _window_minima(keys: np.ndarray, window: int) -> np.ndarray:
+def window_minima(keys: np.ndarray, window: int) -> np.ndarray:
+    """The least of each ``window`` consecutive keys."""
     size = 1
     while size * 2 <= window:
         keys = np.minimum(keys[:-size], keys[size:])
@@ -78,7 +79,7 @@ def winnow(texts: pa.Array, gram: int = GRAM, window: int = WINDOW) -> tuple[np.
     # A smaller low half for a later position: on equal hashes the rightmost wins.
     keys[at] = (hashes[at] << np.uint64(32)) | (np.uint64(0xFFFFFFFF) - at.astype(np.uint64))
     windows = np.where(grams > 0, np.maximum(grams - window + 1, 1), 0)
-    chosen = _window_minima(keys, window)[spans(windows)]
+    chosen = window_minima(keys, window)[spans(windows)]
     text = np.repeat(np.arange(len(sizes)), windows)
     new = np.ones(len(chosen), bool)
     new[1:] = chosen[1:] != chosen[:-1]

@@ -74,6 +74,17 @@ def test_passages_of_common_lines_moved_or_repeated(spark):
     assert got == dict(rows) | {4: "b", 6: "d\ne"}
 
 
+def test_passages_inside_longer_lines(spark):
+    p = passage(80, 50)
+    rows = [(1, f"one {p} two\nthree"), (2, f"four five {p}\nsix"), (3, f"é {p.replace(' ', chr(10), 9)} seven"), (4, p[6:])]
+    out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "t"))
+    got = {r["doc_id"]: (r["text"], [tuple(x) for x in r["removed"]], r["sources"]) for r in out.collect()}
+    assert got == {
+        1: (rows[0][1], [], []), 2: ("four five\nsix", [(10, 10 + len(p))], [1]), 3: ("é seven", [(2, 2 + len(p))], [1]),
+        4: (p[6:], [], []),
+    }
+
+
 def test_alignment_follows_unique_lines():
     assert line_dedup.align([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
     assert line_dedup.align([], [1]) == [] and line_dedup.align([5, 5], [5, 5, 5]) == [(0, 0), (1, 1)]
