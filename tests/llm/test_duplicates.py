@@ -85,6 +85,13 @@ def test_passages_inside_longer_lines(spark):
     }
 
 
+def test_end_of_a_passage_that_only_a_later_source_has(spark):
+    a, b, c = passage(90, 30), passage(91, 25), passage(92, 20)
+    rows = [(1, f"{a}\n{b}"), (2, f"{a}\n{b}\n{c}"), (3, f"{a}\n{b}\n{c}")]
+    out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "t"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: rows[0][1], 2: c, 3: ""}
+
+
 def test_alignment_follows_unique_lines():
     assert line_dedup.align([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
     assert line_dedup.align([], [1]) == [] and line_dedup.align([5, 5], [5, 5, 5]) == [(0, 0), (1, 1)]
