@@ -106,6 +106,12 @@ def _inside(runs: np.ndarray, min_words: int) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
+def _common_head(a: np.ndarray, b: np.ndarray) -> int:
+    size = min(len(a), len(b))
+    differing = np.flatnonzero(a[:size] != b[:size])
+    return int(differing[0]) if len(differing) else size
+
+
 def common_blocks(later: np.ndarray, earlier: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """Start and end of the blocks of words in ``later`` that stand in ``earlier`` too, in runs of ``min_words`` or more.
 
@@ -118,8 +124,13 @@ def common_blocks(later: np.ndarray, earlier: np.ndarray, min_words: int) -> lis
     here = np.flatnonzero(_inside(shared, min_words))
     there = np.flatnonzero(_inside(np.isin(others, own), min_words))
     found = np.zeros(len(later), bool)
-    pairs = np.array(align(later[here].tolist(), earlier[there].tolist())).reshape(-1, 2)
-    i, j = here[pairs[:, 0]], there[pairs[:, 1]]
+    x, y = later[here], earlier[there]
+    head = _common_head(x, y)
+    tail = _common_head(x[head:][::-1], y[head:][::-1])
+    x_end, y_end = len(x) - tail, len(y) - tail
+    middle = np.array(align(x[head:x_end].tolist(), y[head:y_end].tolist()), int).reshape(-1, 2) + head
+    i = np.concatenate([here[:head], here[middle[:, 0]], here[x_end:]])
+    j = np.concatenate([there[:head], there[middle[:, 1]], there[y_end:]])
     cuts = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
     for block in np.split(i, cuts):
         if len(block) >= min_words:

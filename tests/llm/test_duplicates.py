@@ -92,6 +92,13 @@ def test_end_of_a_passage_that_only_a_later_source_has(spark):
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: rows[0][1], 2: c, 3: ""}
 
 
+def test_short_common_lines_on_the_other_side_of_a_passage(spark):
+    p = passage(93)
+    rows = [(1, f"header\nfooter\n{p}"), (2, f"{p}\nheader\nfooter")]
+    out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "t"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: rows[0][1], 2: "header\nfooter"}
+
+
 def test_alignment_follows_unique_lines():
     assert line_dedup.align([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
     assert line_dedup.align([], [1]) == [] and line_dedup.align([5, 5], [5, 5, 5]) == [(0, 0), (1, 1)]
