@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantsync.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality_rules, sharding, toxicity, url_filter
+from plantsync.llm import (
+    byte_bpe,
+    divergence,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
 from plantsync.sources import materialize, new_run_dir, table_path
 
 
@@ -97,3 +108,18 @@ def score_documents(spark: SparkSession, location: str) -> DataFrame:
         (F.col("tagged.score") >= 0.5).cast("int").alias("predicted"),
         "tagged.spans",
     )
+
+
+def audit_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Which sources of a language differ most in their terms, and the terms that mark each source."""
+    return divergence.audit_sources(_read(spark, location, "documents"), new_run_dir(spark, "divergence"))
+
+
+def remove_repeated_words(spark: SparkSession, location: str) -> DataFrame:
+    """Words of every document, those that go because an earlier one has them in a row, and a digest of the rest."""
+    docs = _read(spark, location, "documents").select("doc_id", "text")
+    rest = substring_dedup.remove_repeated_words(docs, new_run_dir(spark, "substrings"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return rest.select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256")
+    )

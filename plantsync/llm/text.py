@@ -103,6 +103,36 @@ def find_words(data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray |
     return Words(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
 
 
+def word_strings(data: np.ndarray, inside: np.ndarray, words: Words) -> pa.DictionaryArray:
+    """The words as text, each distinct one once; ``inside`` marks the bytes that belong to words."""
+    ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int64)
+    strings = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data[inside]))
+    return strings.dictionary_encode()
+
+
+def sum_counts(tables: Iterator[pa.Table], keys: list[str], limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Add up the columns after ``keys`` over all tables of a task; at most about ``limit`` sums are held at once."""
+
+    def merge() -> pa.Table:
+        names = held[0].column_names
+        sums = [(c, "sum") for c in names[len(keys) :]]
+        merged = pa.concat_tables(held).group_by(keys).aggregate(sums)
+        return merged.select([*keys, *(f"{c}_sum" for c, _ in sums)]).rename_columns(names)
+
+    held, rows = [], 0
+    for table in tables:
+        held.append(table)
+        rows += table.num_rows
+        if rows > limit:
+            held = [merge()]
+            rows = held[0].num_rows
+            if rows > limit // 2:
+                yield from held[0].to_batches()
+                held, rows = [], 0
+    if held:
+        yield from merge().to_batches()
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
