@@ -89,6 +89,13 @@ def filter_pending(df: DataFrame, col: str = "pending_qty") -> DataFrame:
     return df.where(F.col(col) > 0)
 
 
+def billed_per_document(billing_lines: DataFrame) -> DataFrame:
+    """Billed quantity per (document number, product): collapses a document with very many lines before any join."""
+    return billing_lines.groupBy("doc_id", code_key("product_id").alias("product_id")).agg(
+        F.sum("billed_qty").alias("billed_qty")
+    )
+
+
 def billed_totals(billing_docs: DataFrame, billing_lines: DataFrame, doc_types: Sequence[str] = ("F", "N")) -> DataFrame:
     """Billed quantity per (order, product), credit notes with their stored sign.
 
@@ -98,9 +105,7 @@ def billed_totals(billing_docs: DataFrame, billing_lines: DataFrame, doc_types:
     trailing spaces.
     """
     docs = filter_doc_types(billing_docs, doc_types).select("doc_id", "order_id")
-    per_doc = billing_lines.groupBy("doc_id", code_key("product_id").alias("product_id")).agg(
-        F.sum("billed_qty").alias("billed_qty")
-    )
+    per_doc = billed_per_document(billing_lines)
     # Summing the per-document sums widens the type; the total has the width
     # of one sum over the lines, decimal(28,3).
     return (
@@ -110,6 +115,19 @@ def billed_totals(billing_docs: DataFrame, billing_lines: DataFrame, doc_types:
     )
 
 
+def attach_billed(lines: DataFrame, billed: DataFrame) -> DataFrame:
+    """Lines with the quantity billed for their order and product, NULL if there is none.
+
+    The null-safe comparison doesn't match the partitioning of the totals, so both sides are shuffled for
+    this join. That lets adaptive execution split an order and product with very many lines.
+    """
+    b = billed.where("order_id is not null and product_id is not null").select(
+        F.col("order_id").alias("_b_order_id"), F.col("product_id").alias("_b_product_id"), "billed_qty"
+    )
+    same = F.col("order_id").eqNullSafe(F.col("_b_order_id")) & code_key("product_id").eqNullSafe(F.col("_b_product_id"))
+    return lines.join(b, same, "left").drop("_b_order_id", "_b_product_id")
+
+
 def pending_order_lines(
     order_lines: DataFrame,
     open_orders: DataFrame,
@@ -123,17 +141,7 @@ def pending_order_lines(
     drops the line.
     """
     headers = open_orders.select("order_id", *header_cols)
-    b = billed.select(
-        F.col("order_id").alias("_b_order_id"),
-        F.col("product_id").alias("_b_product_id"),
-        F.col("billed_qty"),
-    )
-    lines = order_lines.join(headers, "order_id", "inner")
-    joined = lines.join(
-        b,
-        (lines["order_id"] == b["_b_order_id"]) & (code_key(lines["product_id"]) == b["_b_product_id"]),
-        "left",
-    ).drop("_b_order_id", "_b_product_id")
+    joined = attach_billed(order_lines.join(headers, "order_id", "inner"), billed)
     return filter_pending(
         joined.withColumn("ordered_qty", F.col("qty")).withColumn("pending_qty", pending_quantity("qty", "billed_qty"))
     )

@@ -169,3 +169,66 @@ def seed_work_state(work_items: DataFrame, work_state: DataFrame, with_change: b
         "action",
         *extra,
     )
+
+
+def recovered_progress(work_items: DataFrame, work_state: DataFrame, work_history: DataFrame) -> DataFrame:
+    """The progress rows that the seeding would reset, with the quantities that can be recovered for them.
+
+    A missing produced quantity is the last one that the item's history knows, by time and then entry number, or 0.
+    A missing target is the item's ordered quantity. ``source`` tells where the produced quantity comes from.
+    """
+    broken = work_state.where("produced_qty is null or target_qty is null").select("id", "produced_qty", "target_qty")
+    # The latest entry is found by an aggregate that is reduced before its shuffle: some items have very many entries.
+    latest = F.max(F.struct("changed_at", "history_id", F.col("produced_qty").alias("known_qty")))
+    known = work_history.where("work_item_id is not null and produced_qty is not null").groupBy(
+        F.col("work_item_id").alias("id")
+    ).agg(latest.alias("latest"))
+    joined = broken.join(work_items.select("id", "ordered_qty"), "id").join(known, "id", "left")
+    source = F.when(F.col("produced_qty").isNotNull(), "stored").when(F.col("latest").isNotNull(), "history").otherwise("none")
+    return joined.select(
+        "id",
+        F.coalesce("produced_qty", "latest.known_qty", F.lit(0)).cast("int").alias("produced_qty"),
+        F.coalesce("target_qty", "ordered_qty").cast("int").alias("target_qty"),
+        source.alias("source"),
+    )
+
+
+def outdated_work_items(work_items: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Stored work items that differ from the row that a first load would insert for their key today.
+
+    Pass a stored backlog, as for ``work_item_dispositions``.
+    """
+    compared = ("product_id", "ordered_qty", "pending_qty", "due_date")
+    loaded = work_item_dispositions(backlog, work_items.limit(0)).where("disposition = 'inserted'")
+    current = loaded.select(
+        F.col("order_id").alias("_order"), F.col("stage").alias("_stage"), *(F.col(c).alias(f"current_{c}") for c in compared)
+    )
+    same_key = (F.col("order_id") == F.col("_order")) & (F.coalesce("stage", F.lit("")) == F.col("_stage"))
+    same = F.lit(True)
+    for c in compared:
+        same = same & F.col(c).eqNullSafe(F.col(f"current_{c}"))
+    return work_items.join(current, same_key).where(~same).select(
+        "id", "order_id", "stage", *compared, *(f"current_{c}" for c in compared)
+    )
+
+
+# The same results as DuckDB statements; the one for outdated items needs the rows of a first load as ``first_load``.
+RECOVER_LOST_PROGRESS_SQL = """
+WITH latest AS (
+  SELECT work_item_id AS id, produced_qty FROM work_history WHERE work_item_id IS NOT NULL AND produced_qty IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY work_item_id ORDER BY changed_at DESC, history_id DESC) = 1
+)
+SELECT s.id, coalesce(s.produced_qty, h.produced_qty, 0) AS produced_qty, coalesce(s.target_qty, i.ordered_qty) AS target_qty,
+       CASE WHEN s.produced_qty IS NOT NULL THEN 'stored' WHEN h.id IS NOT NULL THEN 'history' ELSE 'none' END AS source
+FROM work_state s JOIN work_items i USING (id) LEFT JOIN latest h USING (id)
+WHERE s.produced_qty IS NULL OR s.target_qty IS NULL
+"""
+
+OUTDATED_WORK_ITEMS_SQL = """
+SELECT w.id, w.order_id, w.stage, w.product_id, w.ordered_qty, w.pending_qty, w.due_date,
+       c.product_id AS current_product_id, c.ordered_qty AS current_ordered_qty, c.pending_qty AS current_pending_qty,
+       c.due_date AS current_due_date
+FROM work_items w JOIN first_load c ON c.order_id = w.order_id AND c.stage = coalesce(w.stage, '')
+WHERE (w.product_id, w.ordered_qty, w.pending_qty, w.due_date)
+      IS DISTINCT FROM (c.product_id, c.ordered_qty, c.pending_qty, c.due_date)
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from plantsync import schemas
 from plantsync.schemas import ERP_KEYS
 from plantsync.operators.backlog import DEFAULT_PARAMS, BacklogParams, open_backlog
+from plantsync.operators.changes import table_changes
 from plantsync.operators.checks import enforce, quarantine_null_keys, target_constraint_violations
 from plantsync.operators.checks import validate_extracts as validate_extract_tables
 from plantsync.operators.conform import backlog_rejects
@@ -42,6 +43,7 @@ from plantsync.operators.sync import (
     WORK_STATE_COLUMNS,
     inserted_work_items,
     last_stored_id,
+    recovered_progress,
     seed_work_state,
     work_item_dispositions,
 )
@@ -140,6 +142,22 @@ def sync_work_items(
     return res
 
 
+def recover_lost_progress(spark: SparkSession, tables: Tables, out_dir: str) -> JobResult:
+    """Progress recovery: write the next ``work_state`` with quantities from the history, and the rows recovered.
+
+    Run it before a sync, whose seeding would set the same rows to 0. All other rows and columns stay.
+    """
+    state = tables["work_state"].select(*WORK_STATE_COLUMNS)
+    found = materialize(
+        spark, recovered_progress(tables["work_items"], state, tables["work_history"]), out_dir, "recovered_progress"
+    )
+    better = found.select("id", F.struct("produced_qty", "target_qty").alias("_better"))
+    quantities = {c: F.coalesce(f"_better.{c}", c) for c in ("produced_qty", "target_qty")}
+    nxt = state.join(better, "id", "left").withColumns(quantities).select(*WORK_STATE_COLUMNS)
+    paths = {"recovered_progress": table_path(out_dir, "recovered_progress"), "work_state": write_snapshot(nxt, out_dir, "work_state")}
+    return JobResult(out_dir, paths)
+
+
 def purge_completed(
     spark: SparkSession,
     tables: Tables,
@@ -334,6 +352,35 @@ def cycle_job(spark: SparkSession, tables: Tables, out_dir: str, as_of: dt.date
     return JobResult(out_dir, paths, counts, last_id)
 
 
+#: Key columns of each reporting table, as the change feed shows them.
+FEED_KEYS = {
+    "work_items": ("id",),
+    "work_state": ("id",),
+    "board_recipes": ("product_id", "material_id"),
+    "work_history": ("history_id",),
+}
+
+
+def cycle_change_feed(spark: SparkSession, tables: Tables, run_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> JobResult:
+    """Run a cycle and write what it changed: ``<table>_changes`` with the new rows, and ``change_feed`` with all keys.
+
+    A copy of a table follows by dropping the rows of all changed keys and adding those of inserts and updates.
+    """
+    after, counts, last_id = run_cycle(spark, tables, run_dir, as_of)
+    res = JobResult(run_dir, counts=counts, last_id=last_id)
+    feed = None
+    for name, keys in FEED_KEYS.items():
+        changes = table_changes(tables[name], after[name], keys)
+        changes = materialize(spark, changes, run_dir, f"{name}_changes")
+        res.tables[f"{name}_changes"] = table_path(run_dir, f"{name}_changes")
+        shown = [F.col(keys[0]).alias("id")] if len(keys) == 1 else [F.col(k) for k in keys]
+        rows = changes.select(F.lit(name).alias("table_name"), *shown, "change")
+        feed = rows if feed is None else feed.unionByName(rows, allowMissingColumns=True)
+    feed = feed.select("table_name", "id", "product_id", "material_id", "change")
+    res.tables["change_feed"] = write_snapshot(feed, run_dir, "change_feed")
+    return res
+
+
 def run_cycles_to_fixpoint(
     spark: SparkSession,
     tables: Tables,

@@ -7,6 +7,7 @@ statement next to the DataFrame query and compare the row multisets.
 from __future__ import annotations
 
 from plantsync.operators import backlog as bl
+from plantsync.operators import billing, codes, queue, sync
 from plantsync.operators import recipes as rc
 from plantsync.operators import retention as rt
 
@@ -544,6 +545,12 @@ FROM ({bl.OPEN_BACKLOG_SQL}) GROUP BY stage
 
 ORACLE_SQL.update(
     {
+        "allot_billing_to_lines": billing.ALLOT_BILLING_TO_LINES_SQL,
+        "line_lead_times": billing.LINE_LEAD_TIMES_SQL,
+        "production_queue": queue.PRODUCTION_QUEUE_SQL,
+        "suggest_code_corrections": codes.SUGGEST_CODE_CORRECTIONS_SQL,
+        "recover_lost_progress": sync.RECOVER_LOST_PROGRESS_SQL,
+        "outdated_work_items": f"WITH first_load AS ({SYNC_WORK_ITEMS_FIRST_RUN_SQL}) {sync.OUTDATED_WORK_ITEMS_SQL}",
         "stage_work_hours": STAGE_WORK_HOURS_SQL,
         "replay_recipe_sync": REPLAY_RECIPE_SYNC_SQL,
         "run_cycle": RUN_CYCLE_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantsync import schemas
 from plantsync.operators import backlog as bl
-from plantsync.operators import checks, conform, recipes, reports, retention, sync
+from plantsync.operators import billing, checks, codes, conform, queue, recipes, reports, retention, sync
 from plantsync.operators.classify import classify_processes as _classify
 from plantsync.plans import jobs
 from plantsync.session import configure
@@ -450,6 +450,12 @@ def run_cycle(spark, location):
     return spark.createDataFrame([tuple(counts[k] for k, _ in jobs.CYCLE_COUNTS)], schema)
 
 
+def cycle_change_feed(spark, location):
+    """Run a cycle; the keys of all rows that it changed in any reporting table."""
+    run = new_run_dir(spark, "cycle_change_feed")
+    return spark.read.parquet(jobs.cycle_change_feed(spark, _tables(spark, location), run, AS_OF).tables["change_feed"])
+
+
 def run_cycles_to_fixpoint(spark, location):
     t = _tables(spark, location)
     return jobs.run_cycles_to_fixpoint(spark, t, new_run_dir(spark, "run_cycles_to_fixpoint"), AS_OF)
@@ -466,3 +472,43 @@ def work_item_progress(spark, location):
 def overdue_work_items(spark, location):
     t = _tables(spark, location)
     return reports.overdue_work_items(t["work_items"], t["work_state"], AS_OF)
+
+
+def production_queue(spark, location):
+    t = _tables(spark, location)
+    return queue.production_queue(t["work_items"], t["work_state"], new_run_dir(spark, "production_queue"))
+
+
+def outdated_work_items(spark, location):
+    t = _tables(spark, location)
+    return sync.outdated_work_items(t["work_items"], _stored_backlog(spark, t, "outdated_work_items"))
+
+
+# -- billing of single lines ---------------------------------------------------------------
+
+
+def allot_billing_to_lines(spark, location):
+    t = _tables(spark, location)
+    billed = bl.billed_totals(t["billing_docs"], t["billing_lines"])
+    return billing.allot_billing_to_lines(t["order_lines"], billed, new_run_dir(spark, "allot_billing_to_lines"))
+
+
+def line_lead_times(spark, location):
+    t = _tables(spark, location)
+    return billing.line_lead_times(
+        t["order_lines"], t["sales_orders"], t["billing_docs"], t["billing_lines"], new_run_dir(spark, "line_lead_times")
+    )
+
+
+# -- repairs ---------------------------------------------------------------------------------
+
+
+def suggest_code_corrections(spark, location):
+    t = _tables(spark, location)
+    return codes.suggest_code_corrections(t["bom_lines"], t["item_master"])
+
+
+def recover_lost_progress(spark, location):
+    """Write the next work_state with the recovered quantities; the rows that were recovered."""
+    run = new_run_dir(spark, "recover_lost_progress")
+    return spark.read.parquet(jobs.recover_lost_progress(spark, _tables(spark, location), run).tables["recovered_progress"])

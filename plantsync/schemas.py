@@ -120,7 +120,11 @@ WORK_STATE = _schema(
 WORK_HISTORY = _schema(
     ("history_id", LongType()),
     ("work_item_id", LongType()),
-    ("ts", TimestampNTZType()),
+    ("changed_at", TimestampNTZType()),
+    ("state", StringType()),
+    ("produced_qty", IntegerType()),
+    ("notes", StringType()),
+    ("user_name", StringType()),
 )
 
 BOARD_RECIPES = _schema(

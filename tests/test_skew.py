@@ -18,6 +18,8 @@ from tests.helpers import duckdb_rows, multiset
 HOT_QUERIES = [
     "billed_totals",
     "open_backlog",
+    "allot_billing_to_lines",
+    "line_lead_times",
     "work_item_dispositions",
     "assign_work_item_ids",
     "first_row_per_work_key",
