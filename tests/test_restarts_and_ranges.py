@@ -74,13 +74,31 @@ def test_state_records_survive_a_stop_while_one_is_written(spark):
     folder = new_run_dir(spark, "state")
     assert latest_state(spark, folder) == (-1, None)
     for number in range(6):
-        if number == 3:  # a stopped attempt left its record's folder without a record
-            spark.createDataFrame([], "value string").write.text(f"{folder}/batches/{number:012d}/_committed")
+        if number == 3:  # a stopped attempt left the folder without its record
+            spark.createDataFrame([], "number long, state string").write.mode("append").json(f"{folder}/runs")
             assert read_state(spark, folder, number) is None
         write_state(spark, folder, number, RunState(f"run{number}", {}, number))
         assert latest_state(spark, folder) == (number, RunState(f"run{number}", {}, number))
 
 
+def test_runs_go_on_when_all_older_ones_have_expired(spark, small_dir):
+    folder, tables = new_run_dir(spark, "state"), Tables(spark, small_dir)
+    items, recipes_before = tables["work_items"].limit(5), tables["board_recipes"].limit(3)
+    old = new_run_dir(spark, "old")
+    items.write.parquet(f"{old}/items")
+    recipes_before.write.parquet(f"{old}/recipes")
+    # Only the record of run 7 is left; it names a table that a much earlier run wrote.
+    paths = {"work_items": f"{old}/items", "board_recipes": f"{old}/recipes"}
+    write_state(spark, folder, 7, RunState("run7", paths, 10**6))
+    number, state = latest_state(spark, folder)
+    assert number == 7 and read_state(spark, folder, 6) is None
+    after = tables_after(spark, small_dir, state, small_dir)
+    assert after.last_id == 10**6 and after["work_items"].count() == 5 and after["board_recipes"].count() == 3
+    result = jobs.sync_work_items(spark, after, new_run_dir(spark, "next"))
+    new = spark.read.parquet(result.tables["work_items"]).join(items, "id", "left_anti")
+    assert new.agg(F.min("id")).first()[0] == 10**6 + 1
+
+
 def test_purged_ids_are_not_used_again(spark, small_dir):
     folder = new_run_dir(spark, "state")
     first = jobs.sync_work_items(spark, tables_after(spark, small_dir, None, small_dir), new_run_dir(spark, "one"))

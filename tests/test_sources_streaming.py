@@ -82,7 +82,7 @@ def test_purge_cascades_to_history(spark):
     state = spark.createDataFrame([(1, "LISTO"), (2, "EN PROCESO")], "id long, state string")
     state = state.select(*[F.col(f.name) if f.name in state.columns else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in schemas.WORK_STATE.fields])
-    history = spark.createDataFrame([(10, 1, None), (11, 2, None), (12, 7, None)], schemas.WORK_HISTORY)
+    history = spark.createDataFrame([(i, item, *[None] * 5) for i, item in ((10, 1), (11, 2), (12, 7))], schemas.WORK_HISTORY)
     t = Tables(spark, None, {"work_items": items, "work_state": state})
     res = jobs.purge_completed(spark, t, new_run_dir(spark, "purge_history"), "2026-12-31", work_history=history)
     kept = spark.read.parquet(res.tables["work_history"])
