@@ -11,8 +11,9 @@ document that has that run. No run that an earlier document has is missed, and a
 frequent one makes one pair for each repetition.
 
 Each pair is aligned by patience diff (words unique in both documents first, then
-the gaps between them). Passages that moved or repeat don't fit into one alignment
-and are matched run by run. What was matched is deleted from the later document.
+the gaps between them). Passages that moved or repeat don't fit into one alignment;
+each of them is aligned again, with the place where the earlier document has it.
+Only blocks that an alignment found are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from plantsync.llm.winnowing import window_minima
 from plantsync.sources import materialize
 
 MIN_WORDS = 50
+#: End of a block that takes in all words of a text.
+TO_THE_END = 2**31 - 1
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -63,34 +66,41 @@ def _numbered(words: list[int], start: int) -> dict[tuple[int, int], int]:
     return places
 
 
-def align(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Pairs of equal words in a patience alignment of two lists of word hashes.
+def _common_head(a: np.ndarray, b: np.ndarray) -> int:
+    size = min(len(a), len(b))
+    differing = np.flatnonzero(a[:size] != b[:size])
+    return int(differing[0]) if len(differing) else size
+
+
+def align(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Places (later, earlier) of equal words in a patience alignment of two arrays of word hashes.
 
     Where a gap has no word that is unique on both sides, the first of its equal words go together, then the second.
     """
+    later, earlier = np.asarray(later), np.asarray(earlier)
     out = []
     open_gaps = [(0, len(later), 0, len(earlier))]
     while open_gaps:
         a, b, c, d = open_gaps.pop()
-        while a < b and c < d and later[a] == earlier[c]:
-            out.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and later[b - 1] == earlier[d - 1]:
-            b, d = b - 1, d - 1
-            out.append((b, d))
+        head = _common_head(later[a:b], earlier[c:d])
+        tail = _common_head(later[a + head : b][::-1], earlier[c + head : d][::-1])
+        out += [np.arange(head)[:, None] + (a, c), np.arange(-tail, 0)[:, None] + (b, d)]
+        a, b, c, d = a + head, b - tail, c + head, d - tail
         if a == b or c == d:
             continue
-        counts, others = Counter(later[a:b]), Counter(earlier[c:d])
-        place = {h: j for j, h in enumerate(earlier[c:d], c) if others[h] == 1}
-        anchors = _ascending([(i, place[h]) for i, h in enumerate(later[a:b], a) if counts[h] == 1 and h in place])
+        x, y = later[a:b].tolist(), earlier[c:d].tolist()
+        counts, others = Counter(x), Counter(y)
+        place = {h: j for j, h in enumerate(y, c) if others[h] == 1}
+        anchors = _ascending([(i, place[h]) for i, h in enumerate(x, a) if counts[h] == 1 and h in place])
         if not anchors:
-            places = _numbered(earlier[c:d], c)
-            anchors = _ascending([(i, places[k]) for k, i in _numbered(later[a:b], a).items() if k in places])
+            places = _numbered(y, c)
+            anchors = _ascending([(i, places[k]) for k, i in _numbered(x, a).items() if k in places])
         if anchors:
-            out += anchors
+            out.append(np.array(anchors))
             edges = [(a - 1, c - 1), *anchors, (b, d)]
-            open_gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:])]
-    return sorted(out)
+            open_gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if i + 1 < k and j + 1 < m]
+    pairs = np.concatenate(out)
+    return pairs[np.argsort(pairs[:, 0])]
 
 
 def _runs(hashes: np.ndarray, min_words: int) -> np.ndarray:
@@ -106,38 +116,42 @@ def _inside(runs: np.ndarray, min_words: int) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
-def _common_head(a: np.ndarray, b: np.ndarray) -> int:
-    size = min(len(a), len(b))
-    differing = np.flatnonzero(a[:size] != b[:size])
-    return int(differing[0]) if len(differing) else size
-
-
 def common_blocks(later: np.ndarray, earlier: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Start and end of the blocks of words in ``later`` that stand in ``earlier`` too, in runs of ``min_words`` or more.
+    """Start and end of the blocks of ``min_words`` words or more in ``later`` that alignments with ``earlier`` found.
 
-    Only words of such runs are aligned, so that frequent words elsewhere don't displace a passage.
+    Only words of runs that both have are aligned, so that frequent words elsewhere don't displace a passage.
     """
     own, others = _runs(later, min_words), _runs(earlier, min_words)
     shared = np.isin(own, others)
     if not shared.any():
         return []
+    found = np.zeros(len(later), bool)
+
+    def accept(i: np.ndarray, j: np.ndarray) -> None:
+        cuts = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
+        for first, end in zip([0, *cuts], [*cuts, len(i)]):
+            if end - first >= min_words:
+                found[i[first] : i[end - 1] + 1] = True
+
     here = np.flatnonzero(_inside(shared, min_words))
     there = np.flatnonzero(_inside(np.isin(others, own), min_words))
-    found = np.zeros(len(later), bool)
-    x, y = later[here], earlier[there]
-    head = _common_head(x, y)
-    tail = _common_head(x[head:][::-1], y[head:][::-1])
-    x_end, y_end = len(x) - tail, len(y) - tail
-    middle = np.array(align(x[head:x_end].tolist(), y[head:y_end].tolist()), int).reshape(-1, 2) + head
-    i = np.concatenate([here[:head], here[middle[:, 0]], here[x_end:]])
-    j = np.concatenate([there[:head], there[middle[:, 1]], there[y_end:]])
-    cuts = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
-    for block in np.split(i, cuts):
-        if len(block) >= min_words:
-            found[block] = True
-    # Passages in another order, or there more than once.
+    pairs = np.asarray(align(later[here], earlier[there]), int).reshape(-1, 2)
+    accept(here[pairs[:, 0]], there[pairs[:, 1]])
+
+    # Passages in another order, or there more than once: runs with a word that no block holds yet.
     missing = np.concatenate([[0], np.cumsum(~found)])
-    found |= _inside(shared & (missing[min_words:] > missing[:-min_words]), min_words)
+    left = np.flatnonzero(shared & (missing[min_words:] > missing[:-min_words]))
+    if len(left):
+        order = np.argsort(others, kind="stable")
+        places = order[np.searchsorted(others[order], own[left])]
+        at = 0
+        while at < len(left):
+            i, j = left[at], places[at]
+            # The run and what follows it in both, as far as that is equal.
+            size = _common_head(later[i:], earlier[j:])
+            pairs = np.asarray(align(later[i : i + size], earlier[j : j + size]), int).reshape(-1, 2)
+            accept(pairs[:, 0] + i, pairs[:, 1] + j)
+            at = int(np.searchsorted(left, i + size - min_words, "right"))
     edges = np.flatnonzero(np.diff(found, prepend=False, append=False)).tolist()
     return list(zip(edges[::2], edges[1::2]))
 
@@ -207,9 +221,12 @@ _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 def _aligner(min_words: int):
     def blocks(later: pa.Array, earlier: pa.Array) -> pa.Array:
+        # A source that several documents of a batch share is hashed once.
+        sources = earlier.dictionary_encode()
+        hashed = list(_each(sources.dictionary))
         found = [
-            [{"start": a, "end": b} for a, b in common_blocks(x, y, min_words)]
-            for x, y in zip(_each(later), _each(earlier))
+            [{"start": a, "end": b} for a, b in common_blocks(x, hashed[source], min_words)]
+            for x, source in zip(_each(later), sources.indices.to_pylist())
         ]
         return pa.array(found, _ARROW_SPANS)
 
@@ -230,6 +247,7 @@ def cut(text: str, blocks: list[tuple[int, int]]) -> tuple[str, list[tuple[int,
             merged.append([a, b])
     kept, at, removed = [], 0, []
     for a, b in merged:
+        b = min(b, len(words))
         start, end = words[a][0], words[b - 1][1]
         left = words[a - 1][1] if a else 0
         right = words[b][0] if b < len(words) else len(text)
@@ -269,7 +287,7 @@ def _pairs(rows: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
 def repeated_passages(docs: DataFrame, run_dir: str, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_hash, blocks, sources): words of each document that an earlier one has, where there are any.
 
-    ``blocks`` are (start, end) in words from 0, and may overlap; ``sources`` are the doc_ids that they
+    ``blocks`` are (start, end) in words from 0, and may overlap or end at ``TO_THE_END``; ``sources`` are the doc_ids that they
     were aligned with. Documents are ordered by doc_id, null first, then by a hash of
     the text; rows that repeat both are one document.
     """
@@ -279,9 +297,14 @@ def repeated_passages(docs: DataFrame, run_dir: str, min_words: int = MIN_WORDS)
     texts = docs.where("text is not null").select(
         F.xxhash64("doc_id", "text").alias("key"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text"
     )
-    anchors = texts.select("key", stretches("text").alias("found")).select(
-        "key", F.explode(F.array_distinct("found.anchor")).alias("anchor")
+    marks = materialize(
+        spark, texts.select("key", "doc", F.array_distinct(stretches("text")["anchor"]).alias("anchors")), run_dir, "anchors"
     )
+    # Of equal texts only the first document goes on; the others are repeated from start to end.
+    firsts = marks.groupBy(F.col("doc.text_hash").alias("hash")).agg(F.min("doc").alias("source"))
+    marks = marks.join(firsts, F.col("doc.text_hash").eqNullSafe(F.col("hash")))
+    copies = marks.where("doc != source and size(anchors) > 0").select("doc", "source").distinct()
+    anchors = marks.where("doc = source").select("key", F.explode("anchors").alias("anchor"))
     shared = materialize(
         spark, anchors.groupBy("anchor").count().where("count > 1").select("anchor"), run_dir, "shared_anchors"
     )
@@ -316,6 +339,7 @@ def repeated_passages(docs: DataFrame, run_dir: str, min_words: int = MIN_WORDS)
         .join(texts.select(F.col("doc").alias("source"), F.col("text").alias("earlier")), "source")
         .select("doc", "source", _aligner(min_words)("text", "earlier").alias("blocks"))
         .where("size(blocks) > 0")
+        .unionByName(copies.withColumn("blocks", F.array(F.struct(F.lit(0).alias("start"), F.lit(TO_THE_END).alias("end")))))
     )
     return aligned.groupBy("doc").agg(
         F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"),

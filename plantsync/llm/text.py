@@ -133,7 +133,7 @@ def sum_counts(tables: Iterator[pa.Table], keys: list[str], limit: int = 1_000_0
         yield from merge().to_batches()
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=48)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1

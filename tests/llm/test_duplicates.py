@@ -100,8 +100,42 @@ def test_short_common_lines_on_the_other_side_of_a_passage(spark):
 
 
 def test_alignment_follows_unique_lines():
-    assert line_dedup.align([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
-    assert line_dedup.align([], [1]) == [] and line_dedup.align([5, 5], [5, 5, 5]) == [(0, 0), (1, 1)]
+    assert line_dedup.align([1, 2, 3, 4], [9, 2, 3, 8, 4]).tolist() == [[1, 1], [2, 2], [3, 4]]
+    assert line_dedup.align([], [1]).tolist() == [] and line_dedup.align([5, 5], [5, 5, 5]).tolist() == [[0, 0], [1, 1]]
+
+
+def test_blocks_equal_a_search_of_all_runs_and_come_from_alignments(monkeypatch):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(600):
+        letters = rng.choice([2, 5, 30])
+        parts = [[rng.randrange(letters) for _ in range(rng.choice([3, 7, 12]))] for _ in range(4)]
+        texts.append([np.array(sum(rng.choices(parts, k=5), []), np.uint64) for _ in range(2)])
+    wanted = []
+    for later, earlier in texts:
+        known = {tuple(earlier[i : i + 6]) for i in range(len(earlier) - 5)}
+        wanted.append({i + k for i in range(len(later) - 5) if tuple(later[i : i + 6]) in known for k in range(6)})
+
+    def found():
+        return [{i for a, b in line_dedup.common_blocks(*pair, 6) for i in range(a, b)} for pair in texts]
+
+    assert found() == wanted and sum(map(bool, wanted)) > 300
+    monkeypatch.setattr(line_dedup, "align", lambda later, earlier: [])
+    assert not any(found())
+
+
+def test_repeated_passages_equal_an_exhaustive_search(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    known, want = set(), {}
+    for doc_id, text in sorted(map(tuple, docs.collect())):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        runs = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        gone = {i + k for i, run in enumerate(runs) if run in known for k in range(50)}
+        want[doc_id] = [w for i, w in enumerate(words) if i not in gone]
+        known.update(runs)
+    out = line_dedup.remove_repeated_passages(docs, new_run_dir(spark, "t")).collect()
+    assert {r["doc_id"]: re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "") for r in out} == want
+    assert sum(map(bool, (r["sources"] for r in out))) > 5
 
 
 def test_components(spark):
