@@ -151,7 +151,8 @@ def fit_cutoffs(
     """Cutoffs by stratum from rows of (key, stratum, stats, good).
 
     ``stats`` is the struct of ``text_statistics`` and ``good`` 1 or 0; rows with
-    a null among them are left out. Only sums by stratum and level reach the driver.
+    a null among them are left out. A stratum without good rows to test on, or without bad rows to
+    catch, gets no cutoffs. Only sums by stratum and level reach the driver.
     """
     rows = labelled.where("stratum is not null and good is not null").select(
         "stratum",
@@ -189,11 +190,13 @@ def fit_cutoffs(
     out = {}
     for row in tuned:
         stratum, best = row["stratum"], None
+        if stratum not in bad:
+            continue
         for i in range(len(LEVELS)):
             test = held.get(stratum)
             if not test or rejection_bound(test[f"at{i}"], test["n"], delta / len(tuned)) > max_rejected:
                 break
-            caught = bad[stratum][f"at{i}"] if stratum in bad else 0
+            caught = bad[stratum][f"at{i}"]
             if best is None or caught > best[0] + 0.01 * bad[stratum]["n"]:
                 best = caught, i
         if best:

@@ -56,6 +56,17 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     assert without.where("kept").count() == 702
 
 
+@pytest.mark.parametrize("quality", [0, 1])
+def test_languages_with_labels_of_one_kind(spark, quality):
+    good = " ".join(f"word{i}" for i in range(60))
+    docs = spark.range(400).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit(good), F.lit(" w"), "id").alias("text"), F.lit("xx").alias("lang")
+    )
+    labels = docs.select("doc_id", F.lit(quality).alias("quality"))
+    assert quality_rules.judge_documents(docs, labels, new_run_dir(spark, "t")).where("kept").count() == 400
+    assert quality_rules.keep_good_documents(docs, labels, new_run_dir(spark, "t")).count() == 400
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     universe = spark.range(3000).select(F.concat(F.lit("host"), "id").alias("key"))
     listed = universe.where("key like '%7'")
