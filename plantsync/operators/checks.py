@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from plantsync.operators.recipes import dedup_board_recipes
 from plantsync.schemas import ERP_KEYS
 
 MAX_CODE_LENGTH = 255
@@ -115,6 +116,25 @@ def target_constraint_violations(work_items: DataFrame, work_state: DataFrame, b
     return out
 
 
+LOADED = "loaded"
+
+
+def with_load_outcomes(work_items: DataFrame, work_state: DataFrame, board_recipes: DataFrame) -> dict[str, DataFrame]:
+    """The three reporting tables with ``outcome``: ``loaded``, or the first rule that keeps a row out.
+
+    ``too_long`` and ``duplicate_key`` keep out recipes, ``orphan`` progress rows without a work item.
+    """
+    long = (F.length("product_id") > MAX_CODE_LENGTH) | (F.length("material_id") > MAX_CODE_LENGTH)
+    recipe = F.when(long, "too_long").when(~F.col("kept"), "duplicate_key").otherwise(LOADED)
+    ids = work_items.select(F.col("id").alias("_item")).distinct()
+    progress = F.when(F.col("_item").isNull(), "orphan").otherwise(LOADED)
+    return {
+        "work_items": work_items.withColumn("outcome", F.lit(LOADED)),
+        "work_state": work_state.join(ids, F.col("id") == F.col("_item"), "left").withColumn("outcome", progress).drop("_item"),
+        "board_recipes": dedup_board_recipes(board_recipes).withColumn("outcome", recipe).drop("kept"),
+    }
+
+
 class ConstraintViolation(Exception):
     pass
 
@@ -124,3 +144,18 @@ def enforce(violations: DataFrame, what: str = "table") -> None:
     first = violations.limit(1).collect()
     if first:
         raise ConstraintViolation(f"{what} violates its constraints, e.g. {first[0].asDict()}")
+
+
+# The outcomes of ``with_load_outcomes`` as a DuckDB statement.
+LOAD_OUTCOMES_SQL = """
+SELECT 'work_items' AS table_name, id, NULL AS product_id, NULL AS material_id, 'loaded' AS outcome FROM work_items
+UNION ALL
+SELECT 'work_state', id, NULL, NULL, CASE WHEN id IN (SELECT id FROM work_items) THEN 'loaded' ELSE 'orphan' END FROM work_state
+UNION ALL
+SELECT 'board_recipes', NULL, product_id, material_id,
+       CASE WHEN length(product_id) > 255 OR length(material_id) > 255 THEN 'too_long'
+            WHEN row_number() OVER (PARTITION BY product_id, material_id
+                                    ORDER BY material_desc NULLS FIRST, material_qty NULLS FIRST) > 1 THEN 'duplicate_key'
+            ELSE 'loaded' END
+FROM board_recipes
+"""

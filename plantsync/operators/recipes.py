@@ -135,15 +135,14 @@ def _storable_quantity() -> Column:
 def recipe_source(board: DataFrame) -> DataFrame:
     """The sync's source rows: last row per key, quantity rounded to the target's scale.
 
-    A row whose quantity the target can't hold is left out (see ``recipe_rejects``), so a stored
-    row of its key stays as it is.
+    ``storable`` is false where the target can't hold the quantity, which is then NULL (see ``recipe_rejects``).
     """
-    last = last_bom_row_per_key(board).where(_storable_quantity())
-    return last.select(
+    return last_bom_row_per_key(board).select(
         "product_id",
         "material_id",
         "material_desc",
-        _rounded_quantity().cast("decimal(10,3)").alias("material_qty"),
+        _rounded_quantity().try_cast("decimal(10,3)").alias("material_qty"),
+        _storable_quantity().alias("storable"),
     )
 
 
@@ -167,20 +166,23 @@ def recipe_target(board_recipes: DataFrame) -> DataFrame:
 def diff_recipes(source: DataFrame, target: DataFrame) -> DataFrame:
     """Full comparison of source and target keys.
 
-    Returns key columns, ``action`` (insert, update, unchanged, target_only)
+    Returns key columns, ``action`` (insert, update, unchanged, target_only, rejected)
     and the next row's ``material_desc`` and ``material_qty``. A row changes
     when the outer-trimmed descriptions differ (case-sensitive) or the
-    quantities differ; NULL equals only NULL.
+    quantities differ; NULL equals only NULL. A source row that the target can't hold
+    (``storable`` is false) leaves the stored row of its key unchanged, and is rejected if there is none.
     """
-    s = source.select(*RECIPE_KEY, F.col("material_desc").alias("_s_desc"), F.col("material_qty").alias("_s_qty"), F.lit(True).alias("_in_s"))
+    storable = F.col("storable") if "storable" in source.columns else F.lit(True)
+    s = source.select(*RECIPE_KEY, storable.alias("storable"), F.col("material_desc").alias("_s_desc"), F.col("material_qty").alias("_s_qty"), F.lit(True).alias("_in_s"))
     t = target.select(*RECIPE_KEY, F.col("material_desc").alias("_t_desc"), F.col("material_qty").alias("_t_qty"), F.lit(True).alias("_in_t"))
     j = s.join(t, list(RECIPE_KEY), "full")
     same = trim_text("_s_desc").eqNullSafe(trim_text("_t_desc")) & F.col("_s_qty").eqNullSafe(F.col("_t_qty"))
     in_s = F.col("_in_s").isNotNull()
     in_t = F.col("_in_t").isNotNull()
+    fits = F.col("storable")
     action = (
-        F.when(in_s & ~in_t, F.lit("insert"))
-        .when(in_s & in_t & ~same, F.lit("update"))
+        F.when(in_s & ~in_t, F.when(fits, F.lit("insert")).otherwise(F.lit("rejected")))
+        .when(in_s & in_t & fits & ~same, F.lit("update"))
         .when(in_s & in_t, F.lit("unchanged"))
         .otherwise(F.lit("target_only"))
     )
@@ -198,7 +200,12 @@ def upsert_recipes(board: DataFrame, board_recipes: DataFrame) -> tuple[DataFram
     """(next board_recipes, per-key diff). One row per key; stored keys gone from
     the source are kept unchanged."""
     diff = diff_recipes(recipe_source(board), recipe_target(board_recipes))
-    return diff.select(*RECIPE_COLUMNS), diff
+    return next_recipes(diff), diff
+
+
+def next_recipes(diff: DataFrame) -> DataFrame:
+    """The recipe table after the changes of ``diff_recipes``."""
+    return diff.where("action != 'rejected'").select(*RECIPE_COLUMNS)
 
 
 def correction_merges(board_with_original: DataFrame) -> DataFrame:

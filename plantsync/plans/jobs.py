@@ -23,7 +23,13 @@ from plantsync import schemas
 from plantsync.schemas import ERP_KEYS
 from plantsync.operators.backlog import DEFAULT_PARAMS, BacklogParams, open_backlog
 from plantsync.operators.changes import table_changes
-from plantsync.operators.checks import enforce, quarantine_null_keys, target_constraint_violations
+from plantsync.operators.checks import (
+    LOADED,
+    enforce,
+    quarantine_null_keys,
+    target_constraint_violations,
+    with_load_outcomes,
+)
 from plantsync.operators.checks import validate_extracts as validate_extract_tables
 from plantsync.operators.conform import backlog_rejects
 from plantsync.operators.recipes import (
@@ -32,6 +38,7 @@ from plantsync.operators.recipes import (
     board_bom,
     dedup_board_recipes,
     diff_recipes,
+    next_recipes,
     recipe_rejects,
     recipe_source,
     recipe_target,
@@ -47,7 +54,7 @@ from plantsync.operators.sync import (
     seed_work_state,
     work_item_dispositions,
 )
-from plantsync.sources.sinks import materialize, write_snapshot
+from plantsync.sources.sinks import append_rows, ensure_table, materialize, write_snapshot
 from plantsync.sources.tables import Tables, table_path
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
@@ -142,6 +149,31 @@ def sync_work_items(
     return res
 
 
+def load_reporting_tables(spark: SparkSession, tables: Tables, out_dir: str) -> JobResult:
+    """Set up the reporting tables: load the rows that keep the declared rules, and quarantine the others.
+
+    The rules are checked before anything is written to a table; a violation that no row can be set aside for, such as
+    a repeated work-item id, fails the load. Quarantined rows go whole to ``<table>_quarantined``, with their
+    outcome; ``load_outcomes`` lists every row. Missing tables read as empty.
+    """
+    names = ("work_items", "work_state", "board_recipes")
+    checked = with_load_outcomes(*(tables[name].select(*schemas.ALL_TABLES[name].names) for name in names))
+    checked = {name: materialize(spark, rows, out_dir, f"{name}_checked") for name, rows in checked.items()}
+    good = {name: rows.where(F.col("outcome") == LOADED).drop("outcome") for name, rows in checked.items()}
+    enforce(target_constraint_violations(*(good[name] for name in names)), "load")
+    res = JobResult(out_dir)
+    outcomes = None
+    for name, rows in checked.items():
+        ensure_table(spark, f"{out_dir}/loaded", name, schemas.ALL_TABLES[name])
+        res.tables[name] = append_rows(good[name], f"{out_dir}/loaded", name)
+        write_snapshot(rows.where(F.col("outcome") != LOADED), out_dir, f"{name}_quarantined")
+        keys = [c for c in ("id", "product_id", "material_id") if c in FEED_KEYS[name]]
+        listed = rows.select(F.lit(name).alias("table_name"), *keys, "outcome")
+        outcomes = listed if outcomes is None else outcomes.unionByName(listed, allowMissingColumns=True)
+    write_snapshot(outcomes.select("table_name", "id", "product_id", "material_id", "outcome"), out_dir, "load_outcomes")
+    return res
+
+
 def recover_lost_progress(spark: SparkSession, tables: Tables, out_dir: str) -> JobResult:
     """Progress recovery: write the next ``work_state`` with quantities from the history, and the rows recovered.
 
@@ -233,7 +265,7 @@ def sync_recipes(
         out_dir,
         "recipe_changes",
     )
-    nxt = diff.select(*RECIPE_COLUMNS)
+    nxt = next_recipes(diff)
     enforce(target_constraint_violations(
         spark.createDataFrame([], schemas.WORK_ITEMS), spark.createDataFrame([], schemas.WORK_STATE), nxt
     ), "board_recipes")

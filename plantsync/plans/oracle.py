@@ -7,7 +7,7 @@ statement next to the DataFrame query and compare the row multisets.
 from __future__ import annotations
 
 from plantsync.operators import backlog as bl
-from plantsync.operators import billing, codes, queue, sync
+from plantsync.operators import billing, checks, codes, queue, sync
 from plantsync.operators import recipes as rc
 from plantsync.operators import retention as rt
 
@@ -355,7 +355,8 @@ _SAME_RECIPE = (
 def _recipe_diff_sql(select: str) -> str:
     return f"""
 WITH src AS (
-  SELECT product_id, material_id, material_desc, TRY_CAST(round(material_qty, 3) AS DECIMAL(10,3)) AS qty
+  SELECT product_id, material_id, material_desc, TRY_CAST(round(material_qty, 3) AS DECIMAL(10,3)) AS qty,
+         material_qty IS NULL OR qty IS NOT NULL AS storable
   FROM ({rc.LAST_BOM_ROW_PER_KEY_SQL})
 ),
 tgt AS (
@@ -370,8 +371,8 @@ FROM src s FULL JOIN tgt t ON s.product_id = t.product_id AND s.material_id = t.
 
 
 _RECIPE_ACTIONS_SQL = _recipe_diff_sql(
-    "CASE WHEN t.product_id IS NULL THEN 'insert' WHEN s.product_id IS NULL THEN 'target_only' "
-    f"WHEN {_SAME_RECIPE} THEN 'unchanged' ELSE 'update' END AS action"
+    "CASE WHEN t.product_id IS NULL AND NOT s.storable THEN 'rejected' WHEN t.product_id IS NULL THEN 'insert' "
+    f"WHEN s.product_id IS NULL THEN 'target_only' WHEN NOT s.storable OR ({_SAME_RECIPE}) THEN 'unchanged' ELSE 'update' END AS action"
 )
 
 RECIPE_CHANGES_SQL = _RECIPE_ACTIONS_SQL
@@ -545,6 +546,7 @@ FROM ({bl.OPEN_BACKLOG_SQL}) GROUP BY stage
 
 ORACLE_SQL.update(
     {
+        "load_reporting_tables": checks.LOAD_OUTCOMES_SQL,
         "allot_billing_to_lines": billing.ALLOT_BILLING_TO_LINES_SQL,
         "line_lead_times": billing.LINE_LEAD_TIMES_SQL,
         "production_queue": queue.PRODUCTION_QUEUE_SQL,

@@ -508,6 +508,13 @@ def suggest_code_corrections(spark, location):
     return codes.suggest_code_corrections(t["bom_lines"], t["item_master"])
 
 
+def load_reporting_tables(spark, location):
+    """Load the reporting tables into new ones; every row with what became of it."""
+    run = new_run_dir(spark, "load_reporting_tables")
+    jobs.load_reporting_tables(spark, _tables(spark, location), run)
+    return spark.read.parquet(table_path(run, "load_outcomes"))
+
+
 def recover_lost_progress(spark, location):
     """Write the next work_state with the recovered quantities; the rows that were recovered."""
     run = new_run_dir(spark, "recover_lost_progress")

@@ -153,6 +153,9 @@ REPORTING_TABLES: dict[str, StructType] = {
     "board_recipes": BOARD_RECIPES,
 }
 
+# Values of columns that a new row doesn't name. A row that names a column keeps its value, NULL too.
+DEFAULTS: dict[str, dict[str, object]] = {"work_state": {"state": "PENDIENTE"}}
+
 ALL_TABLES: dict[str, StructType] = {**ERP_TABLES, **REPORTING_TABLES}
 
 # Key columns of each ERP extract; a row with any of them NULL is unusable.

@@ -10,7 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantsync import schemas
 from plantsync.sources.tables import table_path
 
 
@@ -42,9 +44,17 @@ def write_snapshot(df: DataFrame, location: str, name: str) -> str:
 
 
 def append_rows(df: DataFrame, location: str, name: str) -> str:
-    """Append typed rows to a table, creating it when absent."""
+    """Append rows to a declared table, creating it when absent.
+
+    Columns that the rows lack get their declared default, or NULL; all are stored with the declared type.
+    """
     path = table_path(location, name)
-    df.write.mode("append").parquet(path)
+    defaults = schemas.DEFAULTS.get(name, {})
+    columns = [
+        (F.col(f.name) if f.name in df.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in schemas.ALL_TABLES[name].fields
+    ]
+    df.select(*columns).write.mode("append").parquet(path)
     return path
 
 

@@ -26,14 +26,19 @@ def rows_of(spark, schema, *rows):
 
 def test_oversized_recipe_quantity_is_rejected_and_the_stored_row_stays(spark):
     board = spark.createDataFrame(
-        [("P", 1, "M", "placa", Decimal("12345678.5")), ("P", 1, "N", "placa", Decimal("2.0005"))],
+        [
+            ("P", 1, "M", "placa", Decimal("12345678.5")), ("P", 1, "N", "placa", Decimal("2.0005")),
+            ("P", 1, "O", "placa", Decimal("12345678.5")),
+        ],
         "product_id string, line_no int, material_id string, material_desc string, material_qty decimal(18,6)",
     )
     stored = spark.createDataFrame([("P", "M", "placa", Decimal("7.000"))], schemas.BOARD_RECIPES)
-    after, _ = recipes.upsert_recipes(board, stored)
+    after, diff = recipes.upsert_recipes(board, stored)
+    # Every source key appears with what happens to it.
+    assert {r["material_id"]: r["action"] for r in diff.collect()} == {"M": "unchanged", "N": "insert", "O": "rejected"}
     assert {r["material_id"]: r["material_qty"] for r in after.collect()} == {"M": Decimal("7.000"), "N": Decimal("2.001")}
-    rejected = recipes.recipe_rejects(board).collect()
-    assert [(r["material_id"], r["reason"]) for r in rejected] == [("M", "material_qty exceeds decimal(10,3)")]
+    rejected = {r["material_id"]: r["reason"] for r in recipes.recipe_rejects(board).collect()}
+    assert rejected == dict.fromkeys("MO", "material_qty exceeds decimal(10,3)")
 
 
 def test_hot_work_key_is_reduced_before_its_shuffle_and_split_after(spark):

@@ -100,3 +100,29 @@ def test_append_and_ensure_table(spark):
     append_rows(rows, out, "board_recipes")
     append_rows(rows, out, "board_recipes")
     assert read_target(spark, out, "board_recipes").count() == 2
+
+
+def test_loaded_tables_keep_their_rules_and_quarantine_the_rest(spark, odd_dir):
+    from plantsync.operators.checks import target_constraint_violations
+    from plantsync.sources import append_rows
+
+    tables, run = Tables(spark, odd_dir), new_run_dir(spark, "load")
+    # Made up: a recipe whose code is too long for the table.
+    long = spark.createDataFrame([("P" * 256, "M", None, None)], schemas.BOARD_RECIPES)
+    tables = tables.with_tables(board_recipes=tables["board_recipes"].unionByName(long))
+    result = jobs.load_reporting_tables(spark, tables, run)
+    loaded = Tables(spark, f"{run}/loaded")
+    names = ("work_items", "work_state", "board_recipes")
+    assert target_constraint_violations(*(loaded[name] for name in names)).count() == 0
+    reasons = set()
+    for name in names:
+        apart = spark.read.parquet(f"{run}/{name}_quarantined.parquet")
+        reasons |= {r["outcome"] for r in apart.select("outcome").distinct().collect()}
+        both = loaded[name].unionByName(apart.drop("outcome"))
+        assert both.exceptAll(tables[name]).count() == 0 and both.count() == tables[name].count()
+    assert reasons == {"too_long", "duplicate_key", "orphan"}
+    # A new progress row that names no state is pending; a NULL state stays NULL.
+    append_rows(spark.createDataFrame([(-1, 5)], "id long, target_qty int"), f"{run}/loaded", "work_state")
+    append_rows(spark.createDataFrame([(-2, None)], "id long, state string"), f"{run}/loaded", "work_state")
+    new = spark.read.parquet(result.tables["work_state"]).where("id < 0").orderBy("id").select("id", "state", "target_qty")
+    assert [tuple(r) for r in new.collect()] == [(-2, None, None), (-1, "PENDIENTE", 5)]
