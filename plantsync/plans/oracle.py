@@ -549,6 +549,8 @@ ORACLE_SQL.update(
         "load_reporting_tables": checks.LOAD_OUTCOMES_SQL,
         "allot_billing_to_lines": billing.ALLOT_BILLING_TO_LINES_SQL,
         "line_lead_times": billing.LINE_LEAD_TIMES_SQL,
+        "order_delivery_forecast": queue.ORDER_DELIVERY_FORECAST_SQL,
+        "stage_flow_by_day": queue.STAGE_FLOW_BY_DAY_SQL,
         "production_queue": queue.PRODUCTION_QUEUE_SQL,
         "suggest_code_corrections": codes.SUGGEST_CODE_CORRECTIONS_SQL,
         "recover_lost_progress": sync.RECOVER_LOST_PROGRESS_SQL,

@@ -479,6 +479,16 @@ def production_queue(spark, location):
     return queue.production_queue(t["work_items"], t["work_state"], new_run_dir(spark, "production_queue"))
 
 
+def order_delivery_forecast(spark, location):
+    t = _tables(spark, location)
+    return queue.order_delivery_forecast(production_queue(spark, location), t["work_items"], t["work_history"], AS_OF)
+
+
+def stage_flow_by_day(spark, location):
+    t = _tables(spark, location)
+    return queue.stage_flow_by_day(t["work_items"], t["work_history"])
+
+
 def outdated_work_items(spark, location):
     t = _tables(spark, location)
     return sync.outdated_work_items(t["work_items"], _stored_backlog(spark, t, "outdated_work_items"))

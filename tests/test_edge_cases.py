@@ -199,3 +199,10 @@ def test_code_corrections_apply_once_without_chaining(spark):
     got = [r[0] for r in df.select(recipes.correct_code("m")).collect()]
     assert got == ["PLA16600170D41", "PLA15800190D47", "OTHER"]
 
+
+def test_a_run_time_that_is_no_number_counts_as_missing(spark):
+    from plantsync.operators.conform import conform_rows
+
+    rows = spark.createDataFrame([(float("nan"),), (None,), (2.9,), (1e12,)], "run_time double")
+    got = conform_rows(rows, [("run_time", "run_time", "int")], with_reason=True).collect()
+    assert [tuple(r) for r in got] == [(0, True, None), (0, True, None), (2, True, None), (None, False, "run_time")]
