@@ -70,47 +70,61 @@ def count_words(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MI
     return parts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def _next_row(row: tuple[int, int, int], letter: str, word: str, size: int) -> tuple[int, int, int]:
-    """Edits between a prefix one ``letter`` longer, now of ``size``, and the prefixes of ``word`` of size - 1, size and size + 1."""
+def _next_row(row: tuple[int, int, int], letter: str, padded: str, size: int) -> tuple[int, int, int]:
+    """Edits between a prefix of ``size``, now longer by ``letter``, and the prefixes of a word of size, size + 1 and size + 2.
+
+    ``padded`` is the word with blanks at the end, which equal no letter; what lies beyond the word never counts.
+    """
     below, level, above = row
-    if size > 1 and size - 2 < len(word):
-        below += letter != word[size - 2]
-    x = min(below, level + 1)
-    y = min(level + (letter != word[size - 1]), above + 1, x + 1) if size <= len(word) else 2
-    z = min(above + (letter != word[size]), y + 1) if size < len(word) else 2
-    return x, y, z
+    x = below + (letter != padded[size - 1])
+    if level < x:
+        x = level + 1
+    y = min(level + (letter != padded[size]), above + 1, x + 1)
+    z = above + (letter != padded[size + 1])
+    return x, y, (z if z <= y else y + 1)
 
 
-def _first_row(word: str, size: int) -> tuple[int, int, int]:
-    """The row of a prefix that equals that of ``word``."""
-    return (1 if size else 2), 0, (1 if size < len(word) else 2)
+def _pad(word: str) -> str:
+    return word + "   "
 
 
 def near_words(words: list[str], word: str, shared: int, start: int = 0, end: int | None = None) -> list[int]:
     """Places of all sorted ``words`` one edit away from ``word``, among those that begin with its first ``shared`` letters."""
-    head = word[:shared]
+    head, padded = word[:shared], _pad(word)
     at = bisect_left(words, head, start, end)
     end = bisect_right(words, head + _LAST, at, end)
-    rows, before, found = [_first_row(word, shared)], head, []
+    rows, before, found = [(1, 0, 1)], head, []
     while at < end:
         other = words[at]
-        size = shared
-        limit = min(len(before), len(other), shared + len(rows) - 1)
-        while size < limit and before[size] == other[size]:
-            size += 1
-        del rows[size - shared + 1 :]
-        row = rows[-1]
         at += 1
-        while size < len(other):
-            row = _next_row(row, other[size], word, size + 1)
+        # The rows of the prefix that this word shares with the one before still hold.
+        size = shared + len(rows) - 1
+        while not other.startswith(before[:size]):
+            size -= 1
+        del rows[size - shared + 1 :]
+        below, level, above = rows[-1]
+        for letter in other[size : len(word) + 1]:
+            # One letter more: edits to the prefixes of the word that are one shorter, as long and one longer.
+            below += letter != padded[size - 1]
+            if level < below:
+                below = level + 1
+            level += letter != padded[size]
+            if above < level:
+                level = above + 1
+            if below < level:
+                level = below + 1
             size += 1
-            if min(row) > 1:
-                at = bisect_right(words, other[:size] + _LAST, at, end)
+            above += letter != padded[size]
+            if level < above:
+                above = level + 1
+            if level > 1 and below > 1 and above > 1:
+                if at < end and words[at].startswith(other[:size]):
+                    at = bisect_right(words, other[:size] + _LAST, at, end)
                 break
-            rows.append(row)
+            rows.append((below, level, above))
         else:
-            gap = len(word) - len(other) + 1
-            if 0 <= gap <= 2 and row[gap] == 1:
+            gap = len(word) - len(other)
+            if gap == 0 and level == 1 or gap == -1 and below == 1 or gap == 1 and above == 1:
                 found.append(at - 1)
         before = other
     return found
@@ -118,12 +132,12 @@ def near_words(words: list[str], word: str, shared: int, start: int = 0, end: in
 
 def _may_hold(prefix: str, word: str, shared: int) -> bool:
     """Whether words with a prefix can be one edit away from ``word``, whose first ``shared`` letters they have."""
-    row = _first_row(word, shared)
-    for size in range(shared, len(prefix)):
-        row = _next_row(row, prefix[size], word, size + 1)
+    row, padded = (1, 0, 1), _pad(word)
+    for size in range(shared, min(len(prefix), len(word) + 1)):
+        row = _next_row(row, prefix[size], padded, size)
         if min(row) > 1:
             return False
-    return True
+    return len(prefix) <= len(word) + 1
 
 
 def _shared(word: str) -> int:
