@@ -1,7 +1,8 @@
 """What was invoiced, shared among the order lines of a product, and when each line was fully invoiced.
 
 Lines of one product in an order are served in the order of their line numbers. A line is
-identified by (order_id, line_no); exact copies count once.
+identified by (order_id, line_no); exact copies count once. Should different lines share a number,
+the smaller quantity comes first.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from plantsync.operators.running import running_totals
 _KEY = ("order_id", "product_key")
 
 
-def _served_lines(order_lines: DataFrame) -> DataFrame:
-    """Lines that take part in the sharing: with a product and a positive quantity."""
+def _served_lines(order_lines: DataFrame, run_dir: str) -> DataFrame:
+    """Lines with a product and a positive quantity, and what must be billed of the product until a line is covered (``needed``)."""
     lines = order_lines.select("order_id", "line_no", "product_id", "qty").distinct()
-    return lines.where(F.col("product_id").isNotNull() & (F.col("qty") > 0)).withColumn("product_key", code_key("product_id"))
+    lines = lines.where(F.col("product_id").isNotNull() & (F.col("qty") > 0)).withColumn("product_key", code_key("product_id"))
+    order = [F.col(c) for c in ("line_no", "qty", "product_id")]
+    return running_totals(lines, _KEY, order, {"needed": ("sum", F.col("qty"))}, run_dir, "line_ranges")
 
 
 def allot_billing_to_lines(order_lines: DataFrame, billed: DataFrame, run_dir: str) -> DataFrame:
@@ -28,9 +31,7 @@ def allot_billing_to_lines(order_lines: DataFrame, billed: DataFrame, run_dir: s
     A line takes what those before it leave, up to its quantity: the overlap of its stretch on
     the running sum of quantities with the stretch from 0 to the invoiced total.
     """
-    served = running_totals(
-        _served_lines(order_lines), _KEY, [F.col("line_no")], {"needed": ("sum", F.col("qty"))}, run_dir, "line_ranges"
-    )
+    served = _served_lines(order_lines, run_dir)
     left = F.coalesce("billed_qty", F.lit(0)) - (F.col("needed") - F.col("qty"))
     allotted = attach_billed(served, billed).withColumn("allotted_qty", F.greatest(F.lit(0), F.least("qty", left)))
     others = (
@@ -53,9 +54,7 @@ def line_lead_times(
     line is the earliest of those with at least as much billed, so a later credit note undoes nothing.
     """
     headers = sales_orders.select("order_id", "order_date", "due_date")
-    lines = running_totals(
-        _served_lines(order_lines), _KEY, [F.col("line_no")], {"level": ("sum", F.col("qty"))}, run_dir, "line_ranges"
-    ).join(headers, "order_id")
+    lines = _served_lines(order_lines, run_dir).withColumnRenamed("needed", "level").join(headers, "order_id")
     docs = filter_doc_types(billing_docs).select("doc_id", "order_id", F.to_date("doc_date").alias("day"))
     per_day = (
         docs.join(billed_per_document(billing_lines), "doc_id")
@@ -83,7 +82,7 @@ WITH billed AS ({BILLED_TOTALS_SQL}),
 lines AS (SELECT DISTINCT order_id, line_no, product_id, qty FROM order_lines),
 placed AS (
   SELECT *, sum(CASE WHEN qty > 0 THEN qty ELSE 0 END)
-              OVER (PARTITION BY order_id, rtrim(product_id) ORDER BY line_no) - qty AS before FROM lines
+              OVER (PARTITION BY order_id, rtrim(product_id) ORDER BY line_no, qty, product_id) - qty AS before FROM lines
 ),
 taken AS (
   SELECT p.*, CASE WHEN p.qty > 0 AND p.product_id IS NOT NULL
@@ -95,7 +94,7 @@ SELECT order_id, line_no, product_id, qty, allotted_qty, qty - allotted_qty AS o
 
 LINE_LEAD_TIMES_SQL = """
 WITH lines AS (
-  SELECT *, sum(qty) OVER (PARTITION BY order_id, rtrim(product_id) ORDER BY line_no) AS needed
+  SELECT *, sum(qty) OVER (PARTITION BY order_id, rtrim(product_id) ORDER BY line_no, qty, product_id) AS needed
   FROM (SELECT DISTINCT order_id, line_no, product_id, qty FROM order_lines WHERE product_id IS NOT NULL AND qty > 0)
 ),
 days AS (
@@ -104,7 +103,7 @@ days AS (
 ),
 levels AS (SELECT *, sum(billed) OVER (PARTITION BY order_id, product_id ORDER BY day) AS level FROM days),
 found AS (
-  SELECT l.order_id, l.line_no, o.order_date, o.due_date, min(v.day) AS invoiced_on
+  SELECT l.order_id, l.line_no, l.product_id, l.qty, o.order_date, o.due_date, min(v.day) AS invoiced_on
   FROM lines l JOIN sales_orders o USING (order_id)
   LEFT JOIN levels v ON v.order_id = l.order_id AND v.product_id = rtrim(l.product_id) AND v.level >= l.needed
   GROUP BY ALL
