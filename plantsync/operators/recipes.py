@@ -208,6 +208,17 @@ def next_recipes(diff: DataFrame) -> DataFrame:
     return diff.where("action != 'rejected'").select(*RECIPE_COLUMNS)
 
 
+def dropped_by_corrections(diff: DataFrame, former_board: DataFrame, new_board: DataFrame) -> DataFrame:
+    """``diff_recipes`` after a change of the correction list: ``delete`` for stored keys that only the former list gives.
+
+    A key counts as given even if the target can't hold its quantity. Keys that neither list gives stay.
+    """
+    former, new = (board.select(*RECIPE_KEY).distinct() for board in (former_board, new_board))
+    gone = former.join(new, list(RECIPE_KEY), "left_anti").withColumn("_gone", F.lit(True))
+    action = F.when((F.col("action") == "target_only") & F.col("_gone"), "delete").otherwise(F.col("action"))
+    return diff.join(gone, list(RECIPE_KEY), "left").withColumn("action", action).select(*diff.columns)
+
+
 def correction_merges(board_with_original: DataFrame) -> DataFrame:
     """Keys whose rows carry two or more distinct original codes."""
     return (

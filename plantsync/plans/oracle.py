@@ -7,9 +7,10 @@ statement next to the DataFrame query and compare the row multisets.
 from __future__ import annotations
 
 from plantsync.operators import backlog as bl
-from plantsync.operators import billing, checks, codes, queue, sync
+from plantsync.operators import billing, checks, codes, merging, queue, refresh, sync
 from plantsync.operators import recipes as rc
 from plantsync.operators import retention as rt
+from plantsync.streaming.progress import WORK_PROGRESS_SQL
 
 OPEN_ORDERS_SQL = bl.OPEN_ORDERS_SQL
 
@@ -555,6 +556,13 @@ ORACLE_SQL.update(
         "suggest_code_corrections": codes.SUGGEST_CODE_CORRECTIONS_SQL,
         "recover_lost_progress": sync.RECOVER_LOST_PROGRESS_SQL,
         "outdated_work_items": f"WITH first_load AS ({SYNC_WORK_ITEMS_FIRST_RUN_SQL}) {sync.OUTDATED_WORK_ITEMS_SQL}",
+        "merge_duplicate_work_items": merging.MERGE_DUPLICATE_WORK_ITEMS_SQL,
+        "stream_work_progress": f"WITH seeded AS ({SEED_WORK_STATE_SQL}) {WORK_PROGRESS_SQL}",
+        "refresh_work_items": f"""
+            WITH first_load AS ({SYNC_WORK_ITEMS_FIRST_RUN_SQL}), open_backlog AS ({bl.OPEN_BACKLOG_SQL}),
+                 inserted AS (SELECT * FROM ({SYNC_WORK_ITEMS_SQL}) WHERE id NOT IN (SELECT id FROM work_items))
+            SELECT * FROM ({refresh.REFRESH_WORK_ITEMS_SQL})
+        """,
         "stage_work_hours": STAGE_WORK_HOURS_SQL,
         "replay_recipe_sync": REPLAY_RECIPE_SYNC_SQL,
         "run_cycle": RUN_CYCLE_SQL,

@@ -16,11 +16,12 @@ from plantsync import schemas
 from plantsync.operators import backlog as bl
 from plantsync.operators import billing, checks, codes, conform, queue, recipes, reports, retention, sync
 from plantsync.operators.classify import classify_processes as _classify
-from plantsync.plans import jobs
+from plantsync.plans import jobs, repairs
 from plantsync.session import configure
 from plantsync.sources.sinks import materialize, new_run_dir, write_snapshot
 from plantsync.sources.tables import Tables, table_path
 from plantsync.streaming.incremental import announce_extract, current_location, incremental_sync
+from plantsync.streaming.progress import current_progress, follow_history
 
 AS_OF = jobs.DEFAULT_AS_OF
 
@@ -494,6 +495,19 @@ def outdated_work_items(spark, location):
     return sync.outdated_work_items(t["work_items"], _stored_backlog(spark, t, "outdated_work_items"))
 
 
+def stream_work_progress(spark, location):
+    """Follow the work history as a stream; the progress of every work item after it."""
+    t = _tables(spark, location)
+    run = new_run_dir(spark, "stream_work_progress")
+    seeded = materialize(spark, sync.seed_work_state(t["work_items"], t["work_state"]), run, "seed_work_state")
+    # As a pattern, the path may name a single file as well as a folder.
+    history = table_path(location, "work_histor[y]")
+    for stream in follow_history(spark, history, seeded, f"{run}/stream"):
+        stream.awaitTermination()
+    rows = seeded.select("id", "state", "produced_qty", "target_qty")
+    return current_progress(spark, rows, f"{run}/stream")
+
+
 # -- billing of single lines ---------------------------------------------------------------
 
 
@@ -529,3 +543,16 @@ def recover_lost_progress(spark, location):
     """Write the next work_state with the recovered quantities; the rows that were recovered."""
     run = new_run_dir(spark, "recover_lost_progress")
     return spark.read.parquet(jobs.recover_lost_progress(spark, _tables(spark, location), run).tables["recovered_progress"])
+
+
+def merge_duplicate_work_items(spark, location):
+    """Store each order and stage once in new tables; one row for each item."""
+    run = new_run_dir(spark, "merge_duplicate_work_items")
+    repairs.merge_duplicate_work_items(spark, _tables(spark, location), run)
+    return spark.read.parquet(table_path(run, "merge_report"))
+
+
+def refresh_work_items(spark, location):
+    """Bring the work items up to date in new tables; all of them, with what happened to each."""
+    run = new_run_dir(spark, "refresh_work_items")
+    return repairs.refreshed_with_targets(spark, repairs.refresh_work_items(spark, _tables(spark, location), run))
