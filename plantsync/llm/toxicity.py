@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from plantsync.llm.text import Words, bound_batches, find_words, hash_ngrams, hash_words, lower_ascii, slices, utf8
 
-#: Words that one chain covers; longer texts are a row of chains.
+#: Words that one chain covers; longer texts are a row of chains, which pass their messages on.
 CHAIN = 64
 _TABLE_BITS = 21
 _PREFIXES = (4, 5)
@@ -57,13 +57,45 @@ def _chains(words: Words) -> tuple[np.ndarray, int]:
     return np.arange(len(words.starts)) + np.repeat(first * CHAIN - words.offsets[:-1], counts), int(rows.sum())
 
 
-def _marginals(scores: np.ndarray, real: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _potentials(scores: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], axis=-1)
+
+
+def _messages(scores: np.ndarray, real: np.ndarray, pairs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each chain learns from those before and after it in its text, where ``rows`` has the chains of each text.
+
+    Every chain is reduced to one matrix between its two ends, and the messages run along those.
+    """
+    link, local = np.exp(pairs), _potentials(scores)
+    before, after = np.ones((scores.shape[1], 2)), np.ones((scores.shape[1], 2))
+    if rows.max(initial=0) < 2:
+        return before, after
+    across = np.eye(2) * local[0][:, None, :]
+    for t in range(1, len(scores)):
+        step = (across @ link) * local[t][:, None, :]
+        across = np.where(real[t][:, None, None], step / step.sum((-1, -2), keepdims=True), across)
+    first = np.cumsum(rows) - rows
+    for j in range(1, rows.max()):
+        at = (first + j)[rows > j]
+        message = np.einsum("ci,cij->cj", before[at - 1], across[at - 1]) @ link
+        before[at] = message / message.sum(-1, keepdims=True)
+    for j in range(rows.max() - 2, -1, -1):
+        at = (first + j)[rows > j + 1]
+        message = np.einsum("cij,cj->ci", across[at + 1], after[at + 1]) @ link.T
+        after[at] = message / message.sum(-1, keepdims=True)
+    return before, after
+
+
+def _marginals(
+    scores: np.ndarray, real: np.ndarray, pairs: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Probability of tag 1 at each place of (CHAIN, chains), and the expected number of each pair of tags."""
     length, chains = scores.shape
-    link = np.exp(pairs)
-    local = np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], axis=-1)
+    link, local = np.exp(pairs), _potentials(scores)
     ahead, back = np.empty((length, chains, 2)), np.ones((length, chains, 2))
-    ahead[0] = local[0] / local[0].sum(-1, keepdims=True)
+    ahead[0] = before * local[0]
+    ahead[0] /= ahead[0].sum(-1, keepdims=True)
+    back[-1] = after
     for t in range(1, length):
         step = (ahead[t - 1] @ link) * local[t]
         ahead[t] = step / step.sum(-1, keepdims=True)
@@ -153,7 +185,8 @@ def tag_texts(texts: pa.Array, model: Model) -> Iterator[tuple[float, list[dict[
         places, chains = _chains(words)
         real = _lay_out(np.ones(len(places), bool), places, chains)
         scores = _lay_out(model.weights[cells].sum(0).astype(float) + model.bias, places, chains)
-        marginals = _marginals(scores, real, model.pairs)[0].T.reshape(-1)[places]
+        messages = _messages(scores, real, model.pairs, -(-np.diff(words.offsets) // CHAIN))
+        marginals = _marginals(scores, real, model.pairs, *messages)[0].T.reshape(-1)[places]
     # The fourth power keeps the faint suspicions of a long text from adding up.
     clean = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(marginals, 1 - 1e-9) ** 4))])[words.offsets]
     hits = np.flatnonzero(marginals >= 0.5)
@@ -171,14 +204,19 @@ def tag_texts(texts: pa.Array, model: Model) -> Iterator[tuple[float, list[dict[
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, most_chars: int) -> tuple[list[str], list[int]]:
-    """Up to ``per_class`` texts each of toxic 1 and 0, chosen by a hash of doc_id, none over ``most_chars``."""
+    """Up to ``per_class`` texts each of toxic 1 and 0, chosen by a hash of doc_id.
+
+    Of a text over ``most_chars`` there is a passage of that length, whose place depends on doc_id too.
+    """
     chosen = None
     for value in (0, 1):
         part = labels.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = part.limit(per_class) if chosen is None else chosen.unionByName(part.limit(per_class))
+    surplus = F.greatest(F.length("text") - most_chars, F.lit(0))
+    passage = F.col("text").substr((F.pmod(F.xxhash64("doc_id"), surplus + 1) + 1).cast("int"), F.lit(most_chars))
     rows = (
-        docs.select("doc_id", "text")
-        .where(F.length("text") <= most_chars)
+        docs.where("text is not null")
+        .select("doc_id", passage.alias("text"))
         .join(F.broadcast(chosen), "doc_id")  # 2 * per_class ids at most
         .orderBy("doc_id")
         .collect()
@@ -191,8 +229,8 @@ def score_toxicity(
 ) -> Column:
     """An expression for ``text`` that gives (score, spans), learned from ``labels`` (doc_id, toxic).
 
-    The field is fitted to a sample of at most 2 * ``per_class`` labelled texts of up to
-    ``most_chars`` characters; rows with a null label are left out. ``spans`` are the start and end, in
+    The field is fitted to a sample of at most 2 * ``per_class`` labelled texts, with up to
+    ``most_chars`` characters of each; rows with a null label are left out. ``spans`` are the start and end, in
     code points, of the words tagged toxic. A null or empty text scores 0, as does any
     text when the labels hold one class only.
     """

@@ -6,6 +6,9 @@ some rule's. ``build_cascade`` encodes the rules' keys in a first Bloom filter,
 corpus keys that pass it wrongly in a second, the rules that pass that one in a
 third, and so on until no key passes wrongly. A lookup walks the levels inside a
 Spark expression: no join, and no false answer for any key of the corpus.
+
+The more keys the corpus has for each listed one, the more bits and hashes the first filter gets, so that about
+half as many keys pass it wrongly as are listed. So the cascade grows with the rules and the logarithm of the corpus.
 """
 
 from __future__ import annotations
@@ -26,13 +29,14 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 @dataclass
 class Level:
-    """One Bloom filter: its bits in words of 32, and the number of the level, which seeds its hashes."""
+    """One Bloom filter: its bits in words of 32, the number of the level, which seeds its hashes, and how many those are."""
 
     number: int
     words: list[int]
+    hashes: int = HASHES
 
     def positions(self, key: Column) -> list[Column]:
-        return _positions(key, self.number, 32 * len(self.words))
+        return _positions(key, self.number, 32 * len(self.words), self.hashes)
 
     def passes(self, key: Column) -> Column:
         bits = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
@@ -46,8 +50,8 @@ class Level:
         return out
 
 
-def _positions(key: Column, number: int, size: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(number * HASHES + k), key), F.lit(size)) for k in range(HASHES)]
+def _positions(key: Column, number: int, size: int, hashes: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(F.lit(number), F.lit(k), key), F.lit(size)) for k in range(hashes)]
 
 
 def _bit(position: Column) -> Column:
@@ -68,18 +72,18 @@ class Cascade:
         return answer
 
 
-def _encode(keys: DataFrame, number: int, count: int) -> Level:
-    size = 32 * max(1, math.ceil(count * BITS_PER_KEY / 32))
+def _encode(keys: DataFrame, number: int, count: int, hashes: int = HASHES) -> Level:
+    size = 32 * max(1, math.ceil(count * BITS_PER_KEY * hashes / HASHES / 32))
     words = (
-        keys.select(F.explode(F.array(*_positions(F.col("key"), number, size))).alias("at"))
+        keys.select(F.explode(F.array(*_positions(F.col("key"), number, size, hashes))).alias("at"))
         .groupBy(F.shiftright("at", 5).alias("word"))
         .agg(F.bit_or(_bit(F.col("at"))).alias("bits"))
-        .collect()  # the filter itself: BITS_PER_KEY bits for each encoded key
+        .collect()  # the filter itself: some ten bits for each encoded key
     )
     out = [0] * (size // 32)
     for row in words:
         out[row["word"]] = row["bits"]
-    return Level(number, out)
+    return Level(number, out, hashes)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame, run_dir: str) -> Cascade:
@@ -92,7 +96,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame, run_dir: str) -> Casca
     count = inside.count()
     if not count:
         return Cascade()
-    cascade = Cascade([_encode(inside, 0, count)])
+    others = universe.agg(F.approx_count_distinct("key")).first()[0]
+    # With two bits for each hash, every hash lets less than half of the other keys pass.
+    hashes = max(HASHES, math.ceil(math.log2(2 * max(others, 1) / count)))
+    cascade = Cascade([_encode(inside, 0, count, hashes)])
     outside = universe.where(F.col("key").isNotNull() & cascade.levels[0].passes(F.col("key"))).distinct()
     outside = materialize(spark, outside.join(inside, "key", "left_anti"), run_dir, "passes-1")
     while count := outside.count():

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +80,31 @@ def test_cascade_is_exact_for_its_universe(spark):
     assert universe.where(nothing.contains(F.col("key"))).count() == 0
 
 
+def test_cascade_grows_with_the_logarithm_of_the_universe(spark):
+    bits = []
+    for size in (10_000, 1_000_000):
+        universe = spark.range(size).select(F.concat(F.lit("host"), "id").alias("key"))
+        cascade = url_filter.build_cascade(universe.where("key in ('host1', 'host2', 'host3', 'host4')"), universe, new_run_dir(spark, "t"))
+        assert universe.where(cascade.contains(F.col("key"))).count() == 4
+        bits.append(sum(32 * len(level.words) for level in cascade.levels))
+    assert bits[1] <= bits[0] + 320
+
+
+def test_url_verdicts_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    host = lambda: ".".join(rng.choice(["a", "b", "com", "Net"]) for _ in range(rng.randrange(1, 4)))
+    path = lambda: "".join(rng.choice(["/", "/x", "/xy", "x"]) for _ in range(rng.randrange(3)))
+    rules = {(host().lower(), "/" + path()): rng.choice(["allow", "block"]) for _ in range(12)}
+    urls = [f"http://{host()}{p if p[:1] == '/' else ''}{rng.choice(['', '?/x', '#a'])}" for p in (path() for _ in range(800))]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    for row in url_filter.judge_urls(table, rules, new_run_dir(spark, "t")).collect():
+        h, p = re.fullmatch(r"http://([^/?#]*)([^?#]*).*", row["url"]).groups()
+        fitting = [r for r in rules if f".{h.lower()}".endswith(f".{r[0]}") and p.startswith(r[1])]
+        best = max(fitting, key=lambda r: (len(r[0] + r[1]), r[0] + r[1]), default=None)
+        assert (row["host"], row["path"]) == (h.lower(), p)
+        assert (row["rule"], row["verdict"]) == ("".join(best) if best else None, rules[best] if best else "allow")
+
+
 def test_longest_rule_decides(spark):
     rules = {("net", "/"): "block", ("example.net", "/en/"): "allow"}
     cases = {
@@ -107,6 +135,44 @@ def test_toxic_words_are_learned_and_located(spark):
     assert [tuple(s) for s in found[902]["spans"]] == [(2, 13)]
 
 
+@pytest.mark.parametrize("counts", [[5], [200, 0, 1, 64, 65, 128], [500]])
+def test_marginals_of_a_row_of_chains_equal_those_of_one_long_chain(counts):
+    rng = np.random.default_rng(1)
+    pairs = np.array([[1.0, -1.5], [-1.0, 2.0]])
+    rows = np.array([-(-n // toxicity.CHAIN) for n in counts])
+    scores = np.zeros((toxicity.CHAIN, rows.sum()))
+    real = np.zeros(scores.shape, bool)
+    want = np.zeros(scores.shape)
+    for n, first in zip(counts, np.cumsum(rows) - rows):
+        if not n:
+            continue
+        own = rng.normal(0, 0.5, n)
+        whole, _ = toxicity._marginals(own[:, None], np.ones((n, 1), bool), pairs)
+        for i in range(n):
+            at = i % toxicity.CHAIN, first + i // toxicity.CHAIN
+            scores[at], real[at], want[at] = own[i], True, whole[i, 0]
+    got, _ = toxicity._marginals(scores, real, pairs, *toxicity._messages(scores, real, pairs, rows))
+    assert np.allclose(got[real], want[real])
+
+
+def test_short_chain_marginals_equal_a_sum_over_all_tags():
+    scores, pairs = np.array([0.3, -1.0, 2.0, 0.1]), np.array([[0.5, -1.0], [0.2, 1.5]])
+    weight, ones = 0.0, np.zeros(4)
+    for tags in itertools.product((0, 1), repeat=4):
+        w = np.exp(np.dot(scores, tags) + sum(pairs[a, b] for a, b in itertools.pairwise(tags)))
+        weight, ones = weight + w, ones + w * np.array(tags)
+    got, _ = toxicity._marginals(scores[:, None], np.ones((4, 1), bool), pairs)
+    assert np.allclose(got[:, 0], ones / weight)
+
+
+def test_toxic_words_are_learned_from_long_texts_too(spark):
+    rows = [(i, " ".join(("grobianisch " if i % 2 else "") + f"wort{chr(97 + (i * k) % 26)}" for k in range(60))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    scores = docs.select("doc_id", toxicity.score_toxicity(docs, labels, most_chars=200)["score"].alias("score")).collect()
+    assert all((r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in scores)
+
+
 def test_batches_sent_to_python_are_bounded_by_bytes(spark):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name)
