@@ -346,6 +346,7 @@ def run_cycle(
     run_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
     last_id: int | None = None,
+    corrections=BOARD_CODE_CORRECTIONS,
 ) -> tuple[Tables, dict[str, int], int]:
     """Backlog sync with state seeding, then retention purge, then recipe sync.
 
@@ -357,7 +358,7 @@ def run_cycle(
     id handed out (passed on, so purged ids are never reused).
     """
     with ThreadPoolExecutor(max_workers=1) as pool:
-        recipes = pool.submit(sync_recipes, spark, tables, f"{run_dir}/recipes")
+        recipes = pool.submit(sync_recipes, spark, tables, f"{run_dir}/recipes", corrections)
         s = sync_work_items(spark, tables, f"{run_dir}/sync", last_id)
         after_sync = tables.with_tables(
             work_items=_read(spark, s.location, "work_items"),
@@ -376,9 +377,11 @@ def run_cycle(
     return nxt, counts, s.last_id
 
 
-def cycle_job(spark: SparkSession, tables: Tables, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> JobResult:
+def cycle_job(
+    spark: SparkSession, tables: Tables, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, corrections=BOARD_CODE_CORRECTIONS
+) -> JobResult:
     """``run_cycle`` as a job whose result names the path of each reporting table."""
-    _, counts, last_id = run_cycle(spark, tables, out_dir, as_of)
+    _, counts, last_id = run_cycle(spark, tables, out_dir, as_of, corrections=corrections)
     paths = {name: table_path(f"{out_dir}/purge", name) for name in ("work_items", "work_state", "work_history")}
     paths["board_recipes"] = table_path(f"{out_dir}/recipes", "board_recipes")
     return JobResult(out_dir, paths, counts, last_id)
