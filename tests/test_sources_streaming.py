@@ -73,6 +73,18 @@ def test_command_line_runs_a_job(spark, small_dir):
     assert spark.read.parquet(f"{report['location']}/board_recipes.parquet").count() > 0
 
 
+def test_command_line_takes_the_site_list_of_corrections(spark, small_dir, tmp_path):
+    from plantsync.__main__ import main
+
+    board = spark.read.parquet(main(["recipes", "--tables", small_dir])["tables"]["board_recipes"])
+    stored = {r[0] for r in spark.read.parquet(f"{small_dir}/board_recipes.parquet").select("material_id").collect()}
+    code = next(r[0] for r in board.select("material_id").distinct().collect() if r[0] not in stored)
+    (tmp_path / "codes.csv").write_text(f"old,new\n{code},NEWCODE\n")
+    report = main(["recipes", "--tables", small_dir, "--corrections", str(tmp_path / "codes.csv")])
+    found = {r[0] for r in spark.read.parquet(report["tables"]["board_recipes"]).select("material_id").collect()}
+    assert "NEWCODE" in found and code not in found
+
+
 def test_purge_cascades_to_history(spark):
     from plantsync.sources import Tables
 
