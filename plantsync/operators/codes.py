@@ -1,14 +1,13 @@
 """Item codes close to a code that the item master lacks.
 
-Two codes at most three edits apart have one of four pieces in common: three edits can't touch all four. The piece
-stands nearly in place, as only the edits before it can move it. So each item gives four keys, one for each
-piece, and each missing code gives the parts of itself that such a piece could be. Only codes that share a
-key are compared. No item is skipped: pieces of a code with fewer than four characters can be empty and meet every short code.
+Two codes at most three edits apart become the same text if up to three characters are deleted from each: those that
+an edit inserts, deletes or replaces. So only codes that have such a remainder in common are compared. A remainder
+holds nearly the whole code, so that a prefix or number range which many codes share doesn't bring them together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantsync.functions.text import code_key
@@ -16,22 +15,20 @@ from plantsync.functions.text import code_key
 #: The site's known corrections change at most this many characters.
 MAX_EDITS = 3
 
-# Keys "length of the item's code, number of the piece, piece" of an item code ``code``.
-_ITEM_PIECES = """
-transform(sequence(0, {n}), k -> concat_ws(' ', length(code), k,
-  substring(code, length(code) * k div {p} + 1, length(code) * (k + 1) div {p} - length(code) * k div {p})))
-"""
-# The keys of all items that ``code`` can be near to: for each length and piece, the places to which at
-# most {n} edits, those before the piece and those after it, can have moved it.
-_POSSIBLE_PIECES = """
-array_distinct(flatten(transform(sequence(greatest(length(code) - {n}, 0), length(code) + {n}), size ->
-  flatten(transform(sequence(0, {n}), k ->
-    transform(
-      filter(sequence(-{n}, {n}), move ->
-        abs(move) + abs(length(code) - size - move) <= {n} and size * k div {p} + move >= 0
-        and size * (k + 1) div {p} + move <= length(code)),
-      move -> concat_ws(' ', size, k, substring(code, size * k div {p} + move + 1, size * (k + 1) div {p} - size * k div {p}))))))))
-"""
+
+def code_remainders(codes: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Each ``code`` with a hash of every text that deleting at most ``max_edits`` of its characters leaves (``remainder``)."""
+    # Hundreds of rows come from each code, so even a small table is spread over all tasks first.
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = codes.select("code", F.col("code").alias("rest"), F.lit(1).alias("start")).repartition(tasks, "code")
+    for _ in range(max_edits):
+        # Characters go from left to right; a cut behind the last one deletes nothing.
+        cuts = left.select("*", F.explode(F.expr("sequence(start, length(rest) + 1)")).alias("cut"))
+        # Of equal characters in a row the first goes, as any of them leaves the same text.
+        cuts = cuts.where("cut = start or substring(rest, cut, 1) != substring(rest, cut - 1, 1)")
+        rest = F.expr("concat(substring(rest, 1, cut - 1), substring(rest, cut + 1))")
+        left = cuts.select("code", rest.alias("rest"), F.col("cut").alias("start"))
+    return left.select("code", F.xxhash64("rest").alias("remainder"))
 
 
 def suggest_code_corrections(bom_lines: DataFrame, item_master: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -40,23 +37,23 @@ def suggest_code_corrections(bom_lines: DataFrame, item_master: DataFrame, max_e
     Trailing spaces don't count, case and accents do. All items at the smallest distance appear; a
     code without any gets one row of NULLs.
     """
-    numbers = {"n": max_edits, "p": max_edits + 1}
-    items = item_master.select(code_key("item_id").alias("code"), "item_id", "item_desc")
+    items = item_master.select(code_key("item_id").alias("code"), "item_id", "item_desc").where("code is not null")
     codes = bom_lines.groupBy(code_key("material_id").alias("code")).agg(F.count("*").alias("bom_rows"))
     missing = codes.where("code is not null").join(items, "code", "left_anti")
-    asked = missing.select(F.col("code").alias("material_id"), F.explode(F.expr(_POSSIBLE_PIECES.format(**numbers))).alias("piece"))
-    pieces = items.select("code", "item_id", "item_desc", F.explode(F.expr(_ITEM_PIECES.format(**numbers))).alias("piece"))
-    distance = F.levenshtein("material_id", "code", max_edits)
+    asked = code_remainders(missing, max_edits).withColumnRenamed("code", "material_id")
     near = (
-        asked.join(pieces, "piece")
-        .select("material_id", F.col("item_id").alias("suggested_id"), F.col("item_desc").alias("suggested_desc"), distance.alias("distance"))
+        # The planner takes the remainders for as few as the codes, and would broadcast them.
+        asked.hint("merge").join(code_remainders(items, max_edits), "remainder")
+        .select("material_id", "code", F.levenshtein("material_id", "code", max_edits).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
-    least = near.groupBy("material_id").agg(F.min("distance").alias("distance"))
-    return missing.select(F.col("code").alias("material_id"), "bom_rows").join(
-        near.join(least, ["material_id", "distance"]), "material_id", "left"
-    ).select("material_id", "bom_rows", "suggested_id", "suggested_desc", "distance")
+    by_distance = Window.partitionBy("material_id").orderBy("distance")
+    nearest = near.withColumn("place", F.rank().over(by_distance)).where("place = 1")
+    suggested = nearest.join(items.distinct(), "code").select(
+        "material_id", F.col("item_id").alias("suggested_id"), F.col("item_desc").alias("suggested_desc"), "distance"
+    )
+    return missing.select(F.col("code").alias("material_id"), "bom_rows").join(suggested, "material_id", "left")
 
 
 # The same result as a DuckDB statement, for codes in ASCII: every missing code against every item.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantsync import schemas
 from plantsync.operators.backlog import attach_billed
-from plantsync.operators.codes import suggest_code_corrections
+from plantsync.operators.codes import code_remainders, suggest_code_corrections
 from plantsync.operators.running import running_totals
 from plantsync.plans import jobs, queries
 from plantsync.sources import Tables, new_run_dir
@@ -62,6 +62,18 @@ def test_code_suggestions_equal_a_search_of_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == want and ("QQQQQQQQQ", 2, None, None, None) in want
 
 
+
+def test_codes_that_only_share_parts_are_not_compared(spark):
+    stored = spark.range(400).select(F.format_string("PLACA%05dEUR", F.col("id") * 101).alias("code"))
+    asked = spark.range(400).select(F.format_string("PLACA%05dUSA", F.col("id") * 103 + 7).alias("code"))
+    remainders = code_remainders(asked).withColumnRenamed("code", "asked")
+    compared = remainders.join(code_remainders(stored), "remainder").select("asked", "code").distinct()
+    near = asked.withColumnRenamed("code", "asked").crossJoin(stored).where(F.levenshtein("asked", "code") <= 3)
+    assert near.join(compared, ["asked", "code"], "left_anti").isEmpty()
+    # All 160,000 pairs have their first letters in common.
+    assert compared.count() < 8_000
+
+
 def test_an_order_and_product_with_many_lines_is_split(spark):
     lines = spark.range(60_000).select(
         F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("order_id"), F.lit("P ").alias("product_id"), F.lit("x" * 50).alias("d")
