@@ -6,7 +6,8 @@ Plan shape, chosen for large inputs:
   so the step fan-out cannot inflate it; the lines are pre-summed per
   (document, product) first, which collapses a document with very many lines
   map-side before the join on the document number;
-* the customer name joins the order header, not the (much larger) lines;
+* the customer name joins the order header, not the (much larger) lines, and
+  the header joins the lines that are still pending;
 * the step fan-out happens last, after the pending filter.
 
 No join carries a broadcast hint: adaptive execution turns a join into a
@@ -138,13 +139,17 @@ def pending_order_lines(
 
     Two lines of one product each subtract the whole billed total of that
     (order, product); nothing is allocated between them. A NULL quantity
-    drops the line.
+    drops the line. The header's columns join the pending lines only, so that
+    the many billed lines are shuffled without them.
     """
     headers = open_orders.select("order_id", *header_cols)
-    joined = attach_billed(order_lines.join(headers, "order_id", "inner"), billed)
-    return filter_pending(
-        joined.withColumn("ordered_qty", F.col("qty")).withColumn("pending_qty", pending_quantity("qty", "billed_qty"))
+    open_lines = order_lines.join(open_orders.select("order_id"), "order_id", "left_semi")
+    pending = filter_pending(
+        attach_billed(open_lines, billed)
+        .withColumn("ordered_qty", F.col("qty"))
+        .withColumn("pending_qty", pending_quantity("qty", "billed_qty"))
     )
+    return pending.join(headers, "order_id", "inner")
 
 
 def order_lines_enriched(order_lines: DataFrame, sales_orders: DataFrame, customer_accounts: DataFrame) -> DataFrame:
@@ -200,10 +205,16 @@ def expand_steps(lines: DataFrame, steps: DataFrame, default_stage: str = DEFAUL
 
 def open_backlog(tables: Mapping[str, DataFrame], params: BacklogParams = DEFAULT_PARAMS) -> DataFrame:
     """Open sales-order lines not yet fully invoiced, one row per line and step."""
-    headers = filter_open_orders(tables["sales_orders"], params).join(
+    open_orders = filter_open_orders(tables["sales_orders"], params)
+    headers = open_orders.join(
         tables["customer_accounts"].select("customer_id", "customer_name"), "customer_id", "left"
     )
-    billed = billed_totals(tables["billing_docs"], tables["billing_lines"], params.billing_doc_types)
+    # What was billed for other orders can't meet an open line.
+    open_docs = tables["billing_docs"].join(open_orders.select("order_id"), "order_id", "left_semi")
+    doc_ids = filter_doc_types(open_docs, params.billing_doc_types).select(F.col("doc_id").alias("_doc_id"))
+    # A null-safe join, as in attach_billed: a document with very many lines is split, and summed before it moves on.
+    open_billing = tables["billing_lines"].join(doc_ids, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
+    billed = billed_totals(open_docs, open_billing, params.billing_doc_types)
     pending = pending_order_lines(
         tables["order_lines"],
         headers,

@@ -43,10 +43,10 @@ def first_row_per_work_key(backlog: DataFrame, keys: Sequence[str] = WORK_KEY) -
     return first_per_key(backlog, keys, order)
 
 
-def load_candidates(backlog: DataFrame) -> DataFrame:
-    """Backlog rows conformed to the work-item types, with their load-order sort value."""
+def load_candidates(backlog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Backlog rows conformed to the work-item types, with their load-order sort value and the columns of ``keep``."""
     sort = F.struct(*[F.col(c) for c in LOAD_ORDER], F.col("stage"))
-    return conform_rows(backlog.withColumn("_sort", sort), WORK_ITEM_SPEC, keep=("_sort",))
+    return conform_rows(backlog.withColumn("_sort", sort), WORK_ITEM_SPEC, keep=("_sort", *keep))
 
 
 def work_item_dispositions(
@@ -62,28 +62,37 @@ def work_item_dispositions(
     Pass a stored backlog (the jobs write it first): row ids separate exact
     copies and must not change between the two reads of it.
     """
-    cand = with_row_ids(load_candidates(backlog).withColumn("_skip", skipped_stage(skipped)))
-    # Position in load order; the row id separates exact copies.
-    pos = F.struct(F.col("_sort"), F.col(ROW_ID))
+    rows = with_row_ids(backlog)
+    cand = load_candidates(rows, keep=(ROW_ID,)).withColumn("_skip", skipped_stage(skipped))
+    # Position in load order within a key; the row id separates exact copies.
+    pos = F.struct(*[F.col(f"_sort.{c}") for c in LOAD_ORDER if c not in WORK_KEY], F.col(ROW_ID))
     whole_key = F.col("order_id").isNotNull() & F.col("stage").isNotNull()
-    loadable = cand.where(~F.col("_skip") & F.col("storable") & whole_key)
+    loadable = cand.where(~F.col("_skip") & whole_key)
     stored = work_items.select("order_id", F.coalesce(F.col("stage"), F.lit("")).alias("stage"))
     # One aggregation, reduced before its shuffle, decides every key.
     per_key = (
-        loadable.select(*WORK_KEY, pos.alias("_pos"), F.lit(False).alias("_held"))
-        .unionByName(stored.withColumns({"_pos": F.lit(None), "_held": F.lit(True)}))
+        loadable.select(
+            *WORK_KEY, F.when(F.col("storable"), pos).alias("_pos"), F.lit(False).alias("_held"), (~F.col("storable")).alias("_unfit")
+        )
+        .unionByName(stored.withColumns({"_pos": F.lit(None), "_held": F.lit(True), "_unfit": F.lit(False)}))
         .groupBy(F.col("order_id").alias("_order"), F.col("stage").alias("_stage"))
-        .agg(F.min("_pos").alias("_w"), F.max("_held").alias("_stored"))
+        .agg(F.min("_pos").alias("_w"), F.max("_held").alias("_stored"), F.max("_unfit").alias("_unfit"))
+    )
+    # The row id tells the inserted row; only unstorable rows are compared with its position.
+    per_key = per_key.select(
+        "_order", "_stage", "_stored", F.col(f"_w.{ROW_ID}").alias("_winner"), F.when(F.col("_unfit"), F.col("_w")).alias("_w")
     )
     # A null-safe join shuffles both sides by keys of its own, which lets adaptive execution split a hot one.
-    same_key = cand["order_id"].eqNullSafe(per_key["_order"]) & cand["stage"].eqNullSafe(per_key["_stage"])
-    marked = cand.join(per_key, same_key, "left").withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
+    same_key = rows["order_id"].eqNullSafe(per_key["_order"]) & rows["stage"].eqNullSafe(per_key["_stage"])
+    # The rows are conformed after the join, which so moves each value once.
+    joined = rows.join(per_key, same_key, "left").withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
+    marked = load_candidates(joined, keep=(ROW_ID, "_winner", "_w", "_stored")).withColumn("_skip", skipped_stage(skipped))
     disposition = (
         F.when(F.col("_skip"), F.lit("skipped_stage"))
         .when(F.col("_stored"), F.lit("duplicate"))
-        .when(F.col("_w").isNull(), F.lit("rejected"))
-        .when(pos < F.col("_w"), F.lit("rejected"))
-        .when(pos.eqNullSafe(F.col("_w")), F.lit("inserted"))
+        .when(F.col("_winner").isNull(), F.lit("rejected"))
+        .when(F.col(ROW_ID) == F.col("_winner"), F.lit("inserted"))
+        .when(~F.col("storable") & (pos < F.col("_w")), F.lit("rejected"))
         .otherwise(F.lit("duplicate"))
     )
     return marked.select(*WORK_ITEM_COLUMNS[1:], "storable", "_sort", disposition.alias("disposition"))
@@ -116,12 +125,15 @@ def inserted_work_items(
     ``inserted`` is the number of inserted rows when already known.
     """
     rows = dispositions.where(F.col("disposition") == "inserted")
+    # Order, stage and description are stored as they came, but for a missing description, which goes first.
+    raw = ("product_id", "process_id", "ordered_qty", "unit_price")
     flat = rows.select(
-        *[F.col(f"_sort.{c}").alias(f"_o{i}") for i, c in enumerate([*LOAD_ORDER, "stage"])],
+        *[F.col(f"_sort.{c}").alias(f"_raw_{c}") for c in raw],
+        F.col("_sort.line_desc").isNotNull().alias("_described"),
         *WORK_ITEM_COLUMNS[1:],
         "_sort",
     )
-    order = [f"_o{i}" for i in range(len(LOAD_ORDER) + 1)]
+    order = ["order_id", *(f"_raw_{c}" for c in raw), "_described", "line_desc", "stage"]
     numbered = assign_ids(flat, order, last_id, total=inserted)
     return numbered.select(*WORK_ITEM_COLUMNS, *(["_sort"] if keep_sort else []))
 
@@ -136,18 +148,18 @@ def seed_work_state(work_items: DataFrame, work_state: DataFrame, with_change: b
     ``with_change`` adds ``changed``: whether the row differs from the stored
     one (a reset to a NULL ordered quantity leaves the row as it was).
     """
-    items = work_items.select(F.col("id").alias("_item_id"), F.col("ordered_qty").alias("_ordered"), F.lit(True).alias("_has_item"))
-    state = work_state.select(*WORK_STATE_COLUMNS, F.lit(True).alias("_has_state"))
-    j = state.join(items, state["id"] == items["_item_id"], "full")
-    has_state = F.col("_has_state").isNotNull()
-    has_item = F.col("_has_item").isNotNull()
+    items = work_items.select(F.col("id").alias("_item_id"), F.col("ordered_qty").alias("_ordered"))
+    state = work_state.select(*WORK_STATE_COLUMNS)
     missing_qty = F.col("produced_qty").isNull() | F.col("target_qty").isNull()
-    action = (
-        F.when(~has_state, F.lit("inserted"))
-        .when(has_item & missing_qty, F.lit("reset"))
-        .otherwise(F.lit("untouched"))
+    # Complete progress rows stay as they are, so only the others and the ids meet the items.
+    broken = state.where(missing_qty).join(items, F.col("id") == F.col("_item_id"), "left")
+    reset = F.when(F.col("_item_id").isNotNull(), "reset").otherwise("untouched")
+    stateless = items.join(state.select("id"), F.col("id") == F.col("_item_id"), "left_anti")
+    j = (
+        state.where(~missing_qty).withColumn("action", F.lit("untouched"))
+        .unionByName(broken.withColumn("action", reset), allowMissingColumns=True)
+        .unionByName(stateless.withColumn("action", F.lit("inserted")), allowMissingColumns=True)
     )
-    j = j.withColumn("action", action)
     ins = F.col("action") == "inserted"
     rst = F.col("action") == "reset"
     extra = []

@@ -109,10 +109,10 @@ def sync_work_items(
         pending = [side.submit(write_snapshot, backlog_rejects(backlog), out_dir, "backlog_rejects")]
         # The load report is observed while the dispositions are written: no extra pass.
         load = Observation("load")
-        disp = materialize(
-            spark, work_item_dispositions(backlog, work_items).observe(load, *load_counts()), out_dir,
-            "work_item_dispositions",
-        )
+        found = work_item_dispositions(backlog, work_items).observe(load, *load_counts())
+        # Only inserted rows are put in load order later on.
+        found = found.withColumn("_sort", F.when(F.col("disposition") == "inserted", F.col("_sort")))
+        disp = materialize(spark, found, out_dir, "work_item_dispositions")
         summary = dict(load.get)
         summary["insert_percent"] = _percent(summary["inserted"], summary["processed"])
         res.counts.update({f"items_{k}": v for k, v in summary.items()})
@@ -127,12 +127,7 @@ def sync_work_items(
 
         if seed_state:
             seeding = Observation("seed")
-            seeded = materialize(
-                spark,
-                seed_work_state(items_w, work_state, with_change=True).observe(seeding, *seed_counts(True)),
-                out_dir,
-                "seed_work_state",
-            )
+            seeded = seed_work_state(items_w, work_state, with_change=True).observe(seeding, *seed_counts(True))
             res.tables["work_state"] = write_snapshot(seeded.select(*WORK_STATE_COLUMNS), out_dir, "work_state")
             res.counts.update({f"state_{k}": v for k, v in seeding.get.items()})
         else:

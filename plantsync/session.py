@@ -6,13 +6,19 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes. Timestamps carry no zone, so the session zone
 # is pinned to UTC; adaptive execution re-plans joins from measured sizes and
-# splits skewed shuffle partitions.
+# splits skewed shuffle partitions. Bloom filters drop rows of large tables that
+# a selective join won't match before they are shuffled; they are sized for millions of keys.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "32MB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4GB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
 }
 
 

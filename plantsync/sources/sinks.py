@@ -37,9 +37,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_snapshot(df: DataFrame, location: str, name: str) -> str:
-    """Write a table to a location that must not exist yet; return its path."""
+    """Write a table to a location that must not exist yet; return its path.
+
+    Runs leave many tables behind, so they are compressed with zstd, which takes less room than Spark's default.
+    """
     path = table_path(location, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return path
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plantsync import schemas
 from plantsync.operators.changes import table_changes
+from plantsync.operators.backlog import open_backlog
 from plantsync.plans import jobs
 from plantsync.sources import Tables, new_run_dir
 from plantsync.streaming.incremental import announce_extract, cycled_work_items, incremental_sync
@@ -78,3 +79,13 @@ def test_a_stop_in_every_batch_changes_nothing(spark, small_dir):
     before = {r["id"] for r in Tables(spark, small_dir)["work_items"].select("id").collect()}
     added = {row[0]: row[-1] for row in found[0]}
     assert set(added.values()) >= {None, dates[0]} and all((day is None) == (i in before) for i, day in added.items())
+
+
+def test_a_sync_stores_and_moves_values_once(spark, small_dir):
+    run = new_run_dir(spark, "once")
+    tables = Tables(spark, small_dir)
+    jobs.sync_work_items(spark, tables, run)
+    found = spark.read.parquet(f"{run}/work_item_dispositions.parquet")
+    assert found.where("(disposition = 'inserted') != (_sort is not null)").isEmpty()
+    # The header's texts join the lines that are left when the billed ones are gone.
+    assert "LeftSemi" in open_backlog(tables)._jdf.queryExecution().optimizedPlan().toString()
