@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from plantsync import schemas
@@ -75,3 +77,9 @@ def test_backlog_by_sets_equals_that_by_joins(spark, odd_dir):
     # Lines and bills of closed orders are left out without a join of whole tables.
     assert "LeftSemi" not in got._jdf.queryExecution().optimizedPlan().toString()
     assert multiset(got.collect()) == multiset(open_backlog(t).collect())
+
+
+def test_repeated_cycles_write_the_backlog_once(spark, small_dir):
+    run = new_run_dir(spark, "fixpoint")
+    assert jobs.run_cycles_to_fixpoint(spark, Tables(spark, small_dir), run).count() > 1
+    assert len(glob.glob(f"{run}/**/open_backlog.parquet", recursive=True)) == 1
