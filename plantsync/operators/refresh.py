@@ -22,12 +22,12 @@ def refresh_items(work_items: DataFrame, current: DataFrame, backlog: DataFrame)
     now = current.select(
         F.col("order_id").alias("_order"), F.col("stage").alias("_stage"), F.struct(*_VALUES).alias("_now")
     )
-    live = backlog.select(F.col("order_id").alias("_live_order"), F.col("stage").alias("_live_stage")).distinct()
-    joined = work_items.join(now, (F.col("order_id") == F.col("_order")) & (stage == F.col("_stage")), "left").join(
-        live, (F.col("order_id") == F.col("_live_order")) & (F.col("stage") == F.col("_live_stage")), "left"
-    )
+    live = backlog.select(F.col("order_id").alias("_order"), F.col("stage").alias("_stage")).distinct()
+    # Every current row is one of the backlog, so the items meet both in one join.
+    live = live.join(now, ["_order", "_stage"], "left")
+    joined = work_items.join(live, (F.col("order_id") == F.col("_order")) & (stage == F.col("_stage")), "left")
     known = F.col("_now").isNotNull()
-    closed = ~known & (stage != "") & F.col("_live_stage").isNull()
+    closed = ~known & (stage != "") & F.col("_stage").isNull()
     action = (
         F.when(known & ~F.struct(*_VALUES).eqNullSafe(F.col("_now")), "updated")
         .when(closed, "closed")

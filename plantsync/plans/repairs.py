@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantsync.operators.backlog import DEFAULT_PARAMS, BacklogParams, open_backlog
+from plantsync.operators.backlog import DEFAULT_PARAMS, BacklogParams
 from plantsync.operators.merging import merge_history, merge_items, merge_progress, merge_report, merged_ids
 from plantsync.operators.recipes import (
     board_bom,
@@ -21,9 +21,9 @@ from plantsync.operators.sync import (
     inserted_work_items,
     last_stored_id,
     stored_work_keys,
-    work_item_dispositions,
+    written_dispositions,
 )
-from plantsync.plans.jobs import JobResult
+from plantsync.plans.jobs import JobResult, write_backlog
 from plantsync.sources.corrections import read_corrections
 from plantsync.sources.sinks import materialize, write_snapshot
 from plantsync.sources.tables import Tables, table_path
@@ -62,8 +62,8 @@ def refresh_work_items(
     items = tables["work_items"].select(*WORK_ITEM_COLUMNS)
     if last_id is None:
         last_id = max(last_stored_id(items), tables.last_id)
-    backlog = materialize(spark, open_backlog(tables, params), out_dir, "open_backlog")
-    loaded = work_item_dispositions(backlog, items.limit(0)).where("disposition = 'inserted'")
+    backlog = write_backlog(spark, tables, out_dir, params)
+    loaded = written_dispositions(backlog, items.limit(0), out_dir).where("disposition = 'inserted'")
     current = materialize(spark, loaded, out_dir, "current_items")
     unseen = materialize(
         spark, current.join(stored_work_keys(items), list(WORK_KEY), "left_anti"), out_dir, "unseen_items"
