@@ -38,15 +38,20 @@ def running_totals(
     """
     values = {c: value for c, (_, value) in totals.items()}
     ranges = rows.repartitionByRange(*keys, *order_by).withColumns({**values, "_range": F.spark_partition_id()})
-    ranges = materialize(rows.sparkSession, ranges, run_dir, name)
+    # Sorted rows take less room, in the files and when they are moved range by range.
+    ranges = materialize(rows.sparkSession, ranges.sortWithinPartitions(*keys, *order_by), run_dir, name)
+    # Only the first and the last key of a range can reach into others.
+    key = F.struct(*keys)
+    ends = ranges.groupBy("_range").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    outer = ranges.join(F.broadcast(ends), "_range").where((key == F.col("_first")) | (key == F.col("_last")))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    whole = ranges.groupBy(*keys, "_range").agg(F.count("*").alias("_n"), *(_KINDS[kind][0](c).alias(c) for c, (kind, _) in totals.items()))
+    whole = outer.groupBy(*keys, "_range").agg(F.count("*").alias("_n"), *(_KINDS[kind][0](c).alias(c) for c, (kind, _) in totals.items()))
     before = whole.select(
         *keys, "_range", F.sum("_n").over(earlier).alias("_n"),
         *(_KINDS[kind][0](c).over(earlier).alias(f"_before_{c}") for c, (kind, _) in totals.items()),
     ).where("_n is not null").drop("_n")
     here = Window.partitionBy(*keys, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    totalled = ranges.withColumns({c: _KINDS[kind][0](c).over(here) for c, (kind, _) in totals.items()})
+    totalled = ranges.repartition("_range").withColumns({c: _KINDS[kind][0](c).over(here) for c, (kind, _) in totals.items()})
     # Only the first key of a range can have begun earlier: at most one row for each range.
     joined = totalled.join(F.broadcast(before), [*keys, "_range"], "left")
     return joined.select(*rows.columns, *(_KINDS[kind][1](F.col(f"_before_{c}"), F.col(c)).alias(c) for c, (kind, _) in totals.items()))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantsync import schemas
 from plantsync.operators import idsets, retention, sync
 from plantsync.operators.backlog import open_backlog, written_open_backlog
 from plantsync.operators.dedup import with_row_ids
+from plantsync.operators.running import running_totals
 from plantsync.plans import jobs
 from plantsync.sources.sinks import materialize, new_run_dir
 from plantsync.sources.tables import Tables
@@ -83,3 +85,16 @@ def test_repeated_cycles_write_the_backlog_once(spark, small_dir):
     run = new_run_dir(spark, "fixpoint")
     assert jobs.run_cycles_to_fixpoint(spark, Tables(spark, small_dir), run).count() > 1
     assert len(glob.glob(f"{run}/**/open_backlog.parquet", recursive=True)) == 1
+
+
+def test_running_totals_group_only_keys_that_reach_into_other_ranges(spark):
+    # Key 0 spans several ranges; all others are short.
+    rows = spark.range(4000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 500).alias("k"), F.col("id").alias("n"))
+    run = new_run_dir(spark, "running")
+    found = running_totals(rows, ["k"], [F.col("n")], {"total": ("sum", F.col("n"))}, run)
+    sums, want = {}, set()
+    for k, n in sorted(map(tuple, rows.collect())):
+        sums[k] = sums.get(k, 0) + n
+        want.add((k, n, sums[k]))
+    assert set(map(tuple, found.collect())) == want
+    assert "_last" in found._jdf.queryExecution().optimizedPlan().toString()
