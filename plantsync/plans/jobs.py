@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plantsync import schemas
 from plantsync.schemas import ERP_KEYS
 from plantsync.operators.backlog import DEFAULT_PARAMS, BacklogParams, written_open_backlog
-from plantsync.operators.changes import table_changes
+from plantsync.operators.changes import table_changes, written_table_changes
 from plantsync.operators.checks import (
     LOADED,
     enforce,
@@ -412,7 +412,10 @@ def cycle_change_feed(spark: SparkSession, tables: Tables, run_dir: str, as_of:
     res = JobResult(run_dir, counts=counts, last_id=last_id)
     feed = None
     for name, keys in FEED_KEYS.items():
-        changes = table_changes(tables[name], after[name], keys)
+        if len(keys) == 1:
+            changes = written_table_changes(tables[name], after[name], keys[0], run_dir, f"{name}_shared_set")
+        else:
+            changes = table_changes(tables[name], after[name], keys)
         changes = materialize(spark, changes, run_dir, f"{name}_changes")
         res.tables[f"{name}_changes"] = table_path(run_dir, f"{name}_changes")
         shown = [F.col(keys[0]).alias("id")] if len(keys) == 1 else [F.col(k) for k in keys]

@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from plantsync import schemas
-from plantsync.operators.changes import table_changes
+from plantsync.operators import idsets
+from plantsync.operators.changes import table_changes, written_table_changes
 from plantsync.operators.backlog import open_backlog
 from plantsync.plans import jobs
 from plantsync.sources import Tables, new_run_dir
+from plantsync.sources.sinks import materialize
 from plantsync.streaming.incremental import announce_extract, cycled_work_items, incremental_sync
 
 
@@ -27,6 +29,29 @@ def test_table_changes(spark):
     ]
 
 
+@pytest.mark.parametrize("most", [idsets.MAX_WORDS_SENT, 0])
+def test_changes_by_id_set_move_only_rows_that_both_tables_hold(spark, monkeypatch, most):
+    monkeypatch.setattr(idsets, "MAX_WORDS_SENT", most)
+    kind = "a long, b string, c string"
+    before = [(i, "x", None) for i in range(200)] + [(300, "d", "d"), (300, "d", "d"), (301, "x", "x"), (None, "n", "1"), (-5, "x", "")]
+    after = [(i, "x", "new" if i % 50 == 0 else None) for i in range(100, 400) if i != 301] + [(None, "n", "2"), (2**62, "x", "x")]
+    run = new_run_dir(spark, "changes")
+    before, after = (materialize(spark, spark.createDataFrame(rows, kind), run, n) for n, rows in (("old", before), ("new", after)))
+    found = written_table_changes(before, after, "a", run, "shared")
+    want = table_changes(before, after, ["a"])
+    assert found.columns == want.columns
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_the_feed_compares_only_rows_that_stay(spark, small_dir):
+    run = new_run_dir(spark, "feed")
+    tables = Tables(spark, small_dir)
+    jobs.cycle_change_feed(spark, tables, run)
+    kept = spark.read.schema(schemas.WORK_ITEMS).parquet(f"{run}/purge/work_items.parquet").join(tables["work_items"], "id", "left_semi")
+    shared = spark.read.parquet(f"{run}/work_items_shared_set.parquet")
+    assert shared.agg(F.sum(F.bit_count("_bits"))).first()[0] == kept.count() < tables["work_items"].count()
+
+
 def test_the_feed_turns_the_old_tables_into_the_new_ones(spark, odd_dir):
     run = new_run_dir(spark, "feed")
     tables = Tables(spark, odd_dir)
