@@ -184,7 +184,9 @@ def inserted_work_items(
     return numbered.select(*WORK_ITEM_COLUMNS, *(["_sort"] if keep_sort else []))
 
 
-def seed_work_state(work_items: DataFrame, work_state: DataFrame, with_change: bool = False) -> DataFrame:
+def seed_work_state(
+    work_items: DataFrame, work_state: DataFrame, with_change: bool = False, state_ids: DataFrame | None = None
+) -> DataFrame:
     """The next work_state with an ``action`` column.
 
     A work item without a state row gets one (pending, produced 0, target =
@@ -193,6 +195,8 @@ def seed_work_state(work_items: DataFrame, work_state: DataFrame, with_change: b
     Everything else is ``untouched``, state rows without an item included.
     ``with_change`` adds ``changed``: whether the row differs from the stored
     one (a reset to a NULL ordered quantity leaves the row as it was).
+    With ``state_ids``, the ids of ``work_state`` as ``write_id_set`` stores
+    them, items without a state row are found without a shuffle.
     """
     items = work_items.select(F.col("id").alias("_item_id"), F.col("ordered_qty").alias("_ordered"))
     state = work_state.select(*WORK_STATE_COLUMNS)
@@ -200,7 +204,10 @@ def seed_work_state(work_items: DataFrame, work_state: DataFrame, with_change: b
     # Complete progress rows stay as they are, so only the others and the ids meet the items.
     broken = state.where(missing_qty).join(items, F.col("id") == F.col("_item_id"), "left")
     reset = F.when(F.col("_item_id").isNotNull(), "reset").otherwise("untouched")
-    stateless = items.join(state.select("id"), F.col("id") == F.col("_item_id"), "left_anti")
+    if state_ids is None:
+        stateless = items.join(state.select("id"), F.col("id") == F.col("_item_id"), "left_anti")
+    else:
+        stateless = mark_members(items, "_item_id", state_ids, "_has_state").where(~F.col("_has_state")).drop("_has_state")
     j = (
         state.where(~missing_qty).withColumn("action", F.lit("untouched"))
         .unionByName(broken.withColumn("action", reset), allowMissingColumns=True)

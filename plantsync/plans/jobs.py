@@ -137,7 +137,9 @@ def sync_work_items(
 
         if seed_state:
             seeding = Observation("seed")
-            seeded = seed_work_state(items_w, work_state, with_change=True).observe(seeding, *seed_counts(True))
+            state_ids = write_id_set(work_state, "id", out_dir, "state_id_set")
+            seeded = seed_work_state(items_w, work_state, with_change=True, state_ids=state_ids)
+            seeded = seeded.observe(seeding, *seed_counts(True))
             res.tables["work_state"] = write_snapshot(seeded.select(*WORK_STATE_COLUMNS), out_dir, "work_state")
             res.counts.update({f"state_{k}": v for k, v in seeding.get.items()})
         else:

@@ -47,6 +47,16 @@ def test_purge_cuts_tables_without_a_shuffle(spark, small_dir):
             assert multiset(mine.collect()) == multiset(other.select(*mine.columns).collect())
 
 
+def test_seeding_finds_items_without_progress_by_a_set(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    items = t["work_items"].unionByName(t["work_items"].limit(3).withColumn("id", F.lit(None).cast("long")))
+    state = t["work_state"]
+    want = sync.seed_work_state(items, state, with_change=True)
+    got = sync.seed_work_state(items, state, True, idsets.write_id_set(state, "id", new_run_dir(spark, "seed"), "set"))
+    assert "LeftAnti" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert multiset(got.collect()) == multiset(want.collect())
+
+
 def test_written_dispositions_equal_those_by_key(spark, odd_dir):
     rows = [
         _row(1, "P1", "R1", "CALADO", qty="3000000000"),  # unstorable, first
