@@ -6,9 +6,10 @@ Plan shape, chosen for large inputs:
   so the step fan-out cannot inflate it; the lines are pre-summed per
   (document, product) first, which collapses a document with very many lines
   map-side before the join on the document number;
+* the step fan-out happens after the pending filter;
 * the customer name joins the order header, not the (much larger) lines, and
-  the header joins the lines that are still pending;
-* the step fan-out happens last, after the pending filter.
+  the header joins last: its long texts move only once, and the rows of an
+  order end up side by side, so that later steps per order move little.
 
 No join carries a broadcast hint: adaptive execution turns a join into a
 broadcast only after measuring the small side, and falls back to a shuffle
@@ -28,6 +29,7 @@ from plantsync.functions.numbers import null_default
 from plantsync.functions.text import code_key
 from plantsync.operators.classify import DEFAULT_STAGE, STAGE_RULES, classify_keywords
 from plantsync.operators.idsets import only_members, write_id_set
+from plantsync.sources.sinks import materialize
 
 
 @dataclass(frozen=True)
@@ -106,12 +108,15 @@ def billed_totals(billing_docs: DataFrame, billing_lines: DataFrame, doc_types:
     lines yields a group with a NULL product. Products group ignoring
     trailing spaces.
     """
-    docs = filter_doc_types(billing_docs, doc_types).select("doc_id", "order_id")
+    return _billed_under(filter_doc_types(billing_docs, doc_types), billing_lines)
+
+
+def _billed_under(docs: DataFrame, billing_lines: DataFrame) -> DataFrame:
     per_doc = billed_per_document(billing_lines)
     # Summing the per-document sums widens the type; the total has the width
     # of one sum over the lines, decimal(28,3).
     return (
-        docs.join(per_doc, "doc_id", "left")
+        docs.select("doc_id", "order_id").join(per_doc, "doc_id", "left")
         .groupBy("order_id", "product_id")
         .agg(F.sum("billed_qty").cast("decimal(28,3)").alias("billed_qty"))
     )
@@ -144,17 +149,15 @@ def pending_order_lines(
     the many billed lines are shuffled without them.
     """
     open_lines = order_lines.join(open_orders.select("order_id"), "order_id", "left_semi")
-    return _pending_of_open(open_lines, open_orders, billed, header_cols)
+    return _pending_of_open(open_lines, billed).join(open_orders.select("order_id", *header_cols), "order_id", "inner")
 
 
-def _pending_of_open(open_lines: DataFrame, open_orders: DataFrame, billed: DataFrame, header_cols: Iterable[str]) -> DataFrame:
-    headers = open_orders.select("order_id", *header_cols)
-    pending = filter_pending(
+def _pending_of_open(open_lines: DataFrame, billed: DataFrame) -> DataFrame:
+    return filter_pending(
         attach_billed(open_lines, billed)
         .withColumn("ordered_qty", F.col("qty"))
         .withColumn("pending_qty", pending_quantity("qty", "billed_qty"))
     )
-    return pending.join(headers, "order_id", "inner")
 
 
 def order_lines_enriched(order_lines: DataFrame, sales_orders: DataFrame, customer_accounts: DataFrame) -> DataFrame:
@@ -213,22 +216,24 @@ def open_backlog(tables: Mapping[str, DataFrame], params: BacklogParams = DEFAUL
     open_ids = filter_open_orders(tables["sales_orders"], params).select("order_id")
     open_lines = tables["order_lines"].join(open_ids, "order_id", "left_semi")
     # What was billed for other orders can't meet an open line.
-    open_docs = tables["billing_docs"].join(open_ids, "order_id", "left_semi")
-    doc_ids = filter_doc_types(open_docs, params.billing_doc_types).select(F.col("doc_id").alias("_doc_id"))
+    open_docs = filter_doc_types(tables["billing_docs"].join(open_ids, "order_id", "left_semi"), params.billing_doc_types)
+    doc_ids = open_docs.select(F.col("doc_id").alias("_doc_id"))
     # A null-safe join, as in attach_billed: a document with very many lines is split, and summed before it moves on.
     open_billing = tables["billing_lines"].join(doc_ids, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
     return _backlog_of_open(tables, open_lines, open_docs, open_billing, params)
 
 
 def written_open_backlog(tables: Mapping[str, DataFrame], run_dir: str, params: BacklogParams = DEFAULT_PARAMS) -> DataFrame:
-    """``open_backlog``, with the sets of open orders and their documents written under ``run_dir`` first.
+    """``open_backlog``, with the open orders' ids and their documents written under ``run_dir`` first.
 
-    Most lines belong to closed orders. The sets leave them out while the tables are read, before any shuffle.
+    Most lines belong to closed orders. Sets of ids leave them out while the tables are read, before any shuffle. As the
+    documents are read back, Spark sees no filter on them and builds no Bloom filter, which each task would send, for their lines.
     """
     open_ids = write_id_set(filter_open_orders(tables["sales_orders"], params), "order_id", run_dir, "open_order_set")
     open_lines = only_members(tables["order_lines"], "order_id", open_ids)
-    open_docs = only_members(tables["billing_docs"], "order_id", open_ids)
-    doc_ids = write_id_set(filter_doc_types(open_docs, params.billing_doc_types), "doc_id", run_dir, "open_document_set")
+    open_docs = filter_doc_types(only_members(tables["billing_docs"], "order_id", open_ids), params.billing_doc_types)
+    open_docs = materialize(open_docs.sparkSession, open_docs.select("doc_id", "order_id"), run_dir, "open_documents")
+    doc_ids = write_id_set(open_docs, "doc_id", run_dir, "open_document_set")
     open_billing = only_members(tables["billing_lines"], "doc_id", doc_ids)
     return _backlog_of_open(tables, open_lines, open_docs, open_billing, params)
 
@@ -239,10 +244,11 @@ def _backlog_of_open(
     headers = filter_open_orders(tables["sales_orders"], params).join(
         tables["customer_accounts"].select("customer_id", "customer_name"), "customer_id", "left"
     )
-    billed = billed_totals(open_docs, open_billing, params.billing_doc_types)
-    pending = _pending_of_open(open_lines, headers, billed, ("status", "order_date", "due_date", "memo", "customer_name"))
+    billed = _billed_under(open_docs, open_billing)
     steps = routing_steps(tables["routings"], tables["processes"], params)
-    return expand_steps(pending, steps, params.default_stage).select(*BACKLOG_COLUMNS)
+    expanded = expand_steps(_pending_of_open(open_lines, billed), steps, params.default_stage)
+    # Every open line has its header, so a left join keeps the same rows, and needs no filter on the lines.
+    return expanded.join(headers, "order_id", "left").select(*BACKLOG_COLUMNS)
 
 
 def sort_backlog(backlog: DataFrame) -> DataFrame:

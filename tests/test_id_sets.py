@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import glob
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +93,36 @@ def test_backlog_by_sets_equals_that_by_joins(spark, odd_dir):
     assert multiset(got.collect()) == multiset(open_backlog(t).collect())
 
 
+def test_backlog_by_sets_needs_no_bloom_filters_of_orders_and_documents(spark):
+    rows = {
+        "sales_orders": [{"order_id": n, "status": status, "customer_id": 1} for n, status in ((20000, "A "), (20001, "C"))],
+        "order_lines": [{"order_id": n, "line_no": 1, "product_id": "BX1", "qty": Decimal(5)} for n in (20000, 20001, 20002)],
+        "billing_docs": [{"doc_id": 7, "doc_type": kind, "order_id": 20000} for kind in "FS"],
+        "billing_lines": [{"doc_id": 7, "product_id": "BX1 ", "billed_qty": Decimal(2)}],
+    }
+    location = new_run_dir(spark, "tables")
+    for name in (*rows, "customer_accounts", "routings", "processes"):
+        materialize(spark, spark.createDataFrame(rows.get(name, []), schemas.ALL_TABLES[name]), location, name)
+    # With these settings small tables are planned as large ones are.
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    before = {key: spark.conf.get(key) for key in large}
+    try:
+        for key, value in large.items():
+            spark.conf.set(key, value)
+        got = written_open_backlog(Tables(spark, location), new_run_dir(spark, "backlog"))
+        found = [tuple(r) for r in got.select("order_id", "status", "pending_qty", "stage").collect()]
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    filtered = set(re.findall(r"might_contain\(.*?xxhash64\((\w+)#", plan))
+    assert not filtered & {"order_id", "doc_id"}
+    assert found == [(20000, "A ", 3, "OTRO")]
+
+
 def test_repeated_cycles_write_the_backlog_once(spark, small_dir):
     run = new_run_dir(spark, "fixpoint")
     assert jobs.run_cycles_to_fixpoint(spark, Tables(spark, small_dir), run).count() > 1
